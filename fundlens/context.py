@@ -47,6 +47,17 @@ class FundingData:
     def partials(self) -> DataFrame:
         return position_partials(self.clean, self.catalog)
 
+    @cached_property
+    def published_summary(self) -> DataFrame:
+        """The summary of every valid date from the first to the last business date."""
+        from fundlens.operators.summary import summary_from_partials
+        return summary_from_partials(self.partials, self.catalog).rows
+
+    @cached_property
+    def report_view(self) -> DataFrame:
+        from fundlens.operators.report import report_view
+        return report_view(self.published_summary, self.inputs.lines)
+
     def latest_business_date(self) -> date | None:
         """Greatest date on which both raw feeds deliver keyed rows."""
         def dates(df):

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlens.context import FundingData
-from fundlens.operators import classify, positions, summary
+from fundlens.operators import classify, kpis, positions, report, summary
 
 
 def _report_date(data: FundingData, report_date: date | None) -> date:
@@ -104,3 +104,114 @@ def daily_funding_summary(spark: SparkSession, data_dir: str,
     """The 33-line summary of one report date (default: the latest shared business date)."""
     data = FundingData(spark, data_dir)
     return summary.daily_funding_summary(data.clean, data.catalog, _report_date(data, report_date))
+
+
+def backfill_summary(spark: SparkSession, data_dir: str, start: date | None = None,
+                     end: date | None = None) -> DataFrame:
+    """The summary of every date in a range (default: all business dates), not written."""
+    data = FundingData(spark, data_dir)
+    return summary.funding_summary(data.clean, data.catalog, start, end).rows
+
+
+# -- report, view and KPIs -------------------------------------------------------
+
+def funding_report(spark: SparkSession, data_dir: str, report_date: date | None = None) -> DataFrame:
+    """The printed report of one date in report order."""
+    data = FundingData(spark, data_dir)
+    day = summary.daily_funding_summary(data.clean, data.catalog, _report_date(data, report_date))
+    return report.funding_report(day, data.inputs.lines)
+
+
+def report_view_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reporting view of all summary dates (computed, not written)."""
+    return FundingData(spark, data_dir).report_view
+
+
+def tag_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balance-sheet side and tenor-leaf flag of every report line."""
+    return report.tag_report_lines(FundingData(spark, data_dir).inputs.lines)
+
+
+def as_of_caption(spark: SparkSession, data_dir: str, first: date | None = None,
+                  last: date | None = None) -> DataFrame:
+    """As-of date and subtitle of a selection of summary dates."""
+    return report.as_of_caption(FundingData(spark, data_dir).published_summary, first, last)
+
+
+def data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per published date and the newest date."""
+    return report.data_freshness(FundingData(spark, data_dir).published_summary)
+
+
+def month_end_funding_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary rows of the last published date of each month."""
+    return report.month_end_funding_pack(FundingData(spark, data_dir).published_summary)
+
+
+def _kpis(spark, data_dir, *names):
+    return kpis.kpis(FundingData(spark, data_dir).report_view, *names)
+
+
+def book_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deposit and loan book sizes in billions per date."""
+    return _kpis(spark, data_dir, "deposits_bn", "loans_bn")
+
+
+def loan_to_deposit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan-to-deposit ratio per date."""
+    return _kpis(spark, data_dir, "ldr")
+
+
+def ldr_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic-light band of the loan-to-deposit ratio per date."""
+    return _kpis(spark, data_dir, "ldr", "band")
+
+
+def book_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average customer rate of each book per date."""
+    return _kpis(spark, data_dir, "deposit_rate", "loan_rate")
+
+
+def net_interest_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan rate minus deposit rate per date."""
+    return _kpis(spark, data_dir, "spread")
+
+
+def ftp_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfer-pricing margin of each book per date."""
+    return _kpis(spark, data_dir, "deposit_margin", "loan_margin")
+
+
+def casa_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of demand deposits in the deposit book per date."""
+    return _kpis(spark, data_dir, "casa_share")
+
+
+def short_tenor_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of deposits with original tenor up to six months per date."""
+    return _kpis(spark, data_dir, "short_share")
+
+
+def treasury_kpis_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All headline treasury KPIs per date."""
+    return kpis.treasury_kpis_daily(FundingData(spark, data_dir).report_view)
+
+
+def tenor_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tenor mix of each book per date."""
+    return kpis.tenor_mix(FundingData(spark, data_dir).report_view)
+
+
+def segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business versus Individual share of each book per date."""
+    return kpis.segment_mix(FundingData(spark, data_dir).report_view)
+
+
+def funding_trend(spark: SparkSession, data_dir: str, sundays_only: bool = False) -> DataFrame:
+    """Daily book sizes and spread over the whole history."""
+    return kpis.funding_trend(FundingData(spark, data_dir).report_view, sundays_only)
+
+
+def ldr_breach_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive red-band loan-to-deposit days."""
+    return kpis.ldr_breach_streaks(FundingData(spark, data_dir).report_view)

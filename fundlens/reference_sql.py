@@ -9,14 +9,14 @@ beside the operators they describe; shared fragments are spliced in with
 
 from __future__ import annotations
 
+import re
+
 from datetime import date
 from pathlib import Path
 from string import Template
 
 SQL_DIR = Path(__file__).parent / "operators"
 
-FRAGMENTS = ["clean_rows", "classified_rows", "summary_lines", "latest_business_date",
-             "published_summary", "report_view"]
 
 
 def _raw(name: str) -> str:
@@ -38,8 +38,8 @@ def reference_sql(name: str, **params) -> str:
         if depth > 8:
             raise ValueError("fragments nest too deeply")
         mapping = dict(values)
-        for frag in FRAGMENTS:
-            if f"${frag}" in text and (SQL_DIR / f"{frag}.sql").exists():
+        for frag in set(re.findall(r"\$([a-z_]+)", text)) - set(values):
+            if (SQL_DIR / f"{frag}.sql").exists():
                 mapping[frag] = expand(_strip_comments(_raw(frag)), depth + 1)
         return Template(text).safe_substitute(mapping)
 
@@ -47,4 +47,4 @@ def reference_sql(name: str, **params) -> str:
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in FRAGMENTS)
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
