@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlens.context import FundingData
-from fundlens.operators import classify, kpis, positions, report, summary
+from fundlens.operators import classify, kpis, positions, quality, report, runlog, summary
 
 
 def _report_date(data: FundingData, report_date: date | None) -> date:
@@ -215,3 +215,80 @@ def funding_trend(spark: SparkSession, data_dir: str, sundays_only: bool = False
 def ldr_breach_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive red-band loan-to-deposit days."""
     return kpis.ldr_breach_streaks(FundingData(spark, data_dir).report_view)
+
+
+# -- positions -----------------------------------------------------------------
+# (defined above)
+
+# -- data quality ----------------------------------------------------------------
+
+def input_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows of each book on every calendar date and the run status."""
+    return quality.input_presence(FundingData(spark, data_dir).partials)
+
+
+def unclassified_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows without a valid line in each date's month-to-date window."""
+    data = FundingData(spark, data_dir)
+    return quality.unclassified_rows(data.partials, data.catalog)
+
+
+def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source control totals per book and calendar date."""
+    return quality.control_totals(FundingData(spark, data_dir).partials)
+
+
+def post_load_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of each raw feed."""
+    return quality.post_load_checks(FundingData(spark, data_dir).raw)
+
+
+def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys delivered more than once by the raw feeds."""
+    return quality.duplicate_keys(FundingData(spark, data_dir).raw)
+
+
+def snapshot_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows breaking each table constraint, per book."""
+    data = FundingData(spark, data_dir)
+    return quality.snapshot_constraint_violations(data.raw, data.catalog)
+
+
+def reconcile_summary_to_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published date checked against control totals and its own breakdowns."""
+    data = FundingData(spark, data_dir)
+    return quality.reconcile_summary_to_source(data.published_summary,
+                                               quality.control_totals(data.partials), data.catalog)
+
+
+def days_needing_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business dates whose published figures are missing or stale."""
+    data = FundingData(spark, data_dir)
+    return quality.days_needing_rerun(data.raw, data.inputs.run_log)
+
+
+# -- run-log monitoring ------------------------------------------------------------
+
+def latest_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest run's start time and outcome."""
+    return runlog.latest_run_status(FundingData(spark, data_dir).inputs.run_log)
+
+
+def failed_run_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of unsuccessful runs."""
+    return runlog.failed_run_count(FundingData(spark, data_dir).inputs.run_log)
+
+
+def latest_run_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duration in seconds of the latest run."""
+    return runlog.latest_run_duration(FundingData(spark, data_dir).inputs.run_log)
+
+
+def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run, newest first."""
+    return runlog.run_history(FundingData(spark, data_dir).inputs.run_log)
+
+
+def run_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive failed runs per job and their recovery."""
+    return runlog.run_failure_streaks(FundingData(spark, data_dir).inputs.run_log)
