@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 import math
 import os
+from collections import Counter
 
 import duckdb
 
@@ -53,8 +54,9 @@ def assert_same_rows(spark_df, con, sql, ordered=False):
     if not ordered:
         key = lambda r: tuple((x is None, str(type(x)), str(x)) for x in r)
         got, want = sorted(got, key=key), sorted(want, key=key)
-    missing = [r for r in want if r not in got]
-    extra = [r for r in got if r not in want]
+    got_n, want_n = Counter(got), Counter(want)
+    missing = list((want_n - got_n).elements())
+    extra = list((got_n - want_n).elements())
     assert len(got) == len(want) and not missing and not extra, (
         f"rows: spark {len(got)} duckdb {len(want)}; missing {missing[:5]}; extra {extra[:5]}")
     if ordered:
