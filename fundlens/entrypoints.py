@@ -8,12 +8,16 @@ publish tables write them first and return what they published.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundlens.context import FundingData
 from fundlens.operators import classify, kpis, positions, quality, report, runlog, summary
+from fundlens.plans import jobs
+from fundlens.plans.store import SummaryStore
+from fundlens.session import work_dir
 
 
 def _report_date(data: FundingData, report_date: date | None) -> date:
@@ -292,3 +296,77 @@ def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive failed runs per job and their recovery."""
     return runlog.run_failure_streaks(FundingData(spark, data_dir).inputs.run_log)
+
+
+# -- publishing jobs ---------------------------------------------------------------
+
+def _store(spark: SparkSession, publish_dir: str | None, label: str) -> SummaryStore:
+    return SummaryStore(spark, publish_dir or work_dir(spark, label))
+
+
+def _range_rows(published: DataFrame, start: date | None, end: date | None) -> DataFrame:
+    out = published
+    if start is not None:
+        out = out.where(F.col("process_dt") >= F.lit(start))
+    if end is not None:
+        out = out.where(F.col("process_dt") <= F.lit(end))
+    return out
+
+
+def run_daily_funding(spark: SparkSession, data_dir: str, report_date: date | None = None,
+                      publish_dir: str | None = None, now: datetime | None = None) -> DataFrame:
+    """Daily run over a data folder; returns the published rows of the run's date.
+
+    Replaying a folder, the run's clock defaults to the morning after the
+    folder's latest business date, so the run processes that date the way
+    the scheduled job would have.
+    """
+    data = FundingData(spark, data_dir)
+    if report_date is None and now is None:
+        latest = data.latest_business_date()
+        now = datetime.combine(latest + timedelta(days=1), datetime.min.time()).replace(hour=6)
+    store = _store(spark, publish_dir, "daily")
+    outcome = jobs.run_daily_funding(store, data.clean, data.catalog, report_date, now)
+    d = report_date or (now.date() - timedelta(days=1))
+    return _range_rows(outcome.published, d, d)
+
+
+def backfill_funding_range(spark: SparkSession, data_dir: str, start: date | None = None,
+                           end: date | None = None, publish_dir: str | None = None) -> DataFrame:
+    """Publish every valid date of a range (default: all business dates); returns them."""
+    data = FundingData(spark, data_dir)
+    store = _store(spark, publish_dir, "backfill")
+    outcome = jobs.backfill_funding_range(store, data.clean, data.catalog, start, end)
+    return _range_rows(outcome.published, start, end)
+
+
+def backdate_funding_day(spark: SparkSession, data_dir: str, report_date: date | None = None,
+                         publish_dir: str | None = None) -> DataFrame:
+    """Re-run one past date of a published table; returns the whole table afterwards.
+
+    Without ``publish_dir`` the table is first published by a backfill of
+    all dates; without a date the latest published date is re-run.
+    """
+    data = FundingData(spark, data_dir)
+    store = _store(spark, publish_dir, "backdate")
+    if publish_dir is None:
+        jobs.backfill_funding_range(store, data.clean, data.catalog)
+    d = report_date or store.read().agg(F.max("process_dt")).first()[0]
+    if d is None:
+        return store.read()
+    return jobs.backdate_funding_day(store, data.clean, data.catalog, d).published
+
+
+def resume_backfill(spark: SparkSession, data_dir: str, publish_dir: str, start: date | None = None,
+                    end: date | None = None) -> DataFrame:
+    """Finish a backfill left incomplete in ``publish_dir``; returns the range afterwards."""
+    data = FundingData(spark, data_dir)
+    store = SummaryStore(spark, publish_dir)
+    outcome = jobs.resume_backfill(store, data.clean, data.catalog, start, end)
+    return _range_rows(outcome.published, start, end)
+
+
+def publish_report_view(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the reporting view of all summary dates as a table; returns what was written."""
+    target = path or work_dir(spark, "report-view")
+    return jobs.publish_report_view(FundingData(spark, data_dir).report_view, target)
