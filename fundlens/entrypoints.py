@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.context import FundingData
-from fundlens.operators import classify, kpis, positions, quality, report, runlog, summary
+from fundlens.operators import (classify, customers, kpis, positions, quality, report, runlog, sketches,
+                                summary)
 from fundlens.plans import jobs
 from fundlens.plans.store import SummaryStore
 from fundlens.session import work_dir
@@ -370,3 +371,45 @@ def publish_report_view(spark: SparkSession, data_dir: str, path: str | None = N
     """Write the reporting view of all summary dates as a table; returns what was written."""
     target = path or work_dir(spark, "report-view")
     return jobs.publish_report_view(FundingData(spark, data_dir).report_view, target)
+
+
+# -- customer, liquidity and approximate analytics -----------------------------------
+
+def depositor_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 20 depositors per date and their share of the deposit book."""
+    return customers.depositor_concentration(FundingData(spark, data_dir).clean)
+
+
+def customer_net_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deposits, loans and net position of each customer per date."""
+    return customers.customer_net_position(FundingData(spark, data_dir).clean)
+
+
+def maturity_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balances by remaining days to maturity per book and date."""
+    return customers.maturity_ladder(FundingData(spark, data_dir).clean)
+
+
+def deposit_flows_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New and run-off accounts per book and month."""
+    return customers.deposit_flows_by_month(FundingData(spark, data_dir).clean)
+
+
+def deposit_rollover_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rollover chains of renewed term deposits."""
+    return customers.deposit_rollover_chains(FundingData(spark, data_dir).clean)
+
+
+def approx_monthly_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct active accounts per book and month."""
+    return sketches.approx_monthly_active_accounts(FundingData(spark, data_dir).clean)
+
+
+def approx_balance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate balance percentiles per book and date."""
+    return sketches.approx_balance_quantiles(FundingData(spark, data_dir).clean)
+
+
+def approx_top_depositors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers holding at least 1% of all deposit balance-days."""
+    return sketches.approx_top_depositors(FundingData(spark, data_dir).clean)
