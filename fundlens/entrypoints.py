@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.context import FundingData
-from fundlens.operators import (classify, customers, kpis, positions, quality, report, runlog, sketches,
+from fundlens import schemas
+from fundlens.operators import (classify, customers, dimension, kpis, positions, quality, report, runlog, sketches,
                                 summary)
 from fundlens.plans import jobs
 from fundlens.plans.store import SummaryStore
 from fundlens.session import work_dir
+from fundlens.sources import feeds
+from fundlens.sources.tables import table_path
 
 
 def _report_date(data: FundingData, report_date: date | None) -> date:
@@ -413,3 +416,38 @@ def approx_balance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_depositors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers holding at least 1% of all deposit balance-days."""
     return sketches.approx_top_depositors(FundingData(spark, data_dir).clean)
+
+
+# -- the report-line dimension --------------------------------------------------------
+
+def load_report_lines(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Validate and publish the line dimension with the unknown member; returns the table."""
+    target = path or work_dir(spark, "lines")
+    dimension.load_report_lines(FundingData(spark, data_dir).inputs.lines).write.mode("overwrite").parquet(target)
+    return spark.read.schema(schemas.FUNDING_LINES).parquet(target)
+
+
+def apply_line_changes(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Apply the edits feed to the line dimension; writes the lines and the skipped edits."""
+    target = path or work_dir(spark, "line-changes")
+    inputs = FundingData(spark, data_dir).inputs
+    result = dimension.apply_line_changes(inputs.lines, inputs.line_changes)
+    result.lines.write.mode("overwrite").parquet(f"{target}/lines")
+    result.skipped.write.mode("overwrite").parquet(f"{target}/skipped")
+    return spark.read.schema(schemas.FUNDING_LINES).parquet(f"{target}/lines")
+
+
+# -- feed loads -------------------------------------------------------------------
+
+def ingest_deposit_feed(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Load the deposit feed into the typed deposit table; returns the loaded rows."""
+    data = FundingData(spark, data_dir)
+    feed = feeds.read_feed(spark, table_path(data_dir, "deposit_snapshots"), schemas.DEPOSIT_BOOK)
+    return feeds.ingest_feed(spark, feed, schemas.DEPOSIT_BOOK, data.catalog, path or work_dir(spark, "deposits"))
+
+
+def ingest_loan_feed(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Load the loan feed into the typed loan table; returns the loaded rows."""
+    data = FundingData(spark, data_dir)
+    feed = feeds.read_feed(spark, table_path(data_dir, "loan_snapshots"), schemas.LOAN_BOOK)
+    return feeds.ingest_feed(spark, feed, schemas.LOAN_BOOK, data.catalog, path or work_dir(spark, "loans"))
