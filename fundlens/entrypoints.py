@@ -21,6 +21,8 @@ from fundlens.plans import jobs
 from fundlens.plans.store import SummaryStore
 from fundlens.session import work_dir
 from fundlens.sources import feeds
+from fundlens.streaming import monitors
+from fundlens.streaming import snapshots as streaming_snapshots
 from fundlens.sources.tables import table_path
 
 
@@ -451,3 +453,34 @@ def ingest_loan_feed(spark: SparkSession, data_dir: str, path: str | None = None
     data = FundingData(spark, data_dir)
     feed = feeds.read_feed(spark, table_path(data_dir, "loan_snapshots"), schemas.LOAN_BOOK)
     return feeds.ingest_feed(spark, feed, schemas.LOAN_BOOK, data.catalog, path or work_dir(spark, "loans"))
+
+
+# -- streaming ----------------------------------------------------------------------
+
+def stream_snapshot_ingest(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Stream both feeds into the current snapshot table; returns the clean rows."""
+    data = FundingData(spark, data_dir)
+    return streaming_snapshots.stream_snapshot_ingest(
+        spark, table_path(data_dir, "deposit_snapshots"), table_path(data_dir, "loan_snapshots"),
+        data.catalog, out_path or work_dir(spark, "stream-ingest"))
+
+
+def stream_funding_positions(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Stream both feeds and keep bucket, segment and book positions current."""
+    data = FundingData(spark, data_dir)
+    return streaming_snapshots.stream_funding_positions(
+        spark, table_path(data_dir, "deposit_snapshots"), table_path(data_dir, "loan_snapshots"),
+        data.catalog, out_path or work_dir(spark, "stream-positions"))
+
+
+def stream_run_monitor(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Live run monitor over the run log stream."""
+    return monitors.stream_run_monitor(spark, table_path(data_dir, "run_log"),
+                                       out_path or work_dir(spark, "stream-runs"))
+
+
+def stream_late_arrivals(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Lateness of snapshot rows per book and business date, from the feed streams."""
+    return monitors.stream_late_arrivals(spark, table_path(data_dir, "deposit_snapshots"),
+                                         table_path(data_dir, "loan_snapshots"),
+                                         out_path or work_dir(spark, "stream-late"))

@@ -32,7 +32,7 @@ def new_run_id() -> str:
     return uuid.uuid4().hex
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -70,7 +70,7 @@ class SummaryStore:
 
     # summary ---------------------------------------------------------------
     def read_published(self) -> DataFrame:
-        if not _exists(self.spark, self.summary_path):
+        if not path_exists(self.spark, self.summary_path):
             return self.spark.createDataFrame([], PUBLISHED)
         return (self.spark.read.schema(PUBLISHED).option("basePath", self.summary_path)
                     .parquet(self.summary_path))
@@ -102,7 +102,7 @@ class SummaryStore:
 
     # run log ---------------------------------------------------------------
     def read_log(self) -> DataFrame:
-        if not _exists(self.spark, self.log_path):
+        if not path_exists(self.spark, self.log_path):
             return self.spark.createDataFrame([], schemas.RUN_LOG)
         return self.spark.read.schema(schemas.RUN_LOG).parquet(self.log_path)
 
