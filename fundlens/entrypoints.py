@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from fundlens.context import FundingData
 from fundlens import schemas
-from fundlens.operators import (classify, customers, dimension, kpis, positions, quality, report, runlog, sketches,
-                                summary)
+from fundlens.operators import (classify, customers, dimension, kpis, models, positions, quality, report,
+                                runlog, sketches, summary)
 from fundlens.plans import jobs
 from fundlens.plans.store import SummaryStore
 from fundlens.session import work_dir
@@ -484,3 +484,16 @@ def stream_late_arrivals(spark: SparkSession, data_dir: str, out_path: str | Non
     return monitors.stream_late_arrivals(spark, table_path(data_dir, "deposit_snapshots"),
                                          table_path(data_dir, "loan_snapshots"),
                                          out_path or work_dir(spark, "stream-late"))
+
+
+# -- forward-looking analytics ------------------------------------------------------
+
+def overdue_risk_scores(spark: SparkSession, data_dir: str, train_before: date = date(2023, 10, 1),
+                        score_date: date = date(2023, 11, 30)) -> DataFrame:
+    """Risk of current loans falling overdue within 30 days."""
+    return models.overdue_risk_scores(FundingData(spark, data_dir).clean, train_before, score_date)
+
+
+def forecast_book_balances(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
+    """Forecast of daily deposit and loan book totals for the next four weeks."""
+    return models.forecast_book_balances(FundingData(spark, data_dir).partials, days)
