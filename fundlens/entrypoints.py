@@ -497,3 +497,10 @@ def overdue_risk_scores(spark: SparkSession, data_dir: str, train_before: date =
 def forecast_book_balances(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
     """Forecast of daily deposit and loan book totals for the next four weeks."""
     return models.forecast_book_balances(FundingData(spark, data_dir).partials, days)
+
+
+def summary_date_status(spark: SparkSession, data_dir: str, start: date | None = None,
+                        end: date | None = None) -> DataFrame:
+    """Check outcome of every calendar date of a backfill range and why a date is refused."""
+    data = FundingData(spark, data_dir)
+    return summary.funding_summary(data.clean, data.catalog, start, end).status
