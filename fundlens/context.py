@@ -21,9 +21,10 @@ class FundingData:
     report only pays for the stages it uses.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, loaded_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.loaded_dir = loaded_dir
         self.inputs = FundingInputs.load(spark, data_dir)
 
     @cached_property
@@ -41,6 +42,15 @@ class FundingData:
 
     @property
     def clean(self) -> DataFrame:
+        """Clean rows: merged from the raw feeds, or read from already loaded tables.
+
+        With ``loaded_dir`` (the output folders ``deposits`` and ``loans`` of
+        the feed loads) the merge has been paid once at load time and the
+        reports scan the partitioned clean tables directly.
+        """
+        if self.loaded_dir:
+            from fundlens.sources.feeds import read_loaded_books
+            return read_loaded_books(self.spark, self.loaded_dir)
         return self.merged.clean
 
     @cached_property

@@ -65,3 +65,18 @@ def ingest_feed(spark: SparkSession, feed: DataFrame, book: str, catalog: LineCa
 def read_loaded(spark: SparkSession, table_path: str, book: str) -> DataFrame:
     cols = DEPOSIT_COLUMNS if book == schemas.DEPOSIT_BOOK else LOAN_COLUMNS
     return spark.read.parquet(os.path.join(table_path, "rows")).select(*cols)
+
+
+def read_loaded_books(spark: SparkSession, loaded_dir: str) -> DataFrame:
+    """Both loaded tables under ``loaded_dir`` (``deposits``, ``loans``) as one clean frame."""
+    dp = read_loaded(spark, os.path.join(loaded_dir, "deposits"), schemas.DEPOSIT_BOOK)
+    ln = read_loaded(spark, os.path.join(loaded_dir, "loans"), schemas.LOAN_BOOK)
+    no_ts = F.lit(None).cast("timestamp_ntz").alias("extract_ts")
+    dp = dp.select(F.lit(schemas.DEPOSIT_BOOK).alias("book"), "process_dt", "account_id", "account_type",
+                   "customer_id", "customer_type", "interest_rate", F.col("vof_rate").alias("transfer_rate"),
+                   "balance", F.lit(None).cast("int").alias("day_past_due"), "open_date", "maturity_date",
+                   "close_date", "funding_id", no_ts)
+    ln = ln.select(F.lit(schemas.LOAN_BOOK).alias("book"), "process_dt", "account_id", "account_type",
+                   "customer_id", "customer_type", "interest_rate", F.col("cof_rate").alias("transfer_rate"),
+                   "balance", "day_past_due", "open_date", "maturity_date", "close_date", "funding_id", no_ts)
+    return dp.unionByName(ln)

@@ -27,3 +27,18 @@ def test_csv_feed_reads_with_declared_schema(spark, sf_small, scratch_dir):
     back = feeds.read_feed(spark, scratch_dir + "/loans_csv", schemas.LOAN_BOOK, fmt="csv")
     assert back.schema == src.schema
     assert back.count() == src.count()
+
+
+def test_reports_from_loaded_tables_equal_reports_from_raw(spark, sf_small, scratch_dir):
+    from datetime import date
+
+    from fundlens.context import FundingData
+    from fundlens.operators import summary
+    E.ingest_deposit_feed(spark, sf_small, scratch_dir + "/loaded/deposits")
+    E.ingest_loan_feed(spark, sf_small, scratch_dir + "/loaded/loans")
+    raw = FundingData(spark, sf_small)
+    loaded = FundingData(spark, sf_small, loaded_dir=scratch_dir + "/loaded")
+    d = date(2023, 12, 15)
+    a = summary.daily_funding_summary(raw.clean, raw.catalog, d)
+    b = summary.daily_funding_summary(loaded.clean, loaded.catalog, d)
+    assert sorted(spark_rows(a)) == sorted(spark_rows(b))

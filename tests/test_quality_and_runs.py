@@ -22,3 +22,8 @@ def test_matches_reference_sql(spark, odd_dir, name):
 
 def test_run_history_order(spark, odd_dir):
     assert_same_rows(E.run_history(spark, odd_dir), duck(odd_dir), reference_sql("run_history"), ordered=True)
+
+
+@pytest.mark.parametrize("name", ["balance_weighted_rates", "mtd_average_balances", "summary_date_status"])
+def test_position_analytics_match_reference_sql(spark, odd_dir, name):
+    assert_same_rows(getattr(E, name)(spark, odd_dir), duck(odd_dir), reference_sql(name))
