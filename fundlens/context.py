@@ -55,7 +55,8 @@ class FundingData:
 
     @cached_property
     def partials(self) -> DataFrame:
-        return position_partials(self.clean, self.catalog)
+        from fundlens.operators.summary import reused
+        return reused(position_partials(self.clean, self.catalog))
 
     @cached_property
     def published_summary(self) -> DataFrame:

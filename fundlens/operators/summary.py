@@ -25,6 +25,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +36,17 @@ from fundlens.schemas import (DEPOSIT_BOOK, LOAN_BOOK, MTD_AVERAGE, SUMMARY_COLU
                               SUMMARY_RATE)
 from fundlens.sources.lines import UNKNOWN_ID, LineCatalog
 
+
+def reused(df: DataFrame) -> DataFrame:
+    """Keep a small intermediate that several branches of one plan read.
+
+    Each branch of the summary needs different columns of the partials, so
+    column pruning would otherwise plan the fact-sized stages once per
+    branch.  The partials hold a few dozen rows per date; caching them is
+    cheap and lost blocks are recomputed from lineage.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
 # Reasons a date is refused, in the order they are checked.
 NO_INPUT = "no_input"
 NO_DEPOSITS = "no_deposits"
@@ -93,9 +105,14 @@ def date_status(partials: DataFrame, line_day: DataFrame, catalog: LineCatalog,
     null_lines = line_day.groupBy("process_dt").agg(F.count_if(
         (F.col("n_rows") > 0) & ((F.col("bal_n") == 0) | (F.col("ir_n") == 0) | (F.col("tr_n") == 0))
     ).alias("null_measure_lines"))
-    first = F.lit(start) if start is not None else partials.select(F.min("process_dt")).scalar()
-    last = F.lit(end) if end is not None else partials.select(F.max("process_dt")).scalar()
-    spine = partials.sparkSession.range(1).select(F.explode(F.sequence(first, last)).alias("process_dt"))
+    # The calendar of the range; without bounds, from the first to the last date with rows.  It is
+    # derived from the per-day counts (not a subquery) so the fact stages are not planned twice.
+    bounds = per_day.agg(F.min("process_dt").alias("first"), F.max("process_dt").alias("last"))
+    if start is not None:
+        bounds = bounds.withColumn("first", F.lit(start))
+    if end is not None:
+        bounds = bounds.withColumn("last", F.lit(end))
+    spine = bounds.select(F.explode(F.sequence("first", "last")).alias("process_dt"))
     joined = (spine.join(per_day, "process_dt", "left").join(null_lines, "process_dt", "left")
                    .na.fill(0, ["deposit_rows", "loan_rows", "unclassified_rows", "null_measure_lines"]))
     dep, loan = F.col("deposit_rows"), F.col("loan_rows")
@@ -120,12 +137,15 @@ def summary_from_partials(partials: DataFrame, catalog: LineCatalog, start: date
     first day of the start month).  Without bounds the range is the first
     to the last date of the partials.
     """
-    line_day = with_mtd_average(line_day_measures(partials, catalog))
+    measures = line_day_measures(partials, catalog)
+    # The checks read the same line measures unfiltered (the date spine limits them), so the
+    # fact-sized stages below the partials are planned once and shared by every branch.
+    status = date_status(partials, measures, catalog, start, end, require_classified)
+    line_day = with_mtd_average(measures)
     if start is not None:
         line_day = line_day.where(F.col("process_dt") >= F.lit(start))
     if end is not None:
         line_day = line_day.where(F.col("process_dt") <= F.lit(end))
-    status = date_status(partials, line_day, catalog, start, end, require_classified)
     ir = exact_mean(F.col("ir_sum"), F.col("ir_n"), 6)
     tr = exact_mean(F.col("tr_sum"), F.col("tr_n"), 6)
     measured = line_day.select(
@@ -154,7 +174,7 @@ def summary_from_partials(partials: DataFrame, catalog: LineCatalog, start: date
 def funding_summary(clean: DataFrame, catalog: LineCatalog, start: date | None = None,
                     end: date | None = None, require_classified: bool = True) -> SummaryResult:
     """The daily summary of every date in ``start``..``end`` from clean rows."""
-    partials = position_partials(window_rows(clean, start, end), catalog)
+    partials = reused(position_partials(window_rows(clean, start, end), catalog))
     return summary_from_partials(partials, catalog, start, end, require_classified)
 
 
