@@ -28,7 +28,7 @@ def depositor_concentration(clean: DataFrame, top: int = TOP_DEPOSITORS) -> Data
     """Top depositors per date by balance and their share of the deposit book."""
     dp = clean.where(F.col("book") == DEPOSIT_BOOK)
     per_customer = dp.groupBy("process_dt", "customer_id").agg(wide_sum("balance").alias("bal"))
-    book = dp.groupBy("process_dt").agg(wide_sum("balance").alias("book_balance"))
+    book = per_customer.groupBy("process_dt").agg(F.sum("bal").alias("book_balance"))
     order = [F.col("bal").desc_nulls_last(), F.col("customer_id").asc()]
     bucket = F.pmod(F.xxhash64("customer_id"), F.lit(RANK_BUCKETS))
     first = (per_customer.withColumn("_b", bucket)
@@ -72,24 +72,35 @@ def maturity_ladder(clean: DataFrame) -> DataFrame:
 def deposit_flows_by_month(clean: DataFrame) -> DataFrame:
     """New and run-off accounts per book and month with the balances they moved.
 
-    An account's first and last rows come from one aggregation per account;
-    accounts first seen on the earliest date (already open) or last seen on
-    the latest date (still open) are not counted as flows.
+    One aggregation per account gives its first and last rows; those are
+    then summed per book and date of first or last appearance, which is
+    at most a calendar's worth of rows, so finding the overall first and
+    last date over them is cheap.  Accounts first seen on the earliest
+    date (already open) or last seen on the latest date (still open) are
+    not counted as flows.
     """
-    first_dt = clean.select(F.min("process_dt")).scalar()
-    last_dt = clean.select(F.max("process_dt")).scalar()
     life = clean.groupBy("book", "account_id").agg(
         F.min("process_dt").alias("first_dt"), F.max("process_dt").alias("last_dt"),
         F.min_by("balance", "process_dt").alias("first_bal"), F.max_by("balance", "process_dt").alias("last_bal"))
-    opened = (life.where(F.col("first_dt") != first_dt)
-                  .groupBy("book", month_start("first_dt").alias("month"))
-                  .agg(F.count(F.lit(1)).alias("opened"), wide_sum("first_bal").alias("opened_balance")))
-    closed = (life.where(F.col("last_dt") != last_dt)
-                  .groupBy("book", month_start("last_dt").alias("month"))
-                  .agg(F.count(F.lit(1)).alias("closed"), wide_sum("last_bal").alias("closed_balance")))
-    months = clean.select("book", month_start("process_dt").alias("month")).distinct()
+    firsts = life.groupBy("book", F.col("first_dt").alias("dt")).agg(
+        F.count(F.lit(1)).alias("opened"), wide_sum("first_bal").alias("opened_balance"))
+    lasts = life.groupBy("book", F.col("last_dt").alias("dt")).agg(
+        F.count(F.lit(1)).alias("closed"), wide_sum("last_bal").alias("closed_balance"))
+    everything = Window.partitionBy()  # a calendar's worth of rows
+    per_day = (firsts.join(lasts, ["book", "dt"], "full")
+                     .withColumn("_first", F.min("dt").over(everything))
+                     .withColumn("_last", F.max("dt").over(everything)))
     zero = F.lit(0).cast(WIDE_AMOUNT)
-    return (months.join(opened, ["book", "month"], "left").join(closed, ["book", "month"], "left")
+    counted = per_day.select(
+        "book", month_start("dt").alias("month"),
+        F.when(F.col("dt") != F.col("_first"), F.coalesce("opened", F.lit(0))).otherwise(0).alias("opened"),
+        F.when(F.col("dt") != F.col("_first"), F.coalesce("opened_balance", zero)).otherwise(zero).alias("opened_balance"),
+        F.when(F.col("dt") != F.col("_last"), F.coalesce("closed", F.lit(0))).otherwise(0).alias("closed"),
+        F.when(F.col("dt") != F.col("_last"), F.coalesce("closed_balance", zero)).otherwise(zero).alias("closed_balance"))
+    months = clean.select("book", month_start("process_dt").alias("month")).distinct()
+    flows = counted.groupBy("book", "month").agg(*[F.sum(c).alias(c) for c in
+                                                   ("opened", "opened_balance", "closed", "closed_balance")])
+    return (months.join(flows, ["book", "month"], "left")
                   .select("book", "month",
                           F.coalesce("opened", F.lit(0)).cast("bigint").alias("opened"),
                           F.coalesce("opened_balance", zero).cast(WIDE_AMOUNT).alias("opened_balance"),

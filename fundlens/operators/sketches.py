@@ -43,6 +43,6 @@ def approx_top_depositors(clean: DataFrame, share: float = HEAVY_HITTER_SHARE) -
     """
     dp = clean.where((F.col("book") == DEPOSIT_BOOK) & (F.col("balance") > 0))
     weights = dp.groupBy("customer_id").agg(wide_sum("balance").alias("w"))
-    total = dp.select(wide_sum("balance")).scalar()
+    total = weights.select(F.sum("w")).scalar()
     return (weights.select("customer_id", (F.col("w").cast("double") / total.cast("double")).alias("share"))
                    .where(F.col("share") >= share))
