@@ -49,22 +49,22 @@ def row_rule_failures(catalog: LineCatalog) -> list[tuple[str, Column]]:
 
 
 def latest_versions(raw: DataFrame) -> DataFrame:
-    """One row per key: the latest extract, with ``conflict`` when versions tie.
+    """The distinct latest rows of every key, with ``conflict`` when a key has several.
 
     Rows with a NULL account_id are dropped.  The frame is shuffled once by
-    the key; the key's rows are then reduced to their latest extract and to
-    the least and greatest full row among those, which are equal exactly
-    when all latest rows are repeats of one version.
+    the key; within that partitioning exact repeats collapse with a hash
+    aggregation, and one window pass finds each key's latest extract and
+    how many distinct rows share it.  A conflicting key keeps all its
+    latest rows here; callers reject it.
     """
     key_window = Window.partitionBy(*SNAPSHOT_KEY)
-    row = F.struct(*SNAPSHOT_COLUMNS)
     latest = (raw.where(F.col("account_id").isNotNull())
+                 .repartition(*SNAPSHOT_KEY)
+                 .dropDuplicates()
                  .withColumn("_latest_ts", F.max("extract_ts").over(key_window))
-                 .where(F.col("extract_ts") == F.col("_latest_ts")))
-    reduced = latest.groupBy(*SNAPSHOT_KEY).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    return reduced.select(
-        *[F.col(c) if c in SNAPSHOT_KEY else F.col(f"_lo.{c}").alias(c) for c in SNAPSHOT_COLUMNS],
-        (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("conflict"))
+                 .where(F.col("extract_ts") == F.col("_latest_ts"))
+                 .withColumn("_versions", F.count(F.lit(1)).over(key_window)))
+    return latest.select(*SNAPSHOT_COLUMNS, (F.col("_versions") > 1).alias("conflict"))
 
 
 @dataclass(frozen=True)
@@ -83,6 +83,7 @@ def merge_snapshot_corrections(raw: DataFrame, catalog: LineCatalog) -> MergedSn
     checked = versions.withColumn("reasons", F.filter(F.array(*failures), lambda r: r.isNotNull()))
     clean = checked.where(F.size("reasons") == 0).select(*SNAPSHOT_COLUMNS)
     rejected = (checked.where(F.size("reasons") > 0)
+                       .dropDuplicates(SNAPSHOT_KEY)
                        .select(*SNAPSHOT_COLUMNS, F.array_join("reasons", ",").alias("reason")))
     return MergedSnapshots(clean=clean, rejected=rejected)
 
