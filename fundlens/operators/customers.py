@@ -111,39 +111,56 @@ def deposit_flows_by_month(clean: DataFrame) -> DataFrame:
 def deposit_rollover_chains(clean: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Chains of term deposits renewed into new accounts of the same customer on maturity.
 
-    Accounts are linked when a maturity date equals another account's open
-    date for the same customer; chains are the connected components,
-    found by propagating the smallest account id along the links until no
-    label changes.  Each round is one join and aggregation; the labels are
-    checkpointed every round so the lineage stays short however long the
-    chains are.
+    Accounts A and B are linked when they share a customer and A's maturity
+    date is B's open date.  Rather than pairing every maturing account with
+    every account opened that day (a hot customer would multiply them), each
+    account is joined to a hub per (customer, date): its maturity hub and its
+    opening hub.  A hub counts only when it has an account maturing and an
+    account opening there and involves two or more accounts; it then joins
+    exactly the accounts the pairwise links would.  Chains are the
+    connected components, found by propagating the smallest account id until
+    no label changes; the labels are checkpointed every round so the lineage
+    stays short however long the chains are.
     """
     accounts = (clean.where(F.col("book") == DEPOSIT_BOOK)
                      .groupBy("account_id")
                      .agg(F.max_by(F.struct("customer_id", "open_date", "maturity_date"), "process_dt").alias("a"))
                      .select("account_id", "a.customer_id", "a.open_date", "a.maturity_date"))
-    src = accounts.where(F.col("maturity_date").isNotNull()).select(
-        F.col("account_id").alias("src"), "customer_id", F.col("maturity_date").alias("link_dt"))
-    dst = accounts.where(F.col("open_date").isNotNull()).select(
-        F.col("account_id").alias("dst"), "customer_id", F.col("open_date").alias("link_dt"))
-    links = src.join(dst, ["customer_id", "link_dt"]).where(F.col("src") != F.col("dst")).select("src", "dst")
-    edges = cut_lineage(links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-                             .distinct())
+    ends = (accounts.where(F.col("maturity_date").isNotNull())
+                    .select("account_id", "customer_id", F.col("maturity_date").alias("dt"), F.lit(1).alias("matures"),
+                            F.lit(0).alias("opens"))
+                    .unionByName(accounts.where(F.col("open_date").isNotNull())
+                                         .select("account_id", "customer_id", F.col("open_date").alias("dt"),
+                                                 F.lit(0).alias("matures"), F.lit(1).alias("opens"))))
+    hubs = (ends.groupBy("customer_id", "dt")
+                .agg(F.max("matures").alias("m"), F.max("opens").alias("o"),
+                     F.count_distinct("account_id").alias("n"))
+                .where((F.col("m") == 1) & (F.col("o") == 1) & (F.col("n") >= 2))
+                .select("customer_id", "dt"))
+    hub_node = F.struct(F.lit(1).alias("kind"), F.col("customer_id").alias("id"), F.col("dt").alias("dt"))
+    acct_node = F.struct(F.lit(0).alias("kind"), F.col("account_id").alias("id"), F.lit(None).cast("date").alias("dt"))
+    member = ends.join(hubs, ["customer_id", "dt"]).select(acct_node.alias("a"), hub_node.alias("h")).distinct()
+    edges = cut_lineage(member.select(F.col("a").alias("src"), F.col("h").alias("dst"))
+                              .unionByName(member.select(F.col("h").alias("src"), F.col("a").alias("dst"))))
     labels = cut_lineage(edges.select(F.col("src").alias("node")).distinct()
-                              .withColumn("label", F.col("node")))
+                              .withColumn("label", F.when(F.col("node.kind") == 0, F.col("node.id"))))
     for _ in range(max_rounds):
         proposals = (edges.join(labels.withColumnRenamed("node", "src"), "src")
                           .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
-        updated = cut_lineage(labels.join(proposals, "node", "left")
-                                    .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                                            (F.col("offer") < F.col("label")).alias("changed")))
+        updated = cut_lineage(
+            labels.join(proposals, "node", "left")
+                  .select("node", F.least("label", "offer").alias("label"),
+                          (F.col("offer") < F.coalesce(F.col("label"), F.lit(None).cast("bigint")))
+                          .alias("lowered"),
+                          (F.col("label").isNull() & F.col("offer").isNotNull()).alias("filled")))
         labels = updated.select("node", "label")
-        if updated.where("changed").isEmpty():
+        if updated.where(F.col("lowered") | F.col("filled")).isEmpty():
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("chain_size"))
-    members = labels.join(sizes, "label").where(F.col("chain_size") >= 2)
-    opens = (members.join(accounts.select(F.col("account_id").alias("node"), "open_date"), "node")
+    members = labels.where(F.col("node.kind") == 0).select(F.col("node.id").alias("account_id"), "label")
+    sizes = members.groupBy("label").agg(F.count(F.lit(1)).alias("chain_size"))
+    chained = members.join(sizes, "label").where(F.col("chain_size") >= 2)
+    opens = (chained.join(accounts.select("account_id", "open_date"), "account_id")
                     .groupBy("label").agg(F.min("open_date").alias("first_open")))
-    return (members.join(opens, "label")
-                   .select(F.col("node").alias("account_id"), F.col("label").alias("chain_id"),
+    return (chained.join(opens, "label")
+                   .select("account_id", F.col("label").alias("chain_id"),
                            F.col("chain_size").cast("bigint"), "first_open"))

@@ -88,3 +88,27 @@ def test_rollover_chains_match_brute_force(spark, sf_small):
         "account_id", "customer_id", "process_dt", "open_date", "maturity_date").collect()]
     got = {tuple(r) for r in E.deposit_rollover_chains(spark, sf_small).collect()}
     assert got == brute_force_chains(rows)
+
+
+def test_rollover_chains_hub_cases_match_brute_force(spark):
+    """Made-up accounts: many renewals of one customer on one day, a zero-tenor account, lone maturities."""
+    from datetime import date, datetime
+
+    from fundlens import schemas
+    from fundlens.operators.customers import deposit_rollover_chains
+    d0, d1, d2 = date(2023, 1, 1), date(2023, 6, 1), date(2023, 9, 1)
+    accts = [
+        (1, 7, d0, d1), (2, 7, d0, d1), (3, 7, d0, d1),      # three maturing on d1
+        (4, 7, d1, d2), (5, 7, d1, None),                    # two opened on d1
+        (6, 7, d2, d2),                                      # zero tenor, opened on d2 where 4 matures
+        (7, 8, d0, d1), (8, 8, d0, d1),                      # maturities with no renewal
+        (9, 9, d1, d1),                                      # alone: opens and matures the same day
+        (10, 10, None, d1), (11, 10, d1, None),              # link through a missing open date
+    ]
+    rows = [("deposit", date(2023, 12, 31), a, None, c, None, None, None, 1, None, o, m, None, -1,
+             datetime(2024, 1, 1)) for a, c, o, m in accts]
+    clean = spark.createDataFrame(rows, schemas.SNAPSHOT)
+    got = {tuple(r) for r in deposit_rollover_chains(clean).collect()}
+    want = brute_force_chains([(a, c, date(2023, 12, 31), o, m) for a, c, o, m in accts])
+    assert got == want
+    assert {r[0] for r in got} == {1, 2, 3, 4, 5, 6, 10, 11}
