@@ -83,15 +83,19 @@ def post_load_checks(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_keys(raw: DataFrame) -> DataFrame:
-    """Keys delivered more than once, with their row and distinct-version counts."""
-    return (raw.where(F.col("account_id").isNotNull())
-               .groupBy(*SNAPSHOT_KEY)
-               .agg(F.count(F.lit(1)).alias("rows"),
-                    F.count_distinct(F.struct(*SNAPSHOT_COLUMNS)).alias("versions"),
-                    F.max("extract_ts").alias("latest_extract"))
-               .where(F.col("rows") > 1)
-               .select("book", "process_dt", "account_id", "rows", F.col("versions").cast("bigint"),
-                       "latest_extract"))
+    """Keys delivered more than once, with their row and distinct-version counts.
+
+    Identical rows are counted first (combined map-side), then versions per
+    key, so a flood of copies of one key never lands whole in one task.
+    """
+    versions = (raw.where(F.col("account_id").isNotNull())
+                   .groupBy(*SNAPSHOT_COLUMNS).agg(F.count(F.lit(1)).alias("copies")))
+    return (versions.groupBy(*SNAPSHOT_KEY)
+                    .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("versions"),
+                         F.max("extract_ts").alias("latest_extract"))
+                    .where(F.col("rows") > 1)
+                    .select("book", "process_dt", "account_id", F.col("rows").cast("bigint"),
+                            F.col("versions").cast("bigint"), "latest_extract"))
 
 
 def snapshot_constraint_violations(raw: DataFrame, catalog: LineCatalog) -> DataFrame:
@@ -102,19 +106,21 @@ def snapshot_constraint_violations(raw: DataFrame, catalog: LineCatalog) -> Data
     One shuffle by the key: the identical-row and version counts are both
     taken per key.
     """
-    key = Window.partitionBy(*SNAPSHOT_KEY)
     row_rules = [(name, cond) for name, cond in row_rule_failures(catalog)]
     rules = [("null_account_id", F.col("account_id").isNull())] + row_rules
     per_row = raw.select("book", *[F.when(cond, 1).otherwise(0).alias(name) for name, cond in rules])
     totals = per_row.groupBy("book").agg(*[F.sum(name).alias(name) for name, _ in rules])
 
     keyed = raw.where(F.col("account_id").isNotNull())
-    versions = (keyed.repartition(*SNAPSHOT_KEY)
-                     .groupBy(*SNAPSHOT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-                     .withColumn("key_versions", F.count(F.lit(1)).over(key)))
-    repeats = versions.groupBy("book").agg(
-        F.sum(F.col("copies") - 1).alias("repeated_row"),
-        F.sum(F.when(F.col("key_versions") > 1, F.col("copies")).otherwise(0)).alias("repeated_key"))
+    # identical rows collapse map-side first, then versions are counted per key; both steps are
+    # aggregations, so floods of copies or of versions of one key never land whole in one task
+    versions = keyed.groupBy(*SNAPSHOT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    per_key = versions.groupBy(*SNAPSHOT_KEY).agg(F.count(F.lit(1)).alias("key_versions"),
+                                                  F.sum("copies").alias("key_rows"),
+                                                  F.sum(F.col("copies") - 1).alias("extra_copies"))
+    repeats = per_key.groupBy("book").agg(
+        F.sum("extra_copies").alias("repeated_row"),
+        F.sum(F.when(F.col("key_versions") > 1, F.col("key_rows")).otherwise(0)).alias("repeated_key"))
     names = [n for n, _ in rules] + ["repeated_row", "repeated_key"]
     grid = raw.sparkSession.createDataFrame([(b,) for b in BOOKS], "book string")
     joined = grid.join(totals, "book", "left").join(repeats, "book", "left")

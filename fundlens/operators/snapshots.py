@@ -49,22 +49,27 @@ def row_rule_failures(catalog: LineCatalog) -> list[tuple[str, Column]]:
 
 
 def latest_versions(raw: DataFrame) -> DataFrame:
-    """The distinct latest rows of every key, with ``conflict`` when a key has several.
-
-    Rows with a NULL account_id are dropped.  The frame is shuffled once by
-    the key; within that partitioning exact repeats collapse with a hash
-    aggregation, and one window pass finds each key's latest extract and
-    how many distinct rows share it.  A conflicting key keeps all its
-    latest rows here; callers reject it.
+    """One row per key: its latest extract, with ``conflict`` when latest versions differ.
+
+    Rows with a NULL account_id are dropped.  A single aggregation by the
+    key keeps, for the latest extract time, both the greatest and the least
+    full row (the least is found as the minimum over the negated time, so
+    the latest time still wins); they are equal exactly when every latest
+    row is a repeat of one version.  Being an aggregation, it combines on
+    the map side: a key delivered millions of times, or a flood of exact
+    copies, reaches the shuffle as one partial row per task, so no task
+    ever receives a hot key whole.
     """
-    key_window = Window.partitionBy(*SNAPSHOT_KEY)
-    latest = (raw.where(F.col("account_id").isNotNull())
-                 .repartition(*SNAPSHOT_KEY)
-                 .dropDuplicates()
-                 .withColumn("_latest_ts", F.max("extract_ts").over(key_window))
-                 .where(F.col("extract_ts") == F.col("_latest_ts"))
-                 .withColumn("_versions", F.count(F.lit(1)).over(key_window)))
-    return latest.select(*SNAPSHOT_COLUMNS, (F.col("_versions") > 1).alias("conflict"))
+    others = [c for c in SNAPSHOT_COLUMNS if c not in SNAPSHOT_KEY]
+    row = F.struct(*others)
+    micros = F.unix_micros(F.col("extract_ts").cast("timestamp"))
+    reduced = (raw.where(F.col("account_id").isNotNull())
+                  .groupBy(*SNAPSHOT_KEY)
+                  .agg(F.max(F.struct(micros.alias("t"), row.alias("r"))).alias("_hi"),
+                       F.min(F.struct((-micros).alias("t"), row.alias("r"))).alias("_lo")))
+    return reduced.select(
+        *[F.col(c) if c in SNAPSHOT_KEY else F.col(f"_hi.r.{c}").alias(c) for c in SNAPSHOT_COLUMNS],
+        (~F.col("_hi.r").eqNullSafe(F.col("_lo.r"))).alias("conflict"))
 
 
 @dataclass(frozen=True)
@@ -83,7 +88,6 @@ def merge_snapshot_corrections(raw: DataFrame, catalog: LineCatalog) -> MergedSn
     checked = versions.withColumn("reasons", F.filter(F.array(*failures), lambda r: r.isNotNull()))
     clean = checked.where(F.size("reasons") == 0).select(*SNAPSHOT_COLUMNS)
     rejected = (checked.where(F.size("reasons") > 0)
-                       .dropDuplicates(SNAPSHOT_KEY)
                        .select(*SNAPSHOT_COLUMNS, F.array_join("reasons", ",").alias("reason")))
     return MergedSnapshots(clean=clean, rejected=rejected)
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens import schemas
@@ -32,26 +32,27 @@ KEY = schemas.SNAPSHOT_KEY
 
 
 def fold_versions(*parts: DataFrame) -> DataFrame:
-    """Merge version-state rows: the latest extract wins; ties widen the least/greatest rows."""
+    """Merge version-state rows: the latest extract wins; ties widen the least/greatest rows.
+
+    One aggregation by key with map-side combining, so a hot key or a flood
+    of copies never reaches one task whole.
+    """
     stacked = parts[0]
     for p in parts[1:]:
         stacked = stacked.unionByName(p)
-    key_window = Window.partitionBy(*KEY)
-    top = (stacked.withColumn("_max", F.max("extract_ts").over(key_window))
-                  .where(F.col("extract_ts") == F.col("_max")))
-    return top.groupBy(*KEY).agg(F.max("extract_ts").alias("extract_ts"), F.min("lo").alias("lo"),
-                                 F.max("hi").alias("hi"))
+    micros = F.unix_micros(F.col("extract_ts").cast("timestamp"))
+    folded = stacked.groupBy(*KEY).agg(
+        F.max(F.struct(micros.alias("t"), F.col("extract_ts").alias("ts"), F.col("hi").alias("r"))).alias("_hi"),
+        F.min(F.struct((-micros).alias("t"), F.col("lo").alias("r"))).alias("_lo"))
+    return folded.select(*KEY, F.col("_hi.ts").alias("extract_ts"), F.col("_lo.r").alias("lo"),
+                         F.col("_hi.r").alias("hi"))
 
 
 def raw_versions(raw: DataFrame) -> DataFrame:
     """Version-state rows of a raw batch."""
-    key_window = Window.partitionBy(*KEY)
     row = F.struct(*schemas.SNAPSHOT_COLUMNS)
-    latest = (raw.where(F.col("account_id").isNotNull())
-                 .withColumn("_max", F.max("extract_ts").over(key_window))
-                 .where(F.col("extract_ts") == F.col("_max")))
-    return latest.groupBy(*KEY).agg(F.max("extract_ts").alias("extract_ts"), F.min(row).alias("lo"),
-                                    F.max(row).alias("hi"))
+    keyed = raw.where(F.col("account_id").isNotNull()).select(*KEY, "extract_ts", row.alias("lo"), row.alias("hi"))
+    return fold_versions(keyed)
 
 
 def clean_from_state(state: DataFrame, catalog: LineCatalog) -> DataFrame:
