@@ -504,3 +504,8 @@ def summary_date_status(spark: SparkSession, data_dir: str, start: date | None =
     """Check outcome of every calendar date of a backfill range and why a date is refused."""
     data = FundingData(spark, data_dir)
     return summary.funding_summary(data.clean, data.catalog, start, end).status
+
+
+def quarantined_snapshot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw key the merge rejects, with the kept row and the reasons."""
+    return FundingData(spark, data_dir).merged.rejected

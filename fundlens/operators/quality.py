@@ -219,3 +219,25 @@ def days_needing_rerun(raw: DataFrame, run_log: DataFrame) -> DataFrame:
                .select("process_dt", "reason", "last_ok",
                        F.when(F.col("reason") == "never_published", F.lit(0))
                         .otherwise(F.col("late_rows")).cast("bigint").alias("late_rows")))
+
+
+def reconcile_report(actual: DataFrame, expected: DataFrame, keys: list[str], measures: list[str],
+                     tolerance: float = 0.0) -> DataFrame:
+    """Every difference between a computed report and a control report.
+
+    Rows are matched on ``keys`` with a full outer join; a line missing on
+    either side, or a measure differing by more than ``tolerance`` (NULLs
+    equal), is listed with both values.
+    """
+    a = actual.select(*keys, *[F.col(m).alias(f"actual_{m}") for m in measures])
+    e = expected.select(*keys, *[F.col(m).alias(f"expected_{m}") for m in measures])
+    joined = a.join(e, keys, "full")
+    out = None
+    for m in measures:
+        av, ev = F.col(f"actual_{m}"), F.col(f"expected_{m}")
+        same = av.eqNullSafe(ev) if tolerance == 0 else (
+            (av.isNull() & ev.isNull()) | (F.abs(av.cast("double") - ev.cast("double")) <= tolerance))
+        diff = joined.where(~F.coalesce(same, F.lit(False))).select(
+            *keys, F.lit(m).alias("measure"), av.cast("string").alias("actual"), ev.cast("string").alias("expected"))
+        out = diff if out is None else out.unionByName(diff)
+    return out

@@ -14,6 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fundlens import schemas
 from fundlens.functions.rules import day_key
@@ -28,13 +29,23 @@ LOAN_COLUMNS = ["process_dt", "day_key", "account_id", "account_type", "customer
                 "close_date", "funding_id"]
 
 
-def read_feed(spark: SparkSession, path: str, book: str, fmt: str = "parquet") -> DataFrame:
-    """Read a raw feed of ``book`` with its declared schema, never inferred."""
+def read_feed(spark: SparkSession, path: str, book: str, fmt: str = "parquet",
+              columns: list[str] | None = None) -> DataFrame:
+    """Read a raw feed of ``book`` with its declared schema, never inferred.
+
+    ``columns`` names the columns the feed actually carries, in file order,
+    when it omits some (a CSV extract without ``funding_id``, say); they are
+    read with their declared types and the rest get their defaults.
+    """
     schema = schemas.DEPOSIT_FEED if book == schemas.DEPOSIT_BOOK else schemas.LOAN_FEED
+    if columns is not None:
+        schema = T.StructType([schema[c] for c in columns])
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        return reader.option("header", True).option("mode", "FAILFAST").csv(path)
-    return reader.format(fmt).load(path)
+        df = reader.option("header", True).option("mode", "FAILFAST").csv(path)
+    else:
+        df = reader.format(fmt).load(path)
+    return apply_defaults(df, book) if columns is not None else df
 
 
 def typed_table(clean: DataFrame, book: str) -> DataFrame:
@@ -80,3 +91,26 @@ def read_loaded_books(spark: SparkSession, loaded_dir: str) -> DataFrame:
                    "customer_id", "customer_type", "interest_rate", F.col("cof_rate").alias("transfer_rate"),
                    "balance", "day_past_due", "open_date", "maturity_date", "close_date", "funding_id", no_ts)
     return dp.unionByName(ln)
+
+
+# Values a column takes when a feed omits it entirely (an explicit NULL is kept as NULL).
+SNAPSHOT_DEFAULTS = {"funding_id": -1, "day_past_due": 0}
+
+
+def apply_defaults(feed: DataFrame, book: str) -> DataFrame:
+    """Add the columns a feed omits, with their defaults, in the declared order.
+
+    ``funding_id`` defaults to -1 (not yet classified) and, for loans,
+    ``day_past_due`` to 0; other omitted columns are NULL.  A column that is
+    present keeps its values, NULLs included.
+    """
+    schema = schemas.DEPOSIT_FEED if book == schemas.DEPOSIT_BOOK else schemas.LOAN_FEED
+    present = set(feed.columns)
+    cols = []
+    for field in schema.fields:
+        if field.name in present:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        else:
+            default = SNAPSHOT_DEFAULTS.get(field.name)
+            cols.append(F.lit(default).cast(field.dataType).alias(field.name))
+    return feed.select(*cols)
