@@ -11,8 +11,6 @@ after them is small.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ from fundlens.functions.numeric import exact_mean, wide_sum
 from fundlens.functions.rules import month_start
 from fundlens.operators.classify import with_lines
 from fundlens.schemas import DEPOSIT_BOOK, LOAN_BOOK, MTD_AVERAGE
-from fundlens.sources.lines import LineCatalog, is_book_line, line_side
+from fundlens.sources.lines import LineCatalog, line_side
 
 PARTIAL_KEYS = ["process_dt", "book", "line_id", "segment_code"]
 MEASURES = ["n_rows", "bal_sum", "bal_n", "ir_sum", "ir_n", "tr_sum", "tr_n"]
@@ -153,12 +151,3 @@ def mtd_average_balances(partials: DataFrame, catalog: LineCatalog) -> DataFrame
         "process_dt", "funding_id",
         F.round(F.try_divide(total_sum, days.cast("decimal(20,0)")), 2).cast(MTD_AVERAGE).alias("avg_balance_mtd"),
         days.cast("int").alias("days"))
-
-
-def book_line_ids(catalog: LineCatalog) -> dict[str, list[int]]:
-    return {b: [l.funding_id for l in catalog.lines if is_book_line(l) and line_side(l.funding_code) == b]
-            for b in (DEPOSIT_BOOK, LOAN_BOOK)}
-
-
-def first_of_month(d: date) -> date:
-    return d.replace(day=1)

@@ -47,14 +47,27 @@ def run_history(log: DataFrame) -> DataFrame:
 def run_failure_streaks(log: DataFrame) -> DataFrame:
     """Maximal runs of consecutive unsuccessful executions per job, and the recovery time.
 
-    Each success opens a new group; the failures after it share its group
-    number, and the streak recovers at the next success (group + 1).
+    Every success opens a new group, and the failures after it share its
+    group number; a streak recovers at the next success (group + 1).  The
+    group number is a running count of successes in (start_time, log_id)
+    order, computed in two levels so that no job's whole history sits in one
+    task: a running count inside each job-day, plus the successes of the
+    job's earlier days from a per-day summary (one row per job and day).
+    The streaks themselves are aggregations, combined map-side.
     """
-    order = Window.partitionBy("procedure_name").orderBy("start_time", "log_id") \
-                  .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ok = F.col("is_successful") == F.lit(True)
-    numbered = log.withColumn("_grp", F.sum(F.when(ok, 1).otherwise(0)).over(order)) \
-                  .withColumn("_ok", F.coalesce(ok, F.lit(False)))
+    ok = F.coalesce(F.col("is_successful") == F.lit(True), F.lit(False))
+    rows = log.select("procedure_name", "log_id", "start_time", ok.alias("_ok"),
+                      F.to_date("start_time").alias("_day"))
+    in_day = (Window.partitionBy("procedure_name", "_day").orderBy("start_time", "log_id")
+                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = rows.withColumn("_local", F.sum(F.col("_ok").cast("int")).over(in_day))
+    days = rows.groupBy("procedure_name", "_day").agg(F.sum(F.col("_ok").cast("int")).alias("_day_ok"))
+    before = (Window.partitionBy("procedure_name").orderBy("_day")
+                    .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = days.select("procedure_name", "_day",
+                          F.coalesce(F.sum("_day_ok").over(before), F.lit(0)).alias("_offset"))
+    numbered = (rows.join(offsets, ["procedure_name", "_day"])
+                    .withColumn("_grp", F.col("_offset") + F.col("_local")))
     pos = F.struct("start_time", "log_id")
     streaks = (numbered.where(~F.col("_ok"))
                        .groupBy("procedure_name", "_grp")
