@@ -509,3 +509,8 @@ def summary_date_status(spark: SparkSession, data_dir: str, start: date | None =
 def quarantined_snapshot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw key the merge rejects, with the kept row and the reasons."""
     return FundingData(spark, data_dir).merged.rejected
+
+
+def liquidity_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deposits minus loans per remaining-maturity band and date, and cumulated in maturity order."""
+    return customers.liquidity_gap(customers.maturity_ladder(FundingData(spark, data_dir).clean))

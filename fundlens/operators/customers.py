@@ -164,3 +164,26 @@ def deposit_rollover_chains(clean: DataFrame, max_rounds: int = 1000) -> DataFra
     return (chained.join(opens, "label")
                    .select("account_id", F.col("label").alias("chain_id"),
                            F.col("chain_size").cast("bigint"), "first_open"))
+
+
+# Ladder bands in maturity order, for cumulative gaps.
+LADDER_ORDER = ["due", "1-7", "8-30", "31-90", "91-180", "181-365", ">365", "no_maturity"]
+
+
+def liquidity_gap(ladder: DataFrame) -> DataFrame:
+    """Funding gap per remaining-maturity band and date: deposits minus loans, and cumulated.
+
+    ``ladder`` is the output of ``maturity_ladder``.  The cumulative gap
+    adds the bands in maturity order (due first, no-maturity last); a book
+    without rows in a band counts as 0 there.
+    """
+    order = F.create_map(*[F.lit(x) for i, band in enumerate(LADDER_ORDER) for x in (band, i)])
+    zero = F.lit(0).cast(WIDE_AMOUNT)
+    per_band = ladder.groupBy("process_dt", "band").agg(
+        F.coalesce(F.sum(F.when(F.col("book") == DEPOSIT_BOOK, F.col("balance"))), zero).alias("deposits"),
+        F.coalesce(F.sum(F.when(F.col("book") == LOAN_BOOK, F.col("balance"))), zero).alias("loans"))
+    running = (Window.partitionBy("process_dt").orderBy(F.try_element_at(order, F.col("band")))
+                     .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    gap = (F.col("deposits") - F.col("loans")).cast(WIDE_AMOUNT)
+    return per_band.select("process_dt", "band", F.col("deposits").cast(WIDE_AMOUNT), F.col("loans").cast(WIDE_AMOUNT),
+                           gap.alias("gap"), F.sum(gap).over(running).cast(WIDE_AMOUNT).alias("cumulative_gap"))

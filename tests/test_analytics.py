@@ -112,3 +112,7 @@ def test_rollover_chains_hub_cases_match_brute_force(spark):
     want = brute_force_chains([(a, c, date(2023, 12, 31), o, m) for a, c, o, m in accts])
     assert got == want
     assert {r[0] for r in got} == {1, 2, 3, 4, 5, 6, 10, 11}
+
+
+def test_liquidity_gap_matches_reference_sql(spark, odd_dir):
+    assert_same_rows(E.liquidity_gap(spark, odd_dir), duck(odd_dir), reference_sql("liquidity_gap"))
