@@ -23,7 +23,7 @@ margin is transfer rate minus customer rate for both books.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
@@ -73,6 +73,12 @@ def window_rows(clean: DataFrame, start: date | None, end: date | None) -> DataF
     return out
 
 
+def mtd_window(snapshots: DataFrame, report_date: date | None = None) -> DataFrame:
+    """Rows from the first of the report date's month through the report date (default: yesterday)."""
+    d = report_date or (date.today() - timedelta(days=1))
+    return window_rows(snapshots, d, d)
+
+
 def line_day_measures(partials: DataFrame, catalog: LineCatalog) -> DataFrame:
     """Summed partials per (process_dt, funding_id) for every report line with rows."""
     targets = catalog.summary_targets(F.col("book"), F.col("line_id"), F.col("segment_code"))
