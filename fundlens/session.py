@@ -71,5 +71,10 @@ def cut_lineage(df):
     from pyspark import StorageLevel
 
     if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+        # persist first: writing a reliable checkpoint otherwise computes the plan a second time
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return df.checkpoint(eager=True)
+        finally:
+            df.unpersist()
     return df.persist(StorageLevel.MEMORY_AND_DISK_2)
