@@ -38,9 +38,11 @@ class RunOutcome:
 
 
 def _compute(clean: DataFrame, catalog: LineCatalog, start: date | None, end: date | None):
+    # the partials are the only stage that reads the facts; once checkpointed, the checks and the
+    # rows written are cheap recomputations from them
     partials = cut_lineage(position_partials(window_rows(clean, start, end), catalog))
     result = summary_from_partials(partials, catalog, start, end, require_classified=True)
-    rows = cut_lineage(result.rows)
+    rows = result.rows
     status = {r["process_dt"]: (r["reason"], r["unclassified_rows"])
               for r in result.status.collect()}
     return rows, status
