@@ -17,6 +17,7 @@ def test_load_matches_reference_sql(spark, sf_small, scratch_dir):
 
 
 def lines_frame(spark, rows):
+    """A made-up line dimension for these tests."""
     t = datetime(2023, 1, 1)
     return spark.createDataFrame([(i, c, n, p, lvl, s, t, t) for i, c, n, p, lvl, s in rows], schemas.FUNDING_LINES)
 

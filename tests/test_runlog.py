@@ -7,6 +7,7 @@ from fundlens.operators import runlog
 
 
 def log(spark, rows):
+    """A run log built from made-up runs."""
     return spark.createDataFrame(rows, schemas.RUN_LOG)
 
 
