@@ -22,6 +22,7 @@ margin is transfer rate minus customer rate for both books.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -43,9 +44,14 @@ def reused(df: DataFrame) -> DataFrame:
     Each branch of the summary needs different columns of the partials, so
     column pruning would otherwise plan the fact-sized stages once per
     branch.  The partials hold a few dozen rows per date; caching them is
-    cheap and lost blocks are recomputed from lineage.
+    cheap and lost blocks are recomputed from lineage.  Callers that run
+    many reports in one long session can release them with
+    ``spark.catalog.clearCache()``.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    # A marker unique to this call keeps the cached plan from matching a later call over the same
+    # paths, which would otherwise be served from this cache after the files had changed.
+    marked = df.withColumn("_cached_for", F.lit(uuid.uuid4().hex)).persist(StorageLevel.MEMORY_AND_DISK)
+    return marked.drop("_cached_for")
 
 # Reasons a date is refused, in the order they are checked.
 NO_INPUT = "no_input"

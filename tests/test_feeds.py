@@ -42,3 +42,20 @@ def test_reports_from_loaded_tables_equal_reports_from_raw(spark, sf_small, scra
     a = summary.daily_funding_summary(raw.clean, raw.catalog, d)
     b = summary.daily_funding_summary(loaded.clean, loaded.catalog, d)
     assert sorted(spark_rows(a)) == sorted(spark_rows(b))
+
+
+def test_reports_see_reloaded_tables_in_the_same_session(spark, sf_small, odd_dir, scratch_dir):
+    from fundlens.context import FundingData
+    from fundlens.operators import summary
+    from fundlens.operators.positions import position_partials
+    target = scratch_dir + "/loaded"
+    totals = []
+    for source in (sf_small, odd_dir):
+        E.ingest_deposit_feed(spark, source, target + "/deposits")
+        E.ingest_loan_feed(spark, source, target + "/loans")
+        data = FundingData(spark, source, loaded_dir=target)
+        cached = summary.funding_summary(data.clean, data.catalog).rows
+        uncached = summary.summary_from_partials(position_partials(data.clean, data.catalog), data.catalog).rows
+        assert sorted(spark_rows(cached)) == sorted(spark_rows(uncached))
+        totals.append(cached.groupBy().sum("acct_cnt").first()[0])
+    assert totals[0] != totals[1]
