@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,7 +37,12 @@ def build_session(master: str | None = None, app_name: str = "fundlens",
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
+    """The shared folder the cluster names for checkpoints, if any.
+
+    In local mode (one machine) an unset folder is replaced by a fresh
+    temporary one; on a cluster it must be configured, because only a
+    shared folder survives the loss of an executor.
+    """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
@@ -44,6 +50,9 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir()
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fundlens-checkpoints-"))
+        return spark.sparkContext.getCheckpointDir()
     return None
 
 
