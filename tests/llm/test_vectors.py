@@ -3,8 +3,10 @@
 import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from fundlens.llm.embeddings import near_copies
 from fundlens.llm.topk import top_k
 
 
@@ -21,3 +23,24 @@ def test_top_k_matches_a_full_sort(spark):
         expected += [(q, n, i, -s) for n, (s, i) in enumerate(scores, 1)]
     assert sorted(map(tuple, top_k(vectors, F.col("vec_id") % 20 == 0).collect())) == expected
     assert top_k(vectors.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_near_copies_find_the_links_of_all_pairs(spark):
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(40, 32))
+    made = [(int(i), (centres[i % 40] + rng.normal(scale=0.11, size=32)).astype("f4").tolist(), int(i % 40 % 3)) for i in range(600)]
+    made += [(i, made[5][1], made[5][2]) for i in range(600, 640)]
+    table = spark.createDataFrame(made, "vec_id long, embedding array<float>, label int")
+    rows = table.collect()
+    vectors = np.array([r.embedding for r in rows], float)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    labels = np.array([r.label for r in rows])
+    linked = (vectors @ vectors.T >= 0.98) & (labels[:, None] == labels)
+    expected = {r.vec_id: int(n) - 1 for r, n in zip(rows, linked.sum(axis=1))}
+    odd = spark.createDataFrame([(-1, None, 1), (-2, [0.0] * 4, 1), (-3, [math.nan], 1), (-4, [1.0], None)],
+                                "vec_id long, embedding array<float>, label int")
+    found = {r.vec_id: r for r in near_copies(table.unionByName(odd)).collect()}
+    assert all(found[i].n_links == 0 and found[i].kept for i in (-1, -2, -3, -4))
+    assert all(found[i].n_links <= n for i, n in expected.items())
+    assert sum(found[i].n_links for i in expected) >= 0.9 * sum(expected.values()) > 0
+    assert near_copies(table.limit(0)).count() == 0
