@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.numeric import wide_sum
 from fundlens.functions.rules import month_start
+from fundlens.operators.components import connected_components
 from fundlens.schemas import DEPOSIT_BOOK, LOAN_BOOK, WIDE_AMOUNT
 from fundlens.session import cut_lineage
 
@@ -108,7 +109,7 @@ def deposit_flows_by_month(clean: DataFrame) -> DataFrame:
                           F.coalesce("closed_balance", zero).cast(WIDE_AMOUNT).alias("closed_balance")))
 
 
-def deposit_rollover_chains(clean: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def deposit_rollover_chains(clean: DataFrame) -> DataFrame:
     """Chains of term deposits renewed into new accounts of the same customer on maturity.
 
     Accounts A and B are linked when they share a customer and A's maturity
@@ -118,9 +119,7 @@ def deposit_rollover_chains(clean: DataFrame, max_rounds: int = 1000) -> DataFra
     opening hub.  A hub counts only when it has an account maturing and an
     account opening there and involves two or more accounts; it then joins
     exactly the accounts the pairwise links would.  Chains are the
-    connected components, found by propagating the smallest account id until
-    no label changes; the labels are checkpointed every round so the lineage
-    stays short however long the chains are.
+    connected components of accounts and hubs, whatever their length.
     """
     accounts = (clean.where(F.col("book") == DEPOSIT_BOOK)
                      .groupBy("account_id")
@@ -140,23 +139,11 @@ def deposit_rollover_chains(clean: DataFrame, max_rounds: int = 1000) -> DataFra
     hub_node = F.struct(F.lit(1).alias("kind"), F.col("customer_id").alias("id"), F.col("dt").alias("dt"))
     acct_node = F.struct(F.lit(0).alias("kind"), F.col("account_id").alias("id"), F.lit(None).cast("date").alias("dt"))
     member = ends.join(hubs, ["customer_id", "dt"]).select(acct_node.alias("a"), hub_node.alias("h")).distinct()
-    edges = cut_lineage(member.select(F.col("a").alias("src"), F.col("h").alias("dst"))
-                              .unionByName(member.select(F.col("h").alias("src"), F.col("a").alias("dst"))))
-    labels = cut_lineage(edges.select(F.col("src").alias("node")).distinct()
-                              .withColumn("label", F.when(F.col("node.kind") == 0, F.col("node.id"))))
-    for _ in range(max_rounds):
-        proposals = (edges.join(labels.withColumnRenamed("node", "src"), "src")
-                          .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
-        updated = cut_lineage(
-            labels.join(proposals, "node", "left")
-                  .select("node", F.least("label", "offer").alias("label"),
-                          (F.col("offer") < F.coalesce(F.col("label"), F.lit(None).cast("bigint")))
-                          .alias("lowered"),
-                          (F.col("label").isNull() & F.col("offer").isNotNull()).alias("filled")))
-        labels = updated.select("node", "label")
-        if updated.where(F.col("lowered") | F.col("filled")).isEmpty():
-            break
-    members = labels.where(F.col("node.kind") == 0).select(F.col("node.id").alias("account_id"), "label")
+    member = cut_lineage(member)
+    # accounts sort before hubs, so the smallest node of a chain is its smallest account
+    roots = connected_components(member, "a", "h")
+    members = (member.select(F.col("a").alias("node")).distinct().join(roots, "node", "left")
+                     .select(F.col("node.id").alias("account_id"), F.coalesce("root", "node").getField("id").alias("label")))
     sizes = members.groupBy("label").agg(F.count(F.lit(1)).alias("chain_size"))
     chained = members.join(sizes, "label").where(F.col("chain_size") >= 2)
     opens = (chained.join(accounts.select("account_id", "open_date"), "account_id")

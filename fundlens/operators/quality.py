@@ -73,9 +73,12 @@ def post_load_checks(raw: DataFrame) -> DataFrame:
         F.min("process_dt").alias("first_date"), F.max("process_dt").alias("last_date"),
         nulls("account_id"), nulls("interest_rate"), nulls("transfer_rate"), nulls("balance"),
         nulls("maturity_date"))
-    return (profile.join(repeated, "book", "left")
+    books = raw.sparkSession.createDataFrame([(b,) for b in BOOKS], "book string")
+    return (books.join(profile, "book", "left").join(repeated, "book", "left")
+                 .na.fill(0, ["row_count", "distinct_days", "null_account_id", "null_interest_rate", "null_transfer_rate",
+                              "null_balance", "null_maturity_date"])
                    .select("book", "row_count", "distinct_days", "first_date", "last_date",
-                           (F.datediff("last_date", "first_date") + 1 - F.col("distinct_days")).cast("int")
+                           F.coalesce(F.datediff("last_date", "first_date") + 1 - F.col("distinct_days"), F.lit(0)).cast("int")
                            .alias("missing_days"),
                            F.coalesce("duplicate_keys", F.lit(0)).cast("bigint").alias("duplicate_keys"),
                            "null_account_id", "null_interest_rate", "null_transfer_rate", "null_balance",
@@ -102,7 +105,8 @@ def snapshot_constraint_violations(raw: DataFrame, catalog: LineCatalog) -> Data
     """Raw rows breaking each table constraint, per book; zero counts included.
 
     ``repeated_row`` counts rows beyond the first of identical rows and
-    ``repeated_key`` the rows whose key appears in more than one distinct row.
+    ``repeated_key`` the rows whose key, with an account, appears in more than
+    one distinct row.
     One shuffle by the key: the identical-row and version counts are both
     taken per key.
     """
@@ -111,16 +115,15 @@ def snapshot_constraint_violations(raw: DataFrame, catalog: LineCatalog) -> Data
     per_row = raw.select("book", *[F.when(cond, 1).otherwise(0).alias(name) for name, cond in rules])
     totals = per_row.groupBy("book").agg(*[F.sum(name).alias(name) for name, _ in rules])
 
-    keyed = raw.where(F.col("account_id").isNotNull())
     # identical rows collapse map-side first, then versions are counted per key; both steps are
     # aggregations, so floods of copies or of versions of one key never land whole in one task
-    versions = keyed.groupBy(*SNAPSHOT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    versions = raw.groupBy(*SNAPSHOT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     per_key = versions.groupBy(*SNAPSHOT_KEY).agg(F.count(F.lit(1)).alias("key_versions"),
                                                   F.sum("copies").alias("key_rows"),
                                                   F.sum(F.col("copies") - 1).alias("extra_copies"))
     repeats = per_key.groupBy("book").agg(
         F.sum("extra_copies").alias("repeated_row"),
-        F.sum(F.when(F.col("key_versions") > 1, F.col("key_rows")).otherwise(0)).alias("repeated_key"))
+        F.sum(F.when((F.col("key_versions") > 1) & F.col("account_id").isNotNull(), F.col("key_rows")).otherwise(0)).alias("repeated_key"))
     names = [n for n, _ in rules] + ["repeated_row", "repeated_key"]
     grid = raw.sparkSession.createDataFrame([(b,) for b in BOOKS], "book string")
     joined = grid.join(totals, "book", "left").join(repeats, "book", "left")

@@ -16,10 +16,10 @@ copies AS (
 ),
 vers AS (
   SELECT *, count(*) OVER (PARTITION BY book, process_dt, account_id) AS kv
-  FROM (SELECT r.*, count(*) AS n FROM r WHERE account_id IS NOT NULL GROUP BY ALL)
+  FROM (SELECT r.*, count(*) AS n FROM r GROUP BY ALL)
 ),
 rep AS (
-  SELECT book, sum(n - 1) AS repeated_row, sum(CASE WHEN kv > 1 THEN n ELSE 0 END) AS repeated_key
+  SELECT book, sum(n - 1) AS repeated_row, sum(CASE WHEN kv > 1 AND account_id IS NOT NULL THEN n ELSE 0 END) AS repeated_key
   FROM vers GROUP BY book
 ),
 books AS (SELECT * FROM (VALUES ('deposit'), ('loan')) b(book)),

@@ -105,7 +105,12 @@ def with_mtd_average(line_day: DataFrame) -> DataFrame:
 
 def date_status(partials: DataFrame, line_day: DataFrame, catalog: LineCatalog,
                 start: date | None, end: date | None, require_classified: bool) -> DataFrame:
-    """Checks of every calendar date of the range, with the refusal reason (NULL if ok)."""
+    """Checks of every calendar date of the range, with the refusal reason (NULL if ok).
+
+    A range that starts after the last date with rows has no dates.
+    """
+    if start is not None and end is not None and start > end:
+        raise ValueError(f"the range starts on {start}, after its end {end}")
     unknown = (F.col("line_id") == UNKNOWN_ID) | ~catalog.is_known_id(F.col("line_id"))
     per_day = partials.groupBy("process_dt").agg(
         F.sum(F.when(F.col("book") == DEPOSIT_BOOK, F.col("n_rows")).otherwise(0)).alias("deposit_rows"),
@@ -124,7 +129,7 @@ def date_status(partials: DataFrame, line_day: DataFrame, catalog: LineCatalog,
         bounds = bounds.withColumn("first", F.lit(start))
     if end is not None:
         bounds = bounds.withColumn("last", F.lit(end))
-    spine = bounds.select(F.explode(F.sequence("first", "last")).alias("process_dt"))
+    spine = bounds.where(F.col("first") <= F.col("last")).select(F.explode(F.sequence("first", "last")).alias("process_dt"))
     joined = (spine.join(per_day, "process_dt", "left").join(null_lines, "process_dt", "left")
                    .na.fill(0, ["deposit_rows", "loan_rows", "unclassified_rows", "null_measure_lines"]))
     dep, loan = F.col("deposit_rows"), F.col("loan_rows")
