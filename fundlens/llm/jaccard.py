@@ -7,26 +7,31 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
 from ..operators.skew import spread_join
 from ..session import cut_lineage
+from .hashing import span_hashes
 
 COUNTERS = 1 << 18
 SLICES = 64
 BLOCK = 512
 
 
+_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+
+
 def ngrams(text: str | None, size: int) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the word n-grams of a text; a shorter text is one n-gram."""
-    words = (text or "").encode().lower().split()
-    if not words:
+    data = np.frombuffer((text or "").encode().lower(), np.uint8)
+    in_word = np.zeros(len(data) + 2, bool)
+    np.logical_not(_IS_SPACE[data], out=in_word[1:-1])
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+    if not len(edges):
         return np.empty(0, np.uint64)
-    known = {w: xxhash.xxh64_intdigest(w) for w in set(words)}
-    codes = np.array([known[w] for w in words], np.uint64)
+    codes, = span_hashes(data, [(edges[::2], edges[1::2])])
     width = min(size, len(codes))
     mixed = np.full(len(codes) - width + 1, width, np.uint64)
     for i in range(width):
@@ -44,8 +49,8 @@ def _gram_counts(documents: DataFrame, size: int) -> np.ndarray:
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                np.add.at(total, (ngrams(text, size) % np.uint64(COUNTERS)).astype(np.int64), 1)
+            grams = np.concatenate([np.empty(0, np.uint64), *(ngrams(t, size) for t in batch["text"])])
+            total += np.bincount((grams % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
         yield pd.DataFrame({"slice": range(SLICES), "counts": [x.astype("<i8").tobytes() for x in np.split(total, SLICES)]})
 
     def add(group: pd.DataFrame) -> pd.DataFrame:
@@ -75,9 +80,18 @@ def overlap_reaches(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
     return overlap >= need
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of set ids that are similar enough."""
+def _links(pairs: DataFrame, documents: DataFrame, examples: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of set ids that are similar enough; `examples` names a text of each set by its hash."""
     pairs = cut_lineage(pairs.distinct())
+    wanted = examples.join(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "set_id", "left_semi")
+
+    def grams_of(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"set_id": batch["set_id"], "grams": [ngrams(t, size).tobytes() for t in batch["text"]]})
+
+    texts = documents.select("text", F.xxhash64("text").alias("version")).join(wanted, "version")
+    sets = cut_lineage(texts.dropDuplicates(["set_id"]).select("set_id", "text").mapInPandas(
+        grams_of, "set_id long, grams binary"))
     with_left = cut_lineage(spread_join(pairs, sets.select(F.col("set_id").alias("a"), F.col("grams").alias("left")),
                                         "a", F.hash("b")))
     both = spread_join(with_left, sets.select(F.col("set_id").alias("b"), F.col("grams").alias("right")),
@@ -85,7 +99,7 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     def verify(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keep = [overlap_reaches(np.frombuffer(x, "<u8"), np.frombuffer(y, "<u8"), percent)
+            keep = [overlap_reaches(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent)
                     for x, y in zip(batch["left"], batch["right"])]
             yield batch.loc[np.array(keep, bool), ["a", "b"]]
 
@@ -107,28 +121,22 @@ def jaccard_components(documents: DataFrame, size: int = 5, percent: int = 80) -
 
     def describe(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [ngrams(t, size) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64").array, "n_shingles": [len(g) for g in sets],
-                                "set_id": pd.array([_set_id(g) if len(g) else None for g in sets], "Int64")})
-
-    def rare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            parts, seen = [], set()
+            rows = []
             for text in batch["text"]:
                 grams = ngrams(text, size)
-                name = _set_id(grams)
-                if not len(grams) or name in seen:
-                    continue
-                seen.add(name)
                 order = np.lexsort((grams, counts.value[(grams % np.uint64(COUNTERS)).astype(np.int64)]))
-                prefix = grams[order[:len(grams) - -(-percent * len(grams) // 100) + 1]]
-                parts.append(pd.DataFrame({"gram": prefix.view(np.int64), "set_id": name, "n": len(grams)}))
-            if parts:
-                yield pd.concat(parts)
-
-    described = cut_lineage(documents.mapInPandas(describe, "doc_id long, n_shingles long, set_id long"))
-    blocks = documents.select("text").mapInPandas(rare, "gram long, set_id long, n long")
-    blocks = cut_lineage(blocks.groupBy("gram", "set_id").agg(F.first("n").alias("n")))
+                rarest = grams[order[:len(grams) - -(-percent * len(grams) // 100) + 1]]
+                rows.append((len(grams), _set_id(grams) if len(grams) else None, rarest.view(np.int64)))
+            out = pd.DataFrame(rows, columns=["n_shingles", "set_id", "rarest"], dtype=object)
+            out.insert(0, "doc_id", batch["doc_id"].astype("Int64").array)
+            out.insert(1, "version", batch["version"])
+            yield out.astype({"n_shingles": "int64", "set_id": "Int64"})
+
+    described = cut_lineage(documents.withColumn("version", F.xxhash64("text")).mapInPandas(
+        describe, "doc_id long, version long, n_shingles long, set_id long, rarest array<long>"))
+    distinct = described.filter("set_id IS NOT NULL").dropDuplicates(["set_id"])
+    examples = cut_lineage(distinct.select("set_id", "version"))
+    blocks = cut_lineage(distinct.select(F.explode("rarest").alias("gram"), "set_id", F.col("n_shingles").alias("n")))
     pivots = blocks.groupBy("gram").agg(F.min(F.struct("set_id", "n")).alias("p"), F.max("set_id").alias("last")).filter(
         "p.set_id < last")
     blocks = cut_lineage(spread_join(blocks, pivots, "gram", F.hash("set_id")).select("gram", "set_id", "n", "p"))
@@ -136,21 +144,10 @@ def jaccard_components(documents: DataFrame, size: int = 5, percent: int = 80) -
     pairs = blocks.filter("set_id > p.set_id AND " + similar_size.format("n", "p.n")).select(
         F.col("set_id").alias("a"), F.col("p.set_id").alias("b"))
 
-    def grams_of(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = {}
-            for text in batch["text"]:
-                grams = ngrams(text, size)
-                sets[_set_id(grams)] = grams.astype("<u8").tobytes()
-            yield pd.DataFrame({"set_id": list(sets), "grams": list(sets.values())})
-
-    wanted = blocks.select("set_id").distinct()
-    sets = cut_lineage(documents.select("text").mapInPandas(grams_of, "set_id long, grams binary").join(
-        wanted, "set_id", "left_semi").dropDuplicates(["set_id"]))
-    links = _links(pairs, sets, percent)
+    links = _links(pairs, documents, examples, size, percent)
     roots = connected_components(links)
 
-    placed = spread_join(blocks, wanted.join(roots, wanted["set_id"] == roots["node"], "left").select(
+    placed = spread_join(blocks, examples.join(roots, examples["set_id"] == roots["node"], "left").select(
         "set_id", F.coalesce("root", "set_id").alias("root")), "set_id", F.hash("gram"))
     placed = cut_lineage(placed.select("gram", "set_id", "n", "root"))
     mixed = placed.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
@@ -159,7 +156,7 @@ def jaccard_components(documents: DataFrame, size: int = 5, percent: int = 80) -
     rest = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.set_id") > F.col("y.set_id"))
                   & (F.col("x.root") != F.col("y.root")) & F.expr(similar_size.format("x.n", "y.n")))
     rest = rest.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
-    roots = connected_components(links.unionByName(_links(rest, sets, percent)))
+    roots = connected_components(links.unionByName(_links(rest, documents, examples, size, percent)))
 
     members = described.groupBy("set_id").agg(F.min("doc_id").alias("first")).filter("set_id IS NOT NULL")
     members = members.join(roots, members["set_id"] == roots["node"], "left").select(

@@ -18,33 +18,15 @@ from pyspark.sql import functions as F
 
 from ..operators.skew import spread_join
 from ..session import cut_lineage
+from .hashing import span_hashes
 
 LENGTH = 400
 GRAM = 64
 
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
-_CODES = np.array([xxhash.xxh64_intdigest(bytes([b])) for b in range(256)], np.uint64)
-
-
-def _powers(base: int, count: int) -> np.ndarray:
-    out = np.full(count, base, np.uint64)
-    out[:1] = 1
-    return np.cumprod(out, dtype=np.uint64)
-
 
 def substring_hashes(data: bytes, sizes: tuple[int, ...]) -> list[np.ndarray]:
     """For each size the 64-bit hash of every substring of that size."""
-    codes = _CODES[np.frombuffer(data, np.uint8)]
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * _powers(_BASE, len(codes)), dtype=np.uint64)])
-    back = _powers(_INVERSE, len(codes))
-    found = []
-    for size in sizes:
-        value = (sums[size:] - sums[:-size]) * back[:len(codes) - size + 1]
-        value ^= value >> np.uint64(32)
-        value *= np.uint64(0xD6E8FEB86659FD93)
-        found.append(value ^ (value >> np.uint64(32)))
-    return found
+    return span_hashes(np.frombuffer(data, np.uint8), [(slice(None, -size), slice(size, None)) for size in sizes])
 
 
 def segments(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, ...]:
