@@ -30,26 +30,54 @@ class PrefixEncoder:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks), default=0)
         self.pairs: dict[tuple[int, int], bool] = {}
+        self.halves: dict[int, tuple[int, ...]] = {}
         self.words: dict[str, list[int]] = {}
         self.split = regex.compile(PATTERN)
 
-    def merge(self, data: bytes) -> list[int]:
-        """Encoding of a short string by the merge rule itself."""
+    def merge(self, data: bytes, until: int = 1) -> list[int]:
+        """Encoding of a short string by the merge rule itself, stopping once `until` parts are left."""
         parts = [data[i:i + 1] for i in range(len(data))]
-        while len(parts) > 1:
+        while len(parts) > until:
             rank, at = min((self.ranks.get(parts[i] + parts[i + 1], 1 << 60), i) for i in range(len(parts) - 1))
             if rank == 1 << 60:
                 break
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return [self.ranks[p] for p in parts]
 
+    def _split(self, token: int) -> tuple[int, ...]:
+        """The two tokens whose merge made a token; the token alone if it is a single byte."""
+        found = self.halves.get(token)
+        if found is None:
+            found = self.halves[token] = tuple(self.merge(self.tokens[token], until=2))
+        return found
+
+    def _stays_apart(self, left: int, right: int) -> bool:
+        """Whether the merge rule never joins two neighbours across their border.
+
+        Undoes the merges on both sides, latest first. At each step the parts that touch the border must
+        not form a token that ranks before the merge just undone; of equal ranks the left one goes first.
+        """
+        before = len(self.ranks)
+        while True:
+            if self.ranks.get(self.tokens[left] + self.tokens[right], before) < before:
+                return False
+            undone = max(left, right)
+            parts = self._split(undone)
+            if len(parts) == 1:
+                return True
+            if left > right:
+                left, before = parts[1], undone
+            else:
+                right, before = parts[0], undone + 1
+
     def _fits(self, left: int, right: int) -> bool:
+        if left < 0:
+            return True
         known = self.pairs.get((left, right))
         if known is None:
             if len(self.pairs) >= CACHE_SIZE:
                 self.pairs.clear()
-            known = self.merge(self.tokens.get(left, b"") + self.tokens[right]) == [t for t in (left, right) if t >= 0]
-            self.pairs[left, right] = known
+            known = self.pairs[left, right] = self._stays_apart(left, right)
         return known
 
     def extend(self, data: bytes, last: list[int], start: int) -> list[int]:
@@ -58,10 +86,11 @@ class PrefixEncoder:
         Appending to a text or changing its end therefore costs only the bytes after `start`.
         """
         last = last[:start + 1] or [-1]
+        rank, fits, longest = self.ranks.get, self._fits, self.longest
         for end in range(len(last), len(data) + 1):
-            for begin in range(max(0, end - self.longest), end):
-                token = self.ranks.get(data[begin:end])
-                if token is not None and self._fits(last[begin], token):
+            for begin in range(max(0, end - longest), end):
+                token = rank(data[begin:end])
+                if token is not None and fits(last[begin], token):
                     last.append(token)
                     break
         return last
@@ -119,7 +148,7 @@ def decode_ids(ids: Column, rank_file: str) -> Column:
     @F.pandas_udf("binary")
     def data(rows: pd.Series) -> pd.Series:
         decode = encoder(rank_file).decode
-        return pd.Series([decode(r) for r in rows], dtype=object)
+        return pd.Series([decode(r.tolist()) for r in rows], dtype=object)
 
     return data(ids)
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import base64
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -13,34 +15,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
+from .bpe import PATTERN, encoder
 
 CAPACITY = 2048
 END_OF_TEXT = 0
 ITEMS_PER_TASK = 200_000
 NEARLY_FULL = 0.995
+LONG_SPACE = 10_000
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 MEMBER = "struct<doc_id:long,piece:int,start:long,length:long,ids_crc32:long>"
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(path: str):
-    from tokenizers import Tokenizer
+def _tokenizer(rank_file: str):
+    from tiktoken import Encoding
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    with open(rank_file, "rb") as lines:
+        ranks = {base64.b64decode(t): int(r) for t, r in (line.split() for line in lines if line.strip())}
+    return Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def cut_documents(documents: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
+def _token_ids(text: str, rank_file: str) -> list[int]:
+    """Ids of a text; the library's pattern search breaks off on very long white space, our own encoder doesn't."""
+    if len(text) >= LONG_SPACE and re.search(rf"\s{{{LONG_SPACE}}}", text):
+        return encoder(rank_file).encode(text)
+    return _tokenizer(rank_file).encode_ordinary(text)
+
+
+def cut_documents(documents: DataFrame, rank_file: str, capacity: int = CAPACITY) -> DataFrame:
     """Pieces of at most `capacity` tokens; of a longer document only the first piece may be shorter."""
 
     def cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = _tokenizer(tokenizer_file)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [END_OF_TEXT], "<u4")
+                ids = np.array(_token_ids(text or "", rank_file) + [END_OF_TEXT], "<u4")
                 first = len(ids) % capacity or capacity
                 edges = [0, *range(first, len(ids) + 1, capacity)]
                 rows += [(doc_id, n, a, b - a, zlib.crc32(ids[a:b].tobytes()))
@@ -123,15 +132,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return placed.select("sequence_id", F.inline("members")).select("m.*", "sequence_id", "offset")
 
 
-def pack_documents(documents: DataFrame, tokenizer_file: str | None = None, capacity: int = CAPACITY) -> DataFrame:
+def pack_documents(documents: DataFrame, rank_file: str | None = None, capacity: int = CAPACITY) -> DataFrame:
     """Tokenise documents and pack them into sequences of at most `capacity` tokens.
 
     Every text ends with one end-of-text token, so a null or empty text is one
     token long. Repeated rows are packed as often as they occur, a null doc_id
     is kept, and columns other than doc_id and text are ignored.
     """
-    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack_pieces(cut_documents(documents, tokenizer_file, capacity), capacity)
+    rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return pack_pieces(cut_documents(documents, rank_file, capacity), capacity)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

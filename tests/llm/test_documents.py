@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 import tiktoken
+import tokenizers
 
 from fundlens.llm import bpe, jaccard, licenses, lines, packing, quality, repeats
 
@@ -136,6 +137,13 @@ def test_packing_keeps_every_token_and_fills_sequences(make_documents):
     assert found["sequence_id"].nunique() <= -(-found["length"].sum() // 2048) + 1
 
 
+def test_packing_cuts_by_the_ids_of_the_public_tokenizer():
+    public = tokenizers.Tokenizer.from_file(RANKS.replace(".tiktoken", ".json"))
+    public.encode_special_tokens = True
+    for _, text in odd_texts(5) + [(0, "x" + " " * 20_000 + "y <|endoftext|>"), (1, "!\n" * 20_000)]:
+        assert packing._token_ids(text or "", RANKS) == public.encode(text or "", add_special_tokens=False).ids
+
+
 def test_quality_separates_held_out_documents(spark, sf_medium):
     scored = quality.document_quality(spark, sf_medium).filter("held_out")
     rows = scored.join(spark.read.parquet(f"{sf_medium}/labels.parquet"), "doc_id").collect()
