@@ -6,6 +6,7 @@ import base64
 import os
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -139,7 +140,8 @@ def encode_text(text: Column, rank_file: str) -> Column:
         encode = encoder(rank_file).encode
         return pd.Series([encode(t or "") for t in texts], dtype=object)
 
-    return ids(text)
+    # Spark computes a column that it takes for deterministic again for every Python function reading it.
+    return ids.asNondeterministic()(text)
 
 
 def decode_ids(ids: Column, rank_file: str) -> Column:
@@ -148,7 +150,7 @@ def decode_ids(ids: Column, rank_file: str) -> Column:
     @F.pandas_udf("binary")
     def data(rows: pd.Series) -> pd.Series:
         decode = encoder(rank_file).decode
-        return pd.Series([decode(r.tolist()) for r in rows], dtype=object)
+        return pd.Series([decode(np.asarray(r).tolist()) for r in rows], dtype=object)
 
     return data(ids)
 
