@@ -92,8 +92,9 @@ def _links(pairs: DataFrame, documents: DataFrame, examples: DataFrame, size: in
     texts = documents.select("text", F.xxhash64("text").alias("version")).join(wanted, "version")
     sets = cut_lineage(texts.dropDuplicates(["set_id"]).select("set_id", "text").mapInPandas(
         grams_of, "set_id long, grams binary"))
-    with_left = cut_lineage(spread_join(pairs, sets.select(F.col("set_id").alias("a"), F.col("grams").alias("left")),
-                                        "a", F.hash("b")))
+    # Not materialised: the second join's look at its keys leaves the n-grams out, and writing them per pair is dear.
+    with_left = spread_join(pairs, sets.select(F.col("set_id").alias("a"), F.col("grams").alias("left")),
+                            "a", F.hash("b"))
     both = spread_join(with_left, sets.select(F.col("set_id").alias("b"), F.col("grams").alias("right")),
                        "b", F.hash("a"))
 
