@@ -75,6 +75,16 @@ def range_search(vectors: np.ndarray, graph: np.ndarray, query: np.ndarray, star
     return np.concatenate(found)
 
 
+def unite(roots: np.ndarray, rows: np.ndarray) -> None:
+    """Give the groups of all `rows` the smallest of their roots, in place."""
+    joined = roots[rows]
+    low = joined.min()
+    if low < joined.max():
+        moved = np.zeros(len(roots), bool)
+        moved[joined] = True
+        roots[moved[roots]] = low
+
+
 def near_copies(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Links between vectors of equal label and high cosine: (vec_id, n_links, component_id, kept).
 
@@ -111,18 +121,19 @@ def near_copies(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         group = group.sort_values("same")
         rows, names, copies = unit(list(group["embedding"])), group["same"].to_numpy(), group["copies"].to_numpy()
         graph, medoid = build_graph(rows), int((rows @ rows.mean(axis=0)).argmax())
-        out = []
+        counts, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
         for i in np.flatnonzero(group["home"]):
-            found = range_search(rows, graph, rows[i], [medoid, i], threshold)
-            found = np.union1d(found, [i])
-            out.append((names[i], int(copies[found].sum()) - 1, names[found].min()))
-        return pd.DataFrame(out, columns=["same", "n_links", "link"])
+            found = np.union1d(range_search(rows, graph, rows[i], [medoid, i], threshold), [i])
+            counts[i] = copies[found].sum() - 1
+            unite(roots, found)
+        return pd.DataFrame({"same": names, "n_links": counts, "link": names[roots]})
 
     shards = classes.mapInPandas(assign, "same long, copies long, first long, label int, embedding array<float>, "
                                          "shard int, home boolean, size int")
     found = cut_lineage(shards.groupBy("label", "size", "shard").applyInPandas(search, "same long, n_links long, link long"))
     roots = connected_components(found, "same", "link")
-    placed = classes.select("same", "first").join(found, "same").join(roots, F.col("same") == F.col("node"), "left").select(
+    counts = found.groupBy("same").agg(F.sum("n_links").alias("n_links"))
+    placed = classes.select("same", "first").join(counts, "same").join(roots, F.col("same") == F.col("node"), "left").select(
         "same", "first", "n_links", F.coalesce("root", "same").alias("root"))
     smallest = placed.groupBy("root").agg(F.min("first").alias("component_id"))
     placed = placed.join(smallest, "root").select("same", "n_links", "component_id")

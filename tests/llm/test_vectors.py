@@ -44,3 +44,16 @@ def test_near_copies_find_the_links_of_all_pairs(spark):
     assert all(found[i].n_links <= n for i, n in expected.items())
     assert sum(found[i].n_links for i in expected) >= 0.9 * sum(expected.values()) > 0
     assert near_copies(table.limit(0)).count() == 0
+
+
+def test_chains_of_near_copies_stay_in_one_group(spark):
+    # neighbours on an arc are 8 degrees apart and linked, all others are not
+    made = []
+    for chain, length in enumerate([2, 3, 5, 9, 12] * 8):
+        for place in range(length):
+            vector = np.zeros(80)
+            vector[2 * chain:2 * chain + 2] = math.cos(math.radians(8 * place)), math.sin(math.radians(8 * place))
+            made.append((100 * chain + place, vector.tolist(), 1))
+    found = near_copies(spark.createDataFrame(made, "vec_id long, embedding array<float>, label int")).collect()
+    assert {r.vec_id: r.component_id for r in found} == {i: i // 100 * 100 for i, _, _ in made}
+    assert sum(r.kept for r in found) == 40
