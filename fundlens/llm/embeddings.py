@@ -1,4 +1,4 @@
-"""Near copies among embeddings: range search on robust-pruned graphs over overlapping cluster shards."""
+"""Near copies among embeddings: all pairs within and between neighbouring cells of similar vectors."""
 
 from __future__ import annotations
 
@@ -13,11 +13,7 @@ from ..session import cut_lineage
 
 THRESHOLD = 0.98
 SAMPLE = 20_000
-SHARD_ROWS = 2_000
-OVERLAP = 3
-DEGREE = 24
-CANDIDATES = 48
-SLACK = 0.03
+CELL_ROWS = 10_000
 
 
 def fit_centres(sample: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
@@ -32,47 +28,19 @@ def fit_centres(sample: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
-def build_graph(vectors: np.ndarray, alpha: float = 1.2) -> np.ndarray:
-    """Adjacency lists (-1 fills) after robust pruning: a neighbour much nearer to a kept one is left out."""
-    graph = np.full((len(vectors), DEGREE), -1)
-    width = min(CANDIDATES, len(vectors) - 1)
-    for at in range(0, len(vectors) if width > 0 else 0, 512):
-        near = vectors[at:at + 512] @ vectors.T
-        near[np.arange(len(near)), np.arange(at, at + len(near))] = -2
-        best = np.argpartition(-near, width - 1, axis=1)[:, :width]
-        for row, candidates in enumerate(best):
-            candidates = candidates[np.argsort(-near[row, candidates], kind="stable")]
-            away, among = 1 - near[row, candidates], 1 - vectors[candidates] @ vectors[candidates].T
-            alive, kept = np.ones(width, bool), []
-            for i in range(width):
-                if alive[i] and len(kept) < DEGREE:
-                    kept.append(candidates[i])
-                    alive &= alpha * among[i] > away
-            graph[at + row, :len(kept)] = kept
-    return graph
-
-
-def range_search(vectors: np.ndarray, graph: np.ndarray, query: np.ndarray, starts: list[int],
-                 threshold: float = THRESHOLD) -> np.ndarray:
-    """Rows with a cosine of at least `threshold`: walk greedily towards the query, then expand through all rows near it."""
-    here = max(starts, key=lambda s: vectors[s] @ query)
-    while True:
-        around = graph[here][graph[here] >= 0]
-        scores = vectors[around] @ query
-        if not len(around) or scores.max() <= vectors[here] @ query:
-            break
-        here = int(around[scores.argmax()])
-    seen = np.zeros(len(vectors), bool)
-    frontier = np.unique([here, *starts])
-    found = []
-    while len(frontier):
-        seen[frontier] = True
-        scores = vectors[frontier] @ query
-        found.append(frontier[scores >= threshold])
-        around = graph[frontier[scores >= threshold - SLACK]].ravel()
-        frontier = np.unique(around[around >= 0])
-        frontier = frontier[~seen[frontier]]
-    return np.concatenate(found)
+def cell_pairs(vectors: np.ndarray, centres: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, its cell, other cell) for each cell that can hold a partner of the row, its own included.
+
+    A cell holds the vectors nearest to its centre. Partners are at most
+    `reach` apart, so a vector further than that from the border between two
+    cells has none beyond it.
+    """
+    reach = np.sqrt(max(0.0, 2 - 2 * threshold))
+    scores = vectors @ centres.T
+    own = scores.argmax(axis=1)
+    gaps = np.sqrt(np.maximum(0, 2 - 2 * centres[own] @ centres.T))
+    row, other = np.nonzero(scores.max(axis=1, keepdims=True) - scores <= reach * gaps + 1e-6)
+    return row, own[row], other
 
 
 def unite(roots: np.ndarray, rows: np.ndarray) -> None:
@@ -85,13 +53,35 @@ def unite(roots: np.ndarray, rows: np.ndarray) -> None:
         roots[moved[roots]] = low
 
 
+def count_links(vectors: np.ndarray, copies: np.ndarray, one: np.ndarray, other: np.ndarray,
+                threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Partners, counted with their copies, and group root of each row, from all pairs between the rows `one` and `other`.
+
+    The two are either the same rows, each then also counting itself, or have none in common.
+    """
+    counts, roots = np.zeros(len(vectors), np.int64), np.arange(len(vectors))
+    same = np.array_equal(one, other)
+    for at in range(0, len(one), 512):
+        part = one[at:at + 512]
+        near = vectors[part] @ vectors[other].T >= threshold
+        if same:
+            near[np.arange(len(part)), np.arange(at, at + len(part))] = True
+        else:
+            counts[other] += (copies[part].astype(float) @ near).astype(np.int64)
+        counts[part] += (near @ copies[other].astype(float)).astype(np.int64)
+        for i in np.flatnonzero(near.sum(axis=1) > same):
+            unite(roots, np.append(other[near[i]], part[i]))
+    return counts, roots
+
+
 def near_copies(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Links between vectors of equal label and high cosine: (vec_id, n_links, component_id, kept).
 
-    Equal vectors of a label are searched once. Each vector is searched in the
-    shard of its nearest centre, which also holds the vectors that have this
-    centre among their nearest few. Rows whose label is null or whose vector is
-    null, zero or not finite stand alone. Other columns are ignored.
+    Equal vectors of a label are compared once. Vectors are dealt into cells
+    around centres, and each pair of cells is compared in a task of its own, on
+    the rows near enough to the border between them, so every link is found
+    exactly once. Rows whose label is null or whose vector is null, zero or not
+    finite stand alone. Other columns are ignored.
     """
     vectors = vectors.select("vec_id", "embedding", "label", F.xxhash64("label", "embedding").alias("same"))
     usable = F.col("label").isNotNull() & F.coalesce(F.size("embedding") > 0, F.lit(False)) & F.forall(
@@ -104,35 +94,33 @@ def near_copies(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     unit = lambda rows: (lambda v: v / np.linalg.norm(v, axis=1, keepdims=True))(np.stack(rows).astype(float))
     sample = classes.select("same", "embedding").orderBy("same").limit(SAMPLE).toPandas()["embedding"]
     sizes = {n: unit(list(group)) for n, group in sample.groupby(sample.map(len))}
-    count = classes.count() // SHARD_ROWS + 1
+    count = classes.count() // CELL_ROWS + 1
     centres = {n: fit_centres(rows, min(count, len(rows))) for n, rows in sizes.items()}
 
     def assign(batches):
         for batch in batches:
-            for size, part in batch.groupby(batch["embedding"].map(len)):
-                if size in centres:
-                    near = np.argsort(-(unit(list(part["embedding"])) @ centres[size].T), axis=1)[:, :OVERLAP]
-                else:
-                    near = np.zeros((len(part), 1), int)
-                for rank in range(near.shape[1]):
-                    yield part.assign(shard=near[:, rank], home=rank == 0, size=size)
+            for size, rows in batch.groupby(batch["embedding"].map(len)):
+                for at in range(0, len(rows), 1000):
+                    part = rows[at:at + 1000]
+                    row, own, other = np.arange(len(part)), np.zeros(len(part), int), np.zeros(len(part), int)
+                    if size in centres:
+                        row, own, other = cell_pairs(unit(list(part["embedding"])), centres[size], threshold)
+                    yield part.iloc[row].assign(size=size, cell=own, low=np.minimum(own, other), high=np.maximum(own, other))
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("same")
-        rows, names, copies = unit(list(group["embedding"])), group["same"].to_numpy(), group["copies"].to_numpy()
-        graph, medoid = build_graph(rows), int((rows @ rows.mean(axis=0)).argmax())
-        counts, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
-        for i in np.flatnonzero(group["home"]):
-            found = np.union1d(range_search(rows, graph, rows[i], [medoid, i], threshold), [i])
-            counts[i] = copies[found].sum() - 1
-            unite(roots, found)
-        return pd.DataFrame({"same": names, "n_links": counts, "link": names[roots]})
-
-    shards = classes.mapInPandas(assign, "same long, copies long, first long, label int, embedding array<float>, "
-                                         "shard int, home boolean, size int")
-    found = cut_lineage(shards.groupBy("label", "size", "shard").applyInPandas(search, "same long, n_links long, link long"))
+        names, cell, low, high = (group[c].to_numpy() for c in ("same", "cell", "low", "high"))
+        counts, roots = count_links(unit(list(group["embedding"])), group["copies"].to_numpy(),
+                                    np.flatnonzero(cell == low), np.flatnonzero(cell == high), threshold)
+        found = pd.DataFrame({"same": names, "n_links": counts, "link": names[roots]})
+        return found[(counts > 0) | (low == high)]
+
+    pairs = classes.mapInPandas(assign, "same long, copies long, first long, label int, embedding array<float>, "
+                                        "size int, cell int, low int, high int")
+    found = cut_lineage(pairs.groupBy("label", "size", "low", "high").applyInPandas(
+        search, "same long, n_links long, link long"))
     roots = connected_components(found, "same", "link")
-    counts = found.groupBy("same").agg(F.sum("n_links").alias("n_links"))
+    counts = found.groupBy("same").agg((F.sum("n_links") - 1).alias("n_links"))
     placed = classes.select("same", "first").join(counts, "same").join(roots, F.col("same") == F.col("node"), "left").select(
         "same", "first", "n_links", F.coalesce("root", "same").alias("root"))
     smallest = placed.groupBy("root").agg(F.min("first").alias("component_id"))

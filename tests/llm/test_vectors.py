@@ -6,6 +6,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from fundlens.llm import embeddings
 from fundlens.llm.embeddings import near_copies
 from fundlens.llm.topk import top_k
 
@@ -57,3 +58,22 @@ def test_chains_of_near_copies_stay_in_one_group(spark):
     found = near_copies(spark.createDataFrame(made, "vec_id long, embedding array<float>, label int")).collect()
     assert {r.vec_id: r.component_id for r in found} == {i: i // 100 * 100 for i, _, _ in made}
     assert sum(r.kept for r in found) == 40
+
+
+def test_large_groups_of_near_copies_keep_all_links(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "CELL_ROWS", 100)  # many cells, as in a large table
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(3000, 32))
+    vectors[:1000] = vectors[0] + rng.normal(scale=0.13, size=(1000, 32))
+    vectors = vectors.astype("f4").astype(float)
+    table = spark.createDataFrame([(i, v, 1) for i, v in enumerate(vectors.tolist())],
+                                  "vec_id long, embedding array<float>, label int")
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = vectors @ vectors.T >= 0.98
+    found = {r.vec_id: r for r in near_copies(table).collect()}
+    assert linked.sum() > 100_000
+    assert [found[i].n_links for i in range(3000)] == (linked.sum(axis=1) - 1).tolist()
+    reached = np.arange(3000)
+    for _ in range(50):
+        reached = np.where(linked, reached, 3000).min(axis=1)
+    assert [found[i].component_id for i in range(3000)] == reached.tolist()
