@@ -18,7 +18,7 @@ CHANGE_COST = 0.1
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "dfn", "em", "font", "i", "img", "kbd", "mark",
           "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "u", "var", "wbr"}
-OUTSIDE = {"head", "script", "style", "nav", "footer", "aside", "form", "button", "select", "textarea", "noscript",
+OUTSIDE = {"head", "script", "style", "nav", "footer", "aside", "button", "select", "textarea", "noscript",
            "template", "iframe", "svg", "dialog"}
 HINTS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "comment", "comments", "cookie", "cookies",
          "footer", "menu", "nav", "navigation", "newsletter", "notice", "popup", "promo", "related", "share", "sidebar",
@@ -32,7 +32,7 @@ class PageTree(HTMLParser):
 
     def __init__(self, html: str | None):
         super().__init__(convert_charrefs=True)
-        self.parent, self.tags, self.hint, self.depth = [-1], [""], [0], [0]
+        self.parent, self.tags, self.side, self.article, self.depth = [-1], [""], [False], [False], [0]
         self.open, self.blocks, self.text, self.linked = [0], [], [], [0]
         self.feed(html or "")
         self.close()
@@ -67,13 +67,9 @@ class PageTree(HTMLParser):
                     break
         up = self.open[-1]
         words = set(re.findall("[a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()))
-        hint = self.hint[up]
-        if tag in OUTSIDE or words & HINTS or (tag == "header" and hint < 1):
-            hint = -1
-        elif tag in ("article", "main") and hint == 0:
-            hint = 1
         self.open.append(len(self.tags))
-        for values, value in ((self.parent, up), (self.tags, tag), (self.hint, hint),
+        for values, value in ((self.parent, up), (self.tags, tag), (self.side, tag == "form" or bool(words & HINTS)),
+                              (self.article, self.article[up] or tag in ("article", "main")),
                               (self.depth, self.depth[up] + 1), (self.linked, 0)):
             values.append(value)
 
@@ -89,8 +85,31 @@ class PageTree(HTMLParser):
             if any(self.tags[n] == "a" for n in self.open[-3:]):
                 self.linked[self.open[-1]] += len(data)
 
+    def _above(self, tag: str) -> set[int]:
+        """Nodes that hold the first node of a tag, itself included."""
+        node, above = self.tags.index(tag) if tag in self.tags else 0, set()
+        while node > 0:
+            above.add(node)
+            node = self.parent[node]
+        return above
+
+    def _beside(self, text: np.ndarray) -> np.ndarray:
+        """Whether a node lies in a part that its tag or class words call navigation, advertising and the like.
+
+        Class words such as "has-sidebar" also stand on wrappers of the whole
+        page. A node with most of the text and the title is taken for one.
+        """
+        beside = np.zeros(len(self.tags))
+        title, menu = self._above("h1"), self._above("nav")
+        for n in range(1, len(beside)):
+            up, tag = self.parent[n], self.tags[n]
+            wrapper = 2 * text[n] > text[0] and (n in title or not title)
+            page_header = tag == "header" and (self.tags[up] in ("", "html", "body") or n in menu)
+            beside[n] = beside[up] or tag in OUTSIDE or page_header or (self.side[n] and not wrapper)
+        return beside
+
     def features(self) -> np.ndarray:
-        """Per node: attribute and tag hint, depth, subtree size, text, density, link share and place among siblings."""
+        """Per node: whether it lies beside the main text by tags and class words, depth, subtree size, text, density, link share and place among siblings."""
         count = len(self.tags)
         text, nodes, links = np.zeros(count), np.ones(count), np.array(self.linked, float)
         for node, block in self.blocks:
@@ -103,13 +122,13 @@ class PageTree(HTMLParser):
             for total in (text, nodes, links):
                 total[self.parent[n]] += total[n]
         up = np.maximum(self.parent, 0)
-        return np.stack([self.hint, self.depth, np.log(nodes), np.log1p(text), np.log1p(text / nodes),
+        return np.stack([self._beside(text), self.depth, np.log(nodes), np.log1p(text), np.log1p(text / nodes),
                          links / (text + 1), siblings[up], place / np.maximum(1, siblings[up]),
                          text / (text[up] + 1)], axis=1)
 
 
 class BoostedTrees:
-    """Logistic gradient boosting of two-level trees."""
+    """Logistic gradient boosting of two-level trees, starting from the first feature: 1 speaks against main text."""
 
     def __init__(self):
         self.trees: list[tuple] = []
@@ -141,7 +160,7 @@ class BoostedTrees:
 
     def score(self, x: np.ndarray) -> np.ndarray:
         """Log-odds that a node holds main text."""
-        total = np.zeros(len(x))
+        total = 1 - 2 * x[:, 0]
         for (feature, threshold), left, right in self.trees:
             low, high = (np.where(x[:, f] <= t, a, b) for f, t, a, b in (left, right))
             total += np.where(x[:, feature] <= threshold, low, high)
@@ -171,14 +190,18 @@ def main_text(tree: PageTree, scores: np.ndarray) -> str:
 
 
 def fit_pages(pages: DataFrame, max_pages: int = TRAINING_PAGES) -> BoostedTrees:
-    """Learn from pages that mark their article; at most `max_pages`, chosen by a hash of their content."""
+    """Learn from pages that mark their article; at most `max_pages`, chosen by a hash of their content.
+
+    The mark itself is no feature, so that what is learnt also holds for pages without it.
+    """
 
     def nodes(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for html in batch["html"]:
                 tree = PageTree(html)
-                if 1 in tree.hint:
-                    yield pd.DataFrame({"x": list(tree.features()), "y": [float(h == 1) for h in tree.hint]})
+                if any(tree.article):
+                    x, held = tree.features(), sorted({node for node, _ in tree.blocks})
+                    yield pd.DataFrame({"x": list(x[held]), "y": [float(tree.article[n] and not x[n, 0]) for n in held]})
 
     chosen = pages.filter("html IS NOT NULL").select("html", F.xxhash64("html").alias("h")).orderBy("h").limit(max_pages)
     rows = chosen.select("html").mapInPandas(nodes, "x array<double>, y double").toPandas()

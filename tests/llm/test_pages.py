@@ -16,3 +16,17 @@ def test_only_the_article_stays(spark):
     assert all(found[i] == f"Title {i}\n\nFirst & bold text {i}.\n\nSecond line." for i in range(30))
     assert found[30] == found[31] == ""
     assert extract_pages(pages.limit(0)).count() == 0
+
+
+def test_pages_without_an_article_tag_keep_their_text(spark):
+    plain = PAGE.replace("<article>", '<div class="content">').replace("</article>", "</div>")
+    in_main = PAGE.replace("<article>", '<main class="no-sidebar">').replace("</article>", "</main>")
+    layouts = [PAGE, plain, in_main, *(p.replace("<body>", '<body class="has-sidebar">') for p in (PAGE, plain)),
+               plain.replace("<body>", '<body><form id="page">').replace("</body>", "</form></body>")]
+    rows = [(i, "u", layouts[i % 6 if i < 12 else 0].format(i, "")) for i in range(40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    expected = {i: f"Title {i}\n\nFirst & bold text {i}.\n\nSecond line." for i in range(40)}
+    assert {r.page_id: r.text for r in extract_pages(pages).collect()} == expected
+    unmarked = pages.filter("html NOT LIKE '%<article>%' AND html NOT LIKE '%<main%'")
+    found = {r.page_id: r.text for r in extract_pages(unmarked).collect()}
+    assert len(found) == 6 and all(text == expected[i] for i, text in found.items())
