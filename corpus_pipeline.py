@@ -20,12 +20,9 @@ REPEAT_BYTES = 200  # somewhat less than fifty words
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
-def _with_text(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The documents with new texts, one per doc_id."""
-    texts = texts.select(F.col("doc_id").alias("_id"), F.col("text").alias("_text")).dropDuplicates(["_id"])
-    return docs.join(texts, F.col("doc_id").eqNullSafe(F.col("_id"))).select(
-        "doc_id", F.col("_text").alias("text"), "lang", "source",
-        F.char_length("_text").cast(docs.schema["n_chars"].dataType).alias("n_chars"))
+def _counted(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The columns of the documents table, with the length of the new texts."""
+    return texts.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(COLUMNS)
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,7 +33,7 @@ def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop long lines that many documents share, but for one copy."""
-    return _with_text(docs, dedup_lines(docs))
+    return _counted(docs, dedup_lines(docs, carry=("lang", "source")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,7 +45,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut long passages that occurred before, leaving the first copy."""
-    return _with_text(docs, remove_repeats(docs, length=REPEAT_BYTES))
+    return _counted(docs, remove_repeats(docs, length=REPEAT_BYTES, carry=("lang", "source")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

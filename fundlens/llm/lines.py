@@ -157,36 +157,36 @@ def _possible(references: DataFrame, shared: DataFrame, n_shared: int) -> DataFr
     return references.mapInPandas(screen, references.schema)
 
 
-def dedup_lines(documents: DataFrame, min_length: int = MIN_LENGTH, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+def dedup_lines(documents: DataFrame, min_length: int = MIN_LENGTH, min_documents: int = MIN_DOCUMENTS,
+                carry: tuple[str, ...] = ()) -> DataFrame:
     """Drop long lines that many documents share, except in the document with the largest doc_id.
 
-    Returns doc_id, text (the lines that stay), n_lines and n_dropped. Each row
+    Returns doc_id, text (the lines that stay), n_lines, n_dropped and the columns to `carry`. Each row
     counts as a document; a null or empty text is one empty line. Rows without
     a doc_id count too but never keep a shared line unless no holder has one.
-    Columns other than doc_id and text are ignored.
+    Other columns are ignored.
     """
-    documents = documents.select("doc_id", "text")
+    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.struct(*carry).alias("carried"))
     references = line_references(documents, min_length)
     shared = cut_lineage(shared_lines(references, min_documents))
     possible = cut_lineage(_possible(references, shared, shared.count()))
     drops = spread_join(possible, shared, "key", F.hash("doc_id")).filter(~F.col("doc_id").eqNullSafe(F.col("keeper")))
     per_document = drops.groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("key").alias("drop"))
-    joined = documents.join(per_document, F.col("doc_id").eqNullSafe(F.col("of")), "left").select("doc_id", "text", "drop")
-
-    def clean(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for text, drop in zip(batch["text"], batch["drop"]):
-                lines = kept = (text or "").split("\n")
-                if drop is not None:
-                    gone = set(map(bytes, drop))
-                    kept = [x for x in lines if line_key(x, min_length) not in gone]
-                rows.append(("\n".join(kept), len(lines), len(lines) - len(kept)))
-            out = pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
-            out.insert(0, "doc_id", batch["doc_id"].astype("Int64").array)
-            yield out
-
-    return joined.mapInPandas(clean, "doc_id long, text string, n_lines long, n_dropped long")
+    joined = documents.join(per_document, F.col("doc_id").eqNullSafe(F.col("of")), "left")
+
+    @F.pandas_udf("text string, n_lines long, n_dropped long")
+    def clean(texts: pd.Series, drops: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, drop in zip(texts, drops):
+            lines = kept = (text or "").split("\n")
+            if drop is not None:
+                gone = set(map(bytes, drop))
+                kept = [x for x in lines if line_key(x, min_length) not in gone]
+            rows.append(("\n".join(kept), len(lines), len(lines) - len(kept)))
+        return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
+
+    return joined.select("doc_id", "carried", clean("text", "drop").alias("cleaned")).select(
+        "doc_id", "cleaned.*", *(F.col("carried")[name].alias(name) for name in carry))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,16 +87,19 @@ def _suffixes(documents: DataFrame, classes: DataFrame, length: int) -> DataFram
         list_suffixes, "gram long, seg long, place int, suffix long")
 
 
-def remove_repeats(documents: DataFrame, length: int = LENGTH, keep_first: bool = True) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = LENGTH, keep_first: bool = True,
+                   carry: tuple[str, ...] = ()) -> DataFrame:
     """Cut every byte that a repeated string of `length` bytes covers.
 
     With `keep_first` the earliest copy (by doc_id, then place) stays. Returns
-    doc_id, kept (the remaining bytes), text (their whole characters), n_bytes, n_removed and n_spans. Null
+    doc_id, kept (the remaining bytes), text (their whole characters), n_bytes, n_removed, n_spans and the columns to `carry`. Null
     texts count as empty, and strings never cross documents. Rows that repeat
     both doc_id and text count as copies of each other but are cut alike.
-    Columns other than doc_id and text are ignored.
+    Other columns are ignored.
     """
-    documents = documents.select("doc_id", "text", F.xxhash64("text").alias("version"))
+    carried = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("version"),
+                               F.struct(*carry).alias("carried"))
+    documents = carried.drop("carried")
     found = cut_lineage(_occurrences(documents, length))
     classes = cut_lineage(found.groupBy("gram", "seg").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "version", "start")).alias("first"),
@@ -120,32 +123,30 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, keep_first: bool
                        F.coalesce("places", F.array().cast("array<int>")).alias("places")).filter("suffixes > 0 OR size(places) > 0")
     cuts = cuts.groupBy(F.col("doc_id").alias("of"), F.col("version").alias("of_version")).agg(
         F.collect_list(F.struct("start", "suffixes", "places")).alias("cuts"))
-    joined = documents.join(cuts, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version")), "left")
-
-    def cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for text, parts in zip(batch["text"], batch["cuts"]):
-                data = np.frombuffer((text or "").encode(), np.uint8)
-                change = np.zeros(len(data) + 1, np.int64)
-                for part in parts if parts is not None else ():
-                    if part["suffixes"]:
-                        change[part["start"]] += 1
-                        change[part["start"] + part["suffixes"] + length - 1] -= 1
-                    else:
-                        places = part["start"] + np.array(part["places"], np.int64)
-                        change[places] += 1
-                        change[places + length] -= 1
-                gone = np.cumsum(change)[:-1] > 0
-                kept = data[~gone].tobytes()
-                rows.append((kept, kept.decode("utf-8", "ignore"), len(data), int(gone.sum()),
-                             int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())))
-            out = pd.DataFrame(rows, columns=["kept", "text", "n_bytes", "n_removed", "n_spans"])
-            out.insert(0, "doc_id", batch["doc_id"].astype("Int64").array)
-            yield out
-
-    return joined.select("doc_id", "text", "cuts").mapInPandas(
-        cut, "doc_id long, kept binary, text string, n_bytes long, n_removed long, n_spans long")
+    joined = carried.join(cuts, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version")), "left")
+
+    @F.pandas_udf("kept binary, text string, n_bytes long, n_removed long, n_spans long")
+    def cut(texts: pd.Series, cuts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, parts in zip(texts, cuts):
+            data = np.frombuffer((text or "").encode(), np.uint8)
+            change = np.zeros(len(data) + 1, np.int64)
+            for part in parts if parts is not None else ():
+                if part["suffixes"]:
+                    change[part["start"]] += 1
+                    change[part["start"] + part["suffixes"] + length - 1] -= 1
+                else:
+                    places = part["start"] + np.array(part["places"], np.int64)
+                    change[places] += 1
+                    change[places + length] -= 1
+            gone = np.cumsum(change)[:-1] > 0
+            kept = data[~gone].tobytes()
+            rows.append((kept, kept.decode("utf-8", "ignore"), len(data), int(gone.sum()),
+                         int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())))
+        return pd.DataFrame(rows, columns=["kept", "text", "n_bytes", "n_removed", "n_spans"])
+
+    return joined.select("doc_id", "carried", cut("text", "cuts").alias("cut")).select(
+        "doc_id", "cut.*", *(F.col("carried")[name].alias(name) for name in carry))
 
 
 def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
