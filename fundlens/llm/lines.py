@@ -76,7 +76,7 @@ class CuckooFilter:
 
     @classmethod
     def build(cls, keys: np.ndarray) -> CuckooFilter:
-        expected = len(keys) // 16
+        expected = max(1, len(keys) // 16)
         made = cls(expected)
         while not made.insert(keys):
             expected *= 2

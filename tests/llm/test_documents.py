@@ -110,6 +110,15 @@ def test_cuckoo_filter_forgets_only_deleted_keys():
     assert made.contains(keys[1500:]).all() and made.contains(keys[:1500]).mean() < 0.01
 
 
+def test_small_cuckoo_filters_grow_until_all_keys_fit():
+    import numpy as np
+
+    rng = np.random.default_rng(1)
+    for count in list(range(1, 16)) * 100:
+        keys = rng.integers(0, 256, (count, 16), dtype=np.uint8)
+        assert lines.CuckooFilter.build(keys).contains(keys).all()
+
+
 def test_bpe_matches_the_public_encoder():
     encoder = bpe.encoder(RANKS)
     public = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=encoder.ranks, special_tokens={})
