@@ -10,6 +10,7 @@ abandoned unsorted.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable, Iterator
 from zlib import crc32
 
@@ -25,7 +26,7 @@ MAX_WORDS = 3
 MIN_COUNT = 10
 TOP = 2000
 ABSORBED_PERCENT = 50
-TASK_BYTES = 8 << 20  # text turned into pointers at once
+TASK_WORDS = 2_500_000  # words turned into pointers at once
 PART_BYTES = 8 << 20  # text behind one part after routing
 NO_LANGUAGE = "und"
 
@@ -34,30 +35,41 @@ _FOLD = bytes(0xFF if chr(b) in ".,;:!?\n\x0b\x0c\r" else 0x20 if b == 9 else b
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
-def split_words(texts: list[str | None]) -> list[bytes]:
-    """Words of all texts in order, with BREAK between pieces and between texts."""
-    data = (BREAK.join((t or "").encode() for t in texts)).translate(_FOLD)
-    return data.replace(BREAK, b" \xff ").split(b" ")
+class WordNumbers(dict):
+    """Numbers words in the order of their first use; 0 is BREAK."""
 
+    def __init__(self):
+        super().__init__({BREAK: 0, b"": -1})
+        self.codes = array("i")
 
-def phrase_weights(words: list[bytes]) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """Distinct words, and for each phrase length the distinct phrases as word numbers with their counts."""
-    held = np.array([w for w in words if w], object)
-    codes, names = pd.factorize(held)
-    border = np.concatenate([[-1], np.flatnonzero(held == BREAK), [len(held)]])
-    room = np.repeat(border[1:], np.diff(border))[:len(held)] - np.arange(len(held))  # words left in the piece
-    found, size = [], max(1, len(names))
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self) - 1
+        return number
+
+    def add(self, text: str | None) -> None:
+        """Append the numbers of a text's words, with 0 between its pieces and after it."""
+        data = (text or "").encode().translate(_FOLD).replace(BREAK, b" \xff ") + b" \xff"
+        self.codes.extend(map(self.__getitem__, data.split(b" ")))
+
+    def words(self) -> np.ndarray:
+        return np.array([w for w in self if w], object)
+
+
+def phrase_weights(codes: np.ndarray, n_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each phrase length the distinct phrases as word numbers, with their counts."""
+    codes = codes[codes >= 0]
+    borders = np.flatnonzero(codes == 0)
+    room = np.repeat(borders, np.diff(borders, prepend=-1)) - np.arange(len(codes))  # words left in the piece
     keys = codes.astype(np.int64)
     for length in range(1, MAX_WORDS + 1):
-        starts = np.flatnonzero(room >= length)
         if length > 1:
             # numbers of the known shorter phrases keep the combined keys within 64 bits
-            shorter = np.unique(keys, return_inverse=True)[1].astype(np.int64)
-            keys = shorter * size + np.append(codes[length - 1:], np.zeros(length - 1, np.int64))[:len(codes)]
+            keys = np.unique(keys, return_inverse=True)[1]
+            keys *= n_words
+            keys[:1 - length] += codes[length - 1:]
+        starts = np.flatnonzero(room >= length)
         _, first, counts = np.unique(keys[starts], return_index=True, return_counts=True)
-        at = starts[first]
-        found.append((np.stack([codes[at + i] for i in range(length)], 1).astype(np.int32), counts.astype(np.int64)))
-    return names, found
+        yield np.stack([codes[starts[first] + i] for i in range(length)], 1), counts
 
 
 def frequent_phrases(columns: np.ndarray, weights: np.ndarray, min_count: int) -> Iterator[tuple[int, int]]:
@@ -81,38 +93,43 @@ def frequent_phrases(columns: np.ndarray, weights: np.ndarray, min_count: int) -
 def _route(parts: int):
     """Deal the counted phrases of each language out over `parts` by a checksum of their words."""
 
-    def rows(lang: str, texts: list) -> Iterator[tuple]:
-        names, found = phrase_weights(split_words(texts))
+    def blocks(lang: str, numbers: WordNumbers) -> Iterator[pd.DataFrame]:
+        names = numbers.words()
         checks = np.fromiter(map(crc32, names), np.uint64, len(names))
         seed = np.uint64(crc32(lang.encode()))
-        for length, (columns, weights) in enumerate(found, 1):
-            mixed = (checks[columns] * _MIX[:length]).sum(1, dtype=np.uint64) + seed
+        for length, (columns, weights) in enumerate(phrase_weights(np.array(numbers.codes), len(names)), 1):
+            mixed = np.full(len(columns), seed)
+            for column, factor in zip(columns.T, _MIX):
+                mixed += checks[column] * factor
             mixed = (mixed ^ (mixed >> np.uint64(31))) * _MIX[0]
             part = ((mixed >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
+            rows = []
             for block in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
                 if len(block):
                     used, local = np.unique(columns[block], return_inverse=True)
-                    yield (int(part[block[0]]), lang, length, b" ".join(names[used]),
-                           local.reshape(-1, length).astype(np.int32).T.tobytes(), weights[block].astype(np.int64).tobytes())
+                    local = local.reshape(-1, length).T.astype(np.uint16 if len(used) <= 1 << 16 else np.uint32)
+                    rows.append((int(part[block[0]]), lang, length, b" ".join(names[used]), local.tobytes(),
+                                 weights[block].tobytes()))
+            yield pd.DataFrame(rows, columns=["part", "lang", "length", "names", "phrases", "weights"])
 
     def route(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: dict[str, list] = {}
-        sizes: dict[str, int] = {}
-
-        def flush(lang: str) -> pd.DataFrame:
-            sizes.pop(lang)
-            return pd.DataFrame(rows(lang, held.pop(lang)),
-                                columns=["part", "lang", "length", "names", "phrases", "weights"])
-
+        held: dict[str, WordNumbers] = {}
+        waiting = 0
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
-                held.setdefault(lang, []).append(text)
-                sizes[lang] = sizes.get(lang, 0) + len(text or "") + 1
-                if sizes[lang] >= TASK_BYTES:
-                    yield flush(lang)
+                numbers = held.get(lang)
+                if numbers is None:
+                    numbers = held[lang] = WordNumbers()
+                waiting -= len(numbers.codes)
+                numbers.add(text)
+                waiting += len(numbers.codes)
+                if waiting >= TASK_WORDS:
+                    largest = max(held, key=lambda name: len(held[name].codes))
+                    waiting -= len(held[largest].codes)
+                    yield from blocks(largest, held.pop(largest))
         for lang in list(held):
-            yield flush(lang)
+            yield from blocks(lang, held.pop(lang))
 
     return route
 
@@ -125,13 +142,19 @@ def _count_part(min_count: int):
         lists = [names.split(b" ") for names in group["names"]]
         codes, names = pd.factorize(np.array([w for words in lists for w in words], object))
         offsets = np.cumsum([0] + [len(words) for words in lists])
-        columns = np.concatenate([codes[np.frombuffer(data, np.int32).reshape(length, -1).T + offset]
-                                  for data, offset in zip(group["phrases"], offsets)])
-        weights = np.concatenate([np.frombuffer(data, np.int64) for data in group["weights"]])
+        codes = codes.astype(np.int32)
+        weights = [np.frombuffer(data, np.int64) for data in group["weights"]]
+        columns = np.concatenate([
+            codes[offset:][np.frombuffer(data, f"u{len(data) // (length * len(counts))}").reshape(length, -1).T]
+            for data, counts, offset in zip(group["phrases"], weights, offsets)])
+        weights = np.concatenate(weights)
         total = int(weights.sum())
         # a slot's weight bounds each of its phrases, so light slots hold nothing frequent
-        slot = ((columns.astype(np.uint64) * _MIX[:length]).sum(1, dtype=np.uint64) >> np.uint64(24)) % np.uint64(2 * len(columns) + 1)
-        heavy = np.bincount(slot.astype(np.int64), weights)[slot.astype(np.int64)] >= min_count
+        slot = np.zeros(len(columns), np.uint64)
+        for column, factor in zip(columns.T, _MIX):
+            slot += column.astype(np.uint64) * factor
+        slot = ((slot >> np.uint64(24)) % np.uint64(2 * len(columns) + 1)).astype(np.int64)
+        heavy = np.bincount(slot, weights)[slot] >= min_count
         columns, weights = columns[heavy], weights[heavy]
         found = [(lang, length, b" ".join(names[columns[at]]).decode(), n)
                  for at, n in frequent_phrases(columns, weights, min_count)]
