@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from fundlens.schemas import (DEPOSIT_BOOK, LOAN_BOOK, MAX_TEXT, SNAPSHOT_COLUMNS,
+from fundlens.schemas import (DEPOSIT_BOOK, LOAN_BOOK, MAX_TEXT, SNAPSHOT, SNAPSHOT_COLUMNS,
                               SNAPSHOT_KEY)
 from fundlens.sources.lines import LineCatalog
 
@@ -48,6 +49,11 @@ def row_rule_failures(catalog: LineCatalog) -> list[tuple[str, Column]]:
     ]
 
 
+def time_to(extract_ts: Column) -> Column:
+    """Falls as ``extract_ts`` grows, so that a minimum finds the latest extract; free of any time zone."""
+    return F.expr("TIMESTAMP_NTZ'9999-12-31'") - extract_ts
+
+
 def latest_versions(raw: DataFrame) -> DataFrame:
     """One row per key: its latest extract, with ``conflict`` when latest versions differ.
 
@@ -62,11 +68,10 @@ def latest_versions(raw: DataFrame) -> DataFrame:
     """
     others = [c for c in SNAPSHOT_COLUMNS if c not in SNAPSHOT_KEY]
     row = F.struct(*others)
-    micros = F.unix_micros(F.col("extract_ts").cast("timestamp"))
     reduced = (raw.where(F.col("account_id").isNotNull())
                   .groupBy(*SNAPSHOT_KEY)
-                  .agg(F.max(F.struct(micros.alias("t"), row.alias("r"))).alias("_hi"),
-                       F.min(F.struct((-micros).alias("t"), row.alias("r"))).alias("_lo")))
+                  .agg(F.max(F.struct(F.col("extract_ts").alias("t"), row.alias("r"))).alias("_hi"),
+                       F.min(F.struct(time_to(F.col("extract_ts")).alias("t"), row.alias("r"))).alias("_lo")))
     return reduced.select(
         *[F.col(c) if c in SNAPSHOT_KEY else F.col(f"_hi.r.{c}").alias(c) for c in SNAPSHOT_COLUMNS],
         (~F.col("_hi.r").eqNullSafe(F.col("_lo.r"))).alias("conflict"))
@@ -82,7 +87,11 @@ class MergedSnapshots:
 
 def merge_snapshot_corrections(raw: DataFrame, catalog: LineCatalog) -> MergedSnapshots:
     """Merge a unified raw feed (see ``unify_books``) into clean current rows."""
-    versions = latest_versions(raw)
+    return check_versions(latest_versions(raw), catalog)
+
+
+def check_versions(versions: DataFrame, catalog: LineCatalog) -> MergedSnapshots:
+    """Split latest rows with their ``conflict`` mark into clean rows and quarantined ones."""
     failures = [F.when(F.col("conflict"), F.lit("conflicting_versions"))]
     failures += [F.when(cond, F.lit(name)) for name, cond in row_rule_failures(catalog)]
     checked = versions.withColumn("reasons", F.filter(F.array(*failures), lambda r: r.isNotNull()))
@@ -92,6 +101,40 @@ def merge_snapshot_corrections(raw: DataFrame, catalog: LineCatalog) -> MergedSn
     return MergedSnapshots(clean=clean, rejected=rejected)
 
 
+def version_schema() -> T.StructType:
+    """Columns of the version state: per key the latest extract time and the least and greatest row at that time."""
+    return T.StructType([SNAPSHOT[c] for c in SNAPSHOT_KEY] + [
+        SNAPSHOT["extract_ts"], T.StructField("lo", SNAPSHOT), T.StructField("hi", SNAPSHOT)])
+
+
+def fold_versions(versions: DataFrame) -> DataFrame:
+    """One version-state row per key: the latest extract wins; ties widen the least and greatest rows.
+
+    Being a maximum and a minimum, it gives the same state however the
+    versions are batched and however often a batch is applied.  It combines
+    on the map side, so a hot key or a flood of copies never reaches one task.
+    """
+    folded = versions.groupBy(*SNAPSHOT_KEY).agg(
+        F.max(F.struct(F.col("extract_ts").alias("t"), F.col("hi").alias("r"))).alias("_hi"),
+        F.min(F.struct(time_to(F.col("extract_ts")).alias("t"), F.col("lo").alias("r"))).alias("_lo"))
+    return folded.select(*SNAPSHOT_KEY, F.col("_hi.t").alias("extract_ts"), F.col("_lo.r").alias("lo"),
+                         F.col("_hi.r").alias("hi"))
+
+
+def raw_versions(raw: DataFrame) -> DataFrame:
+    """Version-state rows of a raw batch; rows without an account have no key and are left out."""
+    row = F.struct(*SNAPSHOT_COLUMNS)
+    return fold_versions(raw.where(F.col("account_id").isNotNull())
+                            .select(*SNAPSHOT_KEY, "extract_ts", row.alias("lo"), row.alias("hi")))
+
+
+def merged_from_versions(state: DataFrame, catalog: LineCatalog) -> MergedSnapshots:
+    """Clean and rejected rows of a version state, by the rules of the batch merge."""
+    return check_versions(state.select(
+        *[F.col(c) if c in SNAPSHOT_KEY else F.col(f"hi.{c}").alias(c) for c in SNAPSHOT_COLUMNS],
+        (~F.col("lo").eqNullSafe(F.col("hi"))).alias("conflict")), catalog)
+
+
 def clean_rows(deposits: DataFrame, loans: DataFrame, catalog: LineCatalog) -> DataFrame:
     """Shortcut: the clean rows of both raw feeds."""
     return merge_snapshot_corrections(unify_books(deposits, loans), catalog).clean

@@ -116,9 +116,6 @@ def date_status(partials: DataFrame, line_day: DataFrame, catalog: LineCatalog,
         F.sum(F.when(F.col("book") == DEPOSIT_BOOK, F.col("n_rows")).otherwise(0)).alias("deposit_rows"),
         F.sum(F.when(F.col("book") == LOAN_BOOK, F.col("n_rows")).otherwise(0)).alias("loan_rows"),
         F.sum(F.when(unknown, F.col("n_rows")).otherwise(0)).alias("unclassified_day"))
-    month_to_date = (Window.partitionBy(month_start("process_dt")).orderBy("process_dt")
-                           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    per_day = per_day.withColumn("unclassified_rows", F.sum("unclassified_day").over(month_to_date))
     null_lines = line_day.groupBy("process_dt").agg(F.count_if(
         (F.col("n_rows") > 0) & ((F.col("bal_n") == 0) | (F.col("ir_n") == 0) | (F.col("tr_n") == 0))
     ).alias("null_measure_lines"))
@@ -129,9 +126,15 @@ def date_status(partials: DataFrame, line_day: DataFrame, catalog: LineCatalog,
         bounds = bounds.withColumn("first", F.lit(start))
     if end is not None:
         bounds = bounds.withColumn("last", F.lit(end))
-    spine = bounds.where(F.col("first") <= F.col("last")).select(F.explode(F.sequence("first", "last")).alias("process_dt"))
+    # It starts with the month, so that a date without rows still counts the earlier rows of its month.
+    spine = bounds.where(F.col("first") <= F.col("last")).select(
+        "first", F.explode(F.sequence(month_start("first"), "last")).alias("process_dt"))
+    month_to_date = (Window.partitionBy(month_start("process_dt")).orderBy("process_dt")
+                           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     joined = (spine.join(per_day, "process_dt", "left").join(null_lines, "process_dt", "left")
-                   .na.fill(0, ["deposit_rows", "loan_rows", "unclassified_rows", "null_measure_lines"]))
+                   .na.fill(0, ["deposit_rows", "loan_rows", "unclassified_day", "null_measure_lines"])
+                   .withColumn("unclassified_rows", F.sum("unclassified_day").over(month_to_date))
+                   .where(F.col("process_dt") >= F.col("first")))
     dep, loan = F.col("deposit_rows"), F.col("loan_rows")
     reason = (F.when((dep == 0) & (loan == 0), F.lit(NO_INPUT))
                .when(dep == 0, F.lit(NO_DEPOSITS))
@@ -197,4 +200,4 @@ def funding_summary(clean: DataFrame, catalog: LineCatalog, start: date | None =
 
 def daily_funding_summary(clean: DataFrame, catalog: LineCatalog, report_date: date) -> DataFrame:
     """The summary rows of one report date (none when the date fails its checks)."""
-    return funding_summary(clean, catalog, report_date, report_date, require_classified=False).rows
+    return funding_summary(clean, catalog, report_date, report_date).rows

@@ -9,6 +9,7 @@ a lost executor costs a re-read of the checkpoint, not of the feeds.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
 
@@ -20,6 +21,7 @@ from fundlens.operators.summary import summary_from_partials, window_rows
 from fundlens.plans.store import RunRecord, SummaryStore, error_text, new_run_id
 from fundlens.session import cut_lineage
 from fundlens.sources.lines import LineCatalog
+from fundlens.sources.versioned import VersionedStore
 
 DAILY = "funding_summary_daily"
 BACKDATE = "funding_summary_backdate"
@@ -57,52 +59,62 @@ def _reason_text(reason: str, unclassified: int, d: date) -> str:
     return error_text(f"a report line of {d} has only NULL balances or rates", reason)
 
 
+class RunClock:
+    """The time of a run: its start as given, everything later by the time that has passed since."""
+
+    def __init__(self, started: datetime | None = None):
+        self.started = started or datetime.now()
+        self._begin = time.monotonic()
+
+    def now(self) -> datetime:
+        return self.started + timedelta(seconds=time.monotonic() - self._begin)
+
+
 def publish_range(store: SummaryStore, clean: DataFrame, catalog: LineCatalog, start: date | None,
                   end: date | None, procedure: str, requested: date | None = None,
                   only_dates: set[date] | None = None, now: datetime | None = None,
-                  log_each_date: bool = True) -> RunOutcome:
-    """Compute the summary of a range, replace its valid dates and log one run per date."""
-    started = now or datetime.now()
-    run_id = new_run_id()
-    records: list[RunRecord] = []
+                  log_each_date: bool = True, logged_failures: dict[date, str] | None = None,
+                  clear_refused: set[date] | None = None) -> RunOutcome:
+    """Compute the summary of a range, replace its valid dates and log one run per date.
+
+    Rows and log records become visible together.  Failures already in
+    ``logged_failures`` aren't logged again.  A refused date keeps its published
+    rows unless it is in ``clear_refused``.
+    """
+    clock = RunClock(now)
     try:
         rows, status = _compute(clean, catalog, start, end)
         if only_dates is not None:
             status = {d: s for d, s in status.items() if d in only_dates}
         good = sorted(d for d, (reason, _) in status.items() if reason is None)
         failed = {d: _reason_text(reason, n, d) for d, (reason, n) in status.items() if reason is not None}
-        if good:
-            store.replace_dates(rows.where(F.col("process_dt").isin(good)), run_id, started)
-        finished = datetime.now()
-        for d in sorted(status):
-            ok = d not in failed
-            records.append(RunRecord(procedure, d if log_each_date else requested, started, finished,
-                                     ok, None if ok else failed[d]))
+        kept = (logged_failures or {}).items()
+        records = [RunRecord(procedure, d if log_each_date else requested, clock.started, clock.now(), d not in failed,
+                             failed.get(d)) for d in sorted(status) if (d, failed.get(d)) not in kept]
+        store.publish(rows.where(F.col("process_dt").isin(good)) if good else None, new_run_id(), clock.started,
+                      records, drop=(clear_refused or set()) & set(failed))
         return RunOutcome(published=store.read(), written_dates=good, failed_dates=failed)
     except Exception as exc:  # the run fails as a whole: log it, then re-raise
-        records.append(RunRecord(procedure, requested, started, datetime.now(), False,
-                                 error_text(str(exc).splitlines()[0] if str(exc) else type(exc).__name__,
-                                            None, procedure)))
+        store.append_log([RunRecord(procedure, requested, clock.started, clock.now(), False,
+                                    error_text(str(exc).splitlines()[0] if str(exc) else type(exc).__name__,
+                                               None, procedure))])
         raise
-    finally:
-        store.append_log(records)
 
 
 def run_daily_funding(store: SummaryStore, clean: DataFrame, catalog: LineCatalog,
                       report_date: date | None = None, now: datetime | None = None,
-                      procedure: str = DAILY, raise_on_failure: bool = False) -> RunOutcome:
+                      procedure: str = DAILY) -> RunOutcome:
     """Compute one date, replace it in the published table and log the run.
 
-    Without a date the run takes the day before its start.  A refused date
-    keeps whatever was published for it before.
+    Without a date the run takes the day before its start.  A refused date is
+    logged with its reason, keeps whatever was published for it before, and
+    raises ``RunFailed``.
     """
     started = now or datetime.now()
     d = report_date or (started.date() - timedelta(days=1))
     outcome = publish_range(store, clean, catalog, d, d, procedure, requested=report_date, now=started,
                             log_each_date=False)
-    if d not in outcome.written_dates and d not in outcome.failed_dates:
-        outcome.failed_dates[d] = error_text(f"no input for {d}")
-    if outcome.failed_dates and raise_on_failure:
+    if outcome.failed_dates:
         raise RunFailed(outcome.failed_dates[d])
     return outcome
 
@@ -127,37 +139,27 @@ def resume_backfill(store: SummaryStore, clean: DataFrame, catalog: LineCatalog,
 
     Complete dates (every report line, all rows from a single run) are left
     alone; half-written, mixed or missing dates are recomputed and replaced
-    whole.  Restarting after success finds nothing to do.
+    whole, or emptied if they no longer pass their checks.  Restarting after
+    success changes nothing, the run log included.
     """
-    completeness = store.date_completeness(catalog.report_ids)
-    done = {r["process_dt"] for r in completeness.where("complete").collect()}
-    partials_span = clean
-    if start is not None:
-        partials_span = partials_span.where(F.col("process_dt") >= F.lit(start))
-    if end is not None:
-        partials_span = partials_span.where(F.col("process_dt") <= F.lit(end))
-    bounds = partials_span.agg(F.min("process_dt").alias("a"), F.max("process_dt").alias("b")).first()
-    if bounds["a"] is None:
-        return RunOutcome(published=store.read())
-    lo, hi = start or bounds["a"], end or bounds["b"]
-    todo = {lo + timedelta(days=i) for i in range((hi - lo).days + 1)} - done
-    incomplete = {r["process_dt"] for r in completeness.where("NOT complete").collect()}
+    completeness = {r["process_dt"]: r["complete"] for r in store.date_completeness(catalog.report_ids).collect()}
+    done = {d for d, complete in completeness.items() if complete}
+    if start is None or end is None:
+        bounds = window_rows(clean, start, end).agg(F.min("process_dt").alias("a"), F.max("process_dt").alias("b")).first()
+        if bounds["a"] is None:
+            return RunOutcome(published=store.read())
+        start, end = start or bounds["a"], end or bounds["b"]
+    todo = {start + timedelta(days=i) for i in range((end - start).days + 1)} - done
     if not todo:
         return RunOutcome(published=store.read())
-    first, last = min(todo), max(todo)
-    outcome = publish_range(store, clean, catalog, first, last, BACKFILL, only_dates=todo, now=now)
-    stale = incomplete - set(outcome.written_dates)
-    if stale:
-        # dates left half written that no longer pass their checks: clear them whole
-        outcome.failed_dates.update({d: outcome.failed_dates.get(d, "incomplete") for d in stale})
-    return outcome
+    logged = store.read_log().where((F.col("procedure_name") == BACKFILL) & ~F.col("is_successful"))
+    known = {r["process_dt"]: r["error_log"] for r in logged.orderBy("log_id").collect()}
+    return publish_range(store, clean, catalog, min(todo), max(todo), BACKFILL, only_dates=todo, now=now,
+                         logged_failures=known, clear_refused=set(completeness) - done)
 
 
 def publish_report_view(view: DataFrame, path: str) -> DataFrame:
-    """Write the reporting view as a Parquet table for BI tools, replacing the previous version whole.
-
-    The new version is written beside the old one and read back from there;
-    readers of a folder never see a half-written table.
-    """
-    view.write.mode("overwrite").parquet(path)
-    return view.sparkSession.read.parquet(path)
+    """Publish the reporting view for BI tools; readers see the old version or the new one, never a part."""
+    tables = VersionedStore(view.sparkSession, path)
+    tables.commit(tables.stage("report_view", view, dated=False))
+    return tables.read("report_view", view.schema)

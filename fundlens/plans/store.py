@@ -1,16 +1,15 @@
 """The published summary table and the run log of the publishing jobs.
 
-The summary is Parquet partitioned by ``process_dt``.  A job replaces whole
-dates with a dynamic partition overwrite, so every other date stays as it
-was; each row carries the ``run_id`` of the run that wrote it, which lets a
-restart tell complete dates from dates left half written.  The run log is
-an append-only Parquet table.
+Both live in one versioned store: a run's rows and its log records become
+visible together, whole dates at a time, and a run stopped on the way changes
+nothing that readers see.  Each row carries the ``run_id`` of the run that
+wrote it.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -20,12 +19,14 @@ from pyspark.sql import types as T
 
 from fundlens import schemas
 from fundlens.functions.rules import day_key
+from fundlens.sources.versioned import WHOLE, Staged, VersionedStore
 
 PUBLISHED = T.StructType(schemas.SUMMARY.fields + [
     T.StructField("day_key", T.IntegerType(), True),
     T.StructField("run_id", T.StringType(), True),
     T.StructField("rec_created_dt", T.TimestampNTZType(), True),
 ])
+MAX_LOG_FILES = 50  # beyond this many appends the log is rewritten as one
 
 
 def new_run_id() -> str:
@@ -65,28 +66,34 @@ class SummaryStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.summary_path = os.path.join(self.path, "summary")
-        self.log_path = os.path.join(self.path, "run_log")
+        self.tables = VersionedStore(spark, self.path)
 
     # summary ---------------------------------------------------------------
     def read_published(self) -> DataFrame:
-        if not path_exists(self.spark, self.summary_path):
-            return self.spark.createDataFrame([], PUBLISHED)
-        return (self.spark.read.schema(PUBLISHED).option("basePath", self.summary_path)
-                    .parquet(self.summary_path))
+        return self.tables.read("summary", PUBLISHED)
 
     def read(self) -> DataFrame:
         """The published summary in its report columns."""
         return self.read_published().select(*schemas.SUMMARY_COLUMNS)
 
+    def stage_dates(self, rows: DataFrame, run_id: str, created: datetime) -> Staged:
+        """Write summary rows that will replace their dates whole; other dates stay untouched."""
+        return self.tables.stage("summary", rows.select(
+            *schemas.SUMMARY_COLUMNS, day_key().alias("day_key"), F.lit(run_id).alias("run_id"),
+            F.lit(created.isoformat()).cast("timestamp_ntz").alias("rec_created_dt")))
+
     def replace_dates(self, rows: DataFrame, run_id: str, created: datetime) -> None:
-        """Replace every date present in ``rows`` whole; other dates are untouched."""
-        out = rows.select(*schemas.SUMMARY_COLUMNS,
-                          day_key().alias("day_key"), F.lit(run_id).alias("run_id"),
-                          F.lit(created).cast("timestamp_ntz").alias("rec_created_dt"))
-        (out.repartition("process_dt").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("process_dt").parquet(self.summary_path))
+        """Replace every date present in ``rows`` whole, in one step."""
+        self.tables.commit(self.stage_dates(rows, run_id, created))
+
+    def publish(self, rows: DataFrame | None, run_id: str, created: datetime, records: list[RunRecord],
+                drop: Iterable[date] = ()) -> None:
+        """Replace dates, empty the ones to ``drop`` and log the run, all in one step."""
+        staged = [] if rows is None else [self.stage_dates(rows, run_id, created)]
+        staged += self._stage_log(records)
+        drop = list(drop)
+        if staged or drop:
+            self.tables.commit(*staged, drop={"summary": drop})
 
     def date_completeness(self, expected_ids: list[int]) -> DataFrame:
         """Per published date: whether it holds every expected line from exactly one run."""
@@ -102,17 +109,21 @@ class SummaryStore:
 
     # run log ---------------------------------------------------------------
     def read_log(self) -> DataFrame:
-        if not path_exists(self.spark, self.log_path):
-            return self.spark.createDataFrame([], schemas.RUN_LOG)
-        return self.spark.read.schema(schemas.RUN_LOG).parquet(self.log_path)
+        return self.tables.read("run_log", schemas.RUN_LOG)
 
-    def append_log(self, records: list[RunRecord]) -> None:
-        """Append run records with ids following the current maximum."""
+    def _stage_log(self, records: list[RunRecord]) -> list[Staged]:
         if not records:
-            return
-        top = self.read_log().agg(F.max("log_id")).first()[0] or 0
-        now = datetime.now()
+            return []
+        log = self.read_log()
+        top = log.agg(F.max("log_id")).first()[0] or 0
         rows = [(top + i + 1, r.procedure_name, r.process_dt, r.start_time, r.end_time, r.is_successful,
-                 r.error_log, now) for i, r in enumerate(records)]
-        self.spark.createDataFrame(rows, schemas.RUN_LOG).coalesce(1) \
-            .write.mode("append").parquet(self.log_path)
+                 r.error_log, r.end_time or r.start_time) for i, r in enumerate(records)]
+        new = self.spark.createDataFrame(rows, schemas.RUN_LOG).coalesce(1)
+        crowded = self.tables.layers("run_log").get(WHOLE, 0) >= MAX_LOG_FILES
+        return [self.tables.stage("run_log", log.unionByName(new).coalesce(1) if crowded else new,
+                                  append=not crowded, dated=False)]
+
+    def append_log(self, records: list[RunRecord]) -> None:
+        """Append run records with ids following the current maximum."""
+        if records:
+            self.tables.commit(*self._stage_log(records))

@@ -127,8 +127,16 @@ SUMMARY = _fields(
 SUMMARY_COLUMNS = SUMMARY.fieldNames()
 
 # Positions per bucket, segment or book (tenor_positions and friends).
-POSITION_COLUMNS = ["process_dt", "book", "funding_id", "balance", "acct_cnt",
-                    "interest_rate", "transfer_rate"]
+POSITIONS = _fields(
+    ("process_dt", T.DateType()),
+    ("book", T.StringType()),
+    ("funding_id", T.IntegerType()),
+    ("balance", T.LongType()),
+    ("acct_cnt", T.LongType()),
+    ("interest_rate", SUMMARY_RATE),
+    ("transfer_rate", SUMMARY_RATE),
+)
+POSITION_COLUMNS = POSITIONS.fieldNames()
 
 TABLE_SCHEMAS = {
     "deposit_snapshots": DEPOSIT_FEED,

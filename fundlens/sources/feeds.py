@@ -3,9 +3,9 @@
 The feed is read with its declared schema (Parquet, or CSV with a header
 and fail-fast parsing), merged into clean rows (latest extract per key,
 repeats collapsed, rejected keys quarantined with their reason), given its
-``day_key`` and written partitioned by ``process_dt``.  Dates present in
-the load replace their partitions whole, so loading the same feed again
-gives the same table and never duplicates rows.
+``day_key`` and written partitioned by ``process_dt``.  A feed may arrive in
+batches: later ones add to the table and correct it, and loading the same
+rows again changes nothing.
 """
 
 from __future__ import annotations
@@ -18,8 +18,10 @@ from pyspark.sql import types as T
 
 from fundlens import schemas
 from fundlens.functions.rules import day_key
-from fundlens.operators.snapshots import merge_snapshot_corrections, unify_books
+from fundlens.operators.snapshots import unify_books
+from fundlens.sources.current import SnapshotTable
 from fundlens.sources.lines import LineCatalog
+from fundlens.sources.versioned import VersionedStore
 
 DEPOSIT_COLUMNS = ["process_dt", "day_key", "account_id", "account_type", "customer_id", "customer_type",
                    "interest_rate", "vof_rate", "balance", "open_date", "maturity_date", "close_date",
@@ -58,24 +60,30 @@ def typed_table(clean: DataFrame, book: str) -> DataFrame:
                          for c in LOAN_COLUMNS])
 
 
+def loaded_schema(book: str) -> T.StructType:
+    """Column types of a book's loaded table."""
+    source = schemas.DEPOSIT_FEED if book == schemas.DEPOSIT_BOOK else schemas.LOAN_FEED
+    columns = DEPOSIT_COLUMNS if book == schemas.DEPOSIT_BOOK else LOAN_COLUMNS
+    return T.StructType([T.StructField(c, T.IntegerType()) if c == "day_key" else source[c] for c in columns])
+
+
+def feed_table(spark: SparkSession, book: str, catalog: LineCatalog, table_path: str) -> SnapshotTable:
+    """The loaded table of one book, with its versions and quarantine."""
+    return SnapshotTable(spark, table_path, catalog, {"rows": lambda merged: typed_table(merged.clean, book)})
+
+
 def ingest_feed(spark: SparkSession, feed: DataFrame, book: str, catalog: LineCatalog, table_path: str) -> DataFrame:
-    """Merge, type, quarantine and write one feed; returns the loaded table."""
+    """Take a feed, or the next batch of it, into the book's loaded table; returns the whole table."""
     if book == schemas.DEPOSIT_BOOK:
         raw = unify_books(feed, spark.createDataFrame([], schemas.LOAN_FEED))
     else:
         raw = unify_books(spark.createDataFrame([], schemas.DEPOSIT_FEED), feed)
-    merged = merge_snapshot_corrections(raw, catalog)
-    (merged.rejected.write.mode("overwrite").partitionBy("process_dt")
-           .parquet(os.path.join(table_path, "_quarantine")))
-    (typed_table(merged.clean, book).repartition("process_dt").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("process_dt")
-        .parquet(os.path.join(table_path, "rows")))
+    feed_table(spark, book, catalog, table_path).apply(raw)
     return read_loaded(spark, table_path, book)
 
 
 def read_loaded(spark: SparkSession, table_path: str, book: str) -> DataFrame:
-    cols = DEPOSIT_COLUMNS if book == schemas.DEPOSIT_BOOK else LOAN_COLUMNS
-    return spark.read.parquet(os.path.join(table_path, "rows")).select(*cols)
+    return VersionedStore(spark, table_path).read("rows", loaded_schema(book))
 
 
 def read_loaded_books(spark: SparkSession, loaded_dir: str) -> DataFrame:

@@ -1,17 +1,11 @@
 """Continuous ingest of the snapshot feeds and live positions.
 
 Both raw feeds are read as file streams with their declared schemas.  Each
-micro-batch is folded into a *version state* table partitioned by
-``process_dt``: per key it keeps the latest extract time and the least and
-greatest full row seen at that time.  The fold is a max/min merge, so it
-is associative and idempotent: applying batches in any grouping, or
-applying one twice after a restart, gives the same state.  Clean rows are
-the state keys whose least and greatest latest rows agree and that pass the
-row constraints - exactly the batch merge's definition - and no row is
-ever dropped for arriving late.
-
-Only the dates a batch touches are read and rewritten (dynamic partition
-overwrite), so the cost of a batch follows its size, not the table's.
+micro-batch goes into the current snapshot table (``SnapshotTable``), whose
+merge gives the same state however the rows are batched and however often a
+batch is applied.  So a restart may repeat a batch, late rows correct their
+dates, and no row is ever dropped for arriving late.  Positions of the dates
+that a batch touches are replaced in the same commit.
 """
 
 from __future__ import annotations
@@ -19,86 +13,20 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fundlens import schemas
 from fundlens.operators.positions import all_positions, position_partials
-from fundlens.operators.snapshots import row_rule_failures, unify_books
-from fundlens.plans.store import path_exists
-from fundlens.session import cut_lineage
+from fundlens.operators.snapshots import unify_books
+from fundlens.operators.summary import reused
+from fundlens.sources.current import SnapshotTable
 from fundlens.sources.lines import LineCatalog
 
-KEY = schemas.SNAPSHOT_KEY
-
-
-def fold_versions(*parts: DataFrame) -> DataFrame:
-    """Merge version-state rows: the latest extract wins; ties widen the least/greatest rows.
-
-    One aggregation by key with map-side combining, so a hot key or a flood
-    of copies never reaches one task whole.
-    """
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    micros = F.unix_micros(F.col("extract_ts").cast("timestamp"))
-    folded = stacked.groupBy(*KEY).agg(
-        F.max(F.struct(micros.alias("t"), F.col("extract_ts").alias("ts"), F.col("hi").alias("r"))).alias("_hi"),
-        F.min(F.struct((-micros).alias("t"), F.col("lo").alias("r"))).alias("_lo"))
-    return folded.select(*KEY, F.col("_hi.ts").alias("extract_ts"), F.col("_lo.r").alias("lo"),
-                         F.col("_hi.r").alias("hi"))
-
-
-def raw_versions(raw: DataFrame) -> DataFrame:
-    """Version-state rows of a raw batch."""
-    row = F.struct(*schemas.SNAPSHOT_COLUMNS)
-    keyed = raw.where(F.col("account_id").isNotNull()).select(*KEY, "extract_ts", row.alias("lo"), row.alias("hi"))
-    return fold_versions(keyed)
-
-
-def clean_from_state(state: DataFrame, catalog: LineCatalog) -> DataFrame:
-    """Clean rows of a version state (same rules as the batch merge)."""
-    rows = state.where(F.col("lo").eqNullSafe(F.col("hi"))).select(
-        *[F.col(c) if c in KEY else F.col(f"lo.{c}").alias(c) for c in schemas.SNAPSHOT_COLUMNS])
-    bad = None
-    for _, cond in row_rule_failures(catalog):
-        bad = cond if bad is None else (bad | cond)
-    return rows.where(~F.coalesce(bad, F.lit(False)))
-
-
-class SnapshotStreamState:
-    """The version state and the positions table of a streaming ingest."""
-
-    def __init__(self, spark: SparkSession, path: str, catalog: LineCatalog):
-        self.spark = spark
-        self.catalog = catalog
-        self.state_path = os.path.join(path, "versions")
-        self.positions_path = os.path.join(path, "positions")
-
-    def _read(self, path: str, dates: list) -> DataFrame | None:
-        if not path_exists(self.spark, path):
-            return None
-        df = self.spark.read.option("basePath", path).parquet(path)
-        return df.where(F.col("process_dt").isin(dates))
-
-    def read_state(self) -> DataFrame:
-        return self.spark.read.parquet(self.state_path)
-
-    def apply_batch(self, batch: DataFrame, with_positions: bool) -> None:
-        dates = [r[0] for r in batch.select("process_dt").distinct().collect() if r[0] is not None]
-        if not dates:
-            return
-        incoming = raw_versions(batch)
-        existing = self._read(self.state_path, dates)
-        merged = fold_versions(incoming, existing.select(*incoming.columns)) if existing is not None else incoming
-        merged = cut_lineage(merged)
-        (merged.repartition("process_dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("process_dt").parquet(self.state_path))
-        if with_positions:
-            clean = clean_from_state(merged, self.catalog)
-            positions = cut_lineage(all_positions(position_partials(clean, self.catalog), self.catalog))
-            (positions.repartition("process_dt").write.mode("overwrite")
-                      .option("partitionOverwriteMode", "dynamic").partitionBy("process_dt")
-                      .parquet(self.positions_path))
+
+def snapshot_table(spark: SparkSession, path: str, catalog: LineCatalog, with_positions: bool = False) -> SnapshotTable:
+    """The snapshot table that a stream keeps under ``path``."""
+    def positions(merged):
+        return all_positions(reused(position_partials(merged.clean, catalog)), catalog)
+    return SnapshotTable(spark, path, catalog, {"positions": positions} if with_positions else None)
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
@@ -123,11 +51,11 @@ def raw_stream(spark: SparkSession, deposits_path: str, loans_path: str, files_p
 
 
 def run_snapshot_stream(spark: SparkSession, deposits_path: str, loans_path: str, catalog: LineCatalog,
-                        out_path: str, with_positions: bool = False, files_per_batch: int | None = None) -> SnapshotStreamState:
+                        out_path: str, with_positions: bool = False, files_per_batch: int | None = None) -> SnapshotTable:
     """Process all available feed files and stop; restartable from ``out_path``'s checkpoint."""
-    state = SnapshotStreamState(spark, out_path, catalog)
+    state = snapshot_table(spark, out_path, catalog, with_positions)
     query = (raw_stream(spark, deposits_path, loans_path, files_per_batch).writeStream
-             .foreachBatch(lambda df, _epoch: state.apply_batch(df, with_positions))
+             .foreachBatch(lambda df, _epoch: state.apply(df))
              .option("checkpointLocation", os.path.join(out_path, "_checkpoint"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -137,10 +65,10 @@ def run_snapshot_stream(spark: SparkSession, deposits_path: str, loans_path: str
 def stream_snapshot_ingest(spark, deposits_path, loans_path, catalog, out_path, files_per_batch=None) -> DataFrame:
     """Clean current rows after ingesting every available feed file."""
     state = run_snapshot_stream(spark, deposits_path, loans_path, catalog, out_path, False, files_per_batch)
-    return clean_from_state(state.read_state(), catalog)
+    return state.merged().clean
 
 
 def stream_funding_positions(spark, deposits_path, loans_path, catalog, out_path, files_per_batch=None) -> DataFrame:
     """Tenor, segment and book positions kept current as feed files arrive."""
     state = run_snapshot_stream(spark, deposits_path, loans_path, catalog, out_path, True, files_per_batch)
-    return spark.read.parquet(state.positions_path).select(*schemas.POSITION_COLUMNS)
+    return state.tables.read("positions", schemas.POSITIONS)

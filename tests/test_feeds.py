@@ -1,9 +1,15 @@
 """Feed loads: typed, merged, partitioned, and idempotent on re-load."""
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from fundlens import entrypoints as E
+from fundlens import schemas
+from fundlens.context import FundingData
 from fundlens.reference_sql import reference_sql
+from fundlens.sources import feeds
+from fundlens.sources.versioned import VersionedStore
 from tests.oracle import assert_same_rows, duck, spark_rows
 
 
@@ -15,13 +21,40 @@ def test_load_matches_reference_sql_and_reload_is_idempotent(spark, odd_dir, scr
     before = sorted(spark_rows(first))
     again = getattr(E, name)(spark, odd_dir, target)
     assert sorted(spark_rows(again)) == before
-    quarantined = spark.read.parquet(target + "/_quarantine")
-    assert quarantined.where("reason IS NULL").count() == 0
+    book = schemas.DEPOSIT_BOOK if "deposit" in name else schemas.LOAN_BOOK
+    data = FundingData(spark, odd_dir)
+    quarantined = feeds.feed_table(spark, book, data.catalog, target).quarantine()
+    rejected = data.merged.rejected.where(F.col("book") == book)
+    no_account = data.raw.where((F.col("book") == book) & F.col("account_id").isNull()).distinct()
+    assert sorted(spark_rows(quarantined), key=str) == sorted(
+        spark_rows(rejected) + [r + ("null_account_id",) for r in spark_rows(no_account)], key=str)
+
+
+def test_batches_in_any_order_equal_one_load(spark, sf_small, scratch_dir):
+    data = FundingData(spark, sf_small)
+    feed = data.inputs.loans.withColumn("part", F.ntile(4).over(Window.orderBy("extract_ts")))
+    whole = spark_rows(feeds.ingest_feed(spark, data.inputs.loans, schemas.LOAN_BOOK, data.catalog, scratch_dir + "/whole"))
+    for part in (2, 1, 4, 2, 3):  # out of order, one batch twice
+        batch = feed.where(F.col("part") == part).drop("part")
+        loaded = feeds.ingest_feed(spark, batch, schemas.LOAN_BOOK, data.catalog, scratch_dir + "/parts")
+    assert sorted(spark_rows(loaded), key=str) == sorted(whole, key=str)
+
+
+def test_a_stopped_load_changes_nothing(spark, sf_small, scratch_dir, monkeypatch):
+    data = FundingData(spark, sf_small)
+    first = data.inputs.loans.where("extract_ts < '2023-02-01'")
+    before = spark_rows(feeds.ingest_feed(spark, first, schemas.LOAN_BOOK, data.catalog, scratch_dir))
+
+    def stop(*_, **__):
+        raise KeyboardInterrupt
+    with monkeypatch.context() as patched:
+        patched.setattr(VersionedStore, "commit", stop)
+        with pytest.raises(KeyboardInterrupt):
+            feeds.ingest_feed(spark, data.inputs.loans, schemas.LOAN_BOOK, data.catalog, scratch_dir)
+    assert sorted(spark_rows(feeds.read_loaded(spark, scratch_dir, schemas.LOAN_BOOK)), key=str) == sorted(before, key=str)
 
 
 def test_csv_feed_reads_with_declared_schema(spark, sf_small, scratch_dir):
-    from fundlens import schemas
-    from fundlens.sources import feeds
     src = feeds.read_feed(spark, sf_small + "/loan_snapshots.parquet", schemas.LOAN_BOOK)
     src.write.option("header", True).csv(scratch_dir + "/loans_csv")
     back = feeds.read_feed(spark, scratch_dir + "/loans_csv", schemas.LOAN_BOOK, fmt="csv")
@@ -32,7 +65,6 @@ def test_csv_feed_reads_with_declared_schema(spark, sf_small, scratch_dir):
 def test_reports_from_loaded_tables_equal_reports_from_raw(spark, sf_small, scratch_dir):
     from datetime import date
 
-    from fundlens.context import FundingData
     from fundlens.operators import summary
     E.ingest_deposit_feed(spark, sf_small, scratch_dir + "/loaded/deposits")
     E.ingest_loan_feed(spark, sf_small, scratch_dir + "/loaded/loans")
@@ -45,7 +77,6 @@ def test_reports_from_loaded_tables_equal_reports_from_raw(spark, sf_small, scra
 
 
 def test_reports_see_reloaded_tables_in_the_same_session(spark, sf_small, odd_dir, scratch_dir):
-    from fundlens.context import FundingData
     from fundlens.operators import summary
     from fundlens.operators.positions import position_partials
     target = scratch_dir + "/loaded"

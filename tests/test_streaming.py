@@ -43,7 +43,7 @@ def test_batches_and_restart_equal_batch_merge(spark, sf_small, scratch_dir):
     stage(spark, dp_parts[2:], dp_land)
     stage(spark, ln_parts[3:], ln_land)
     positions = S.stream_funding_positions(spark, dp_land, ln_land, data.catalog, out, files_per_batch=1)
-    clean = S.clean_from_state(S.SnapshotStreamState(spark, out, data.catalog).read_state(), data.catalog)
+    clean = S.snapshot_table(spark, out, data.catalog).merged().clean
     assert sorted(spark_rows(clean)) == sorted(spark_rows(data.clean))
     assert_same_rows(positions, duck(sf_small), reference_sql("stream_funding_positions"))
     # a restart with nothing new changes nothing
