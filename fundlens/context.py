@@ -8,10 +8,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlens.operators.ledger import account_ledger
 from fundlens.operators.positions import position_partials
 from fundlens.operators.snapshots import MergedSnapshots, merge_snapshot_corrections, unify_books
 from fundlens.sources.lines import LineCatalog
-from fundlens.sources.tables import FundingInputs
+from fundlens.sources.tables import FundingInputs, read_table
 
 
 class FundingData:
@@ -21,10 +22,12 @@ class FundingData:
     report only pays for the stages it uses.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, loaded_dir: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, loaded_dir: str | None = None,
+                 mart_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.loaded_dir = loaded_dir
+        self.loaded_dir = loaded_dir or mart_dir
+        self.mart_dir = mart_dir
         self.inputs = FundingInputs.load(spark, data_dir)
 
     @cached_property
@@ -58,14 +61,32 @@ class FundingData:
         from fundlens.operators.summary import reused
         return reused(position_partials(self.clean, self.catalog))
 
+    @cached_property
+    def ledger(self) -> DataFrame:
+        """Accounting's closing balance per book, closing date and account."""
+        return account_ledger(read_table(self.spark, self.data_dir, "deposit_ledger"),
+                              read_table(self.spark, self.data_dir, "loan_ledger"))
+
     @cached_property
     def published_summary(self) -> DataFrame:
-        """The summary of every valid date from the first to the last business date."""
+        """The summary of every valid date from the first to the last business date.
+
+        With ``mart_dir`` these are the figures stored there, whatever the feeds say now.
+        """
+        if self.mart_dir:
+            return self._mart.summary
         from fundlens.operators.summary import summary_from_partials
         return summary_from_partials(self.partials, self.catalog).rows
 
+    @cached_property
+    def _mart(self):
+        from fundlens.plans.mart import ReportingMart
+        return ReportingMart(self.spark, self.mart_dir)
+
     @cached_property
     def report_view(self) -> DataFrame:
+        if self.mart_dir:
+            return self._mart.report_view
         from fundlens.operators.report import report_view
         return report_view(self.published_summary, self.inputs.lines)
 

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from fundlens.context import FundingData
 from fundlens import schemas
-from fundlens.operators import (classify, customers, dimension, kpis, models, positions, quality, report,
-                                runlog, sketches, summary)
-from fundlens.plans import jobs
+from fundlens.operators import (classify, customers, dimension, intervals, kpis, ledger, models, positions, quality,
+                                report, restatements, runlog, sketches, summary)
+from fundlens.plans import jobs, mart
 from fundlens.plans.store import SummaryStore
 from fundlens.session import work_dir
 from fundlens.sources import feeds
@@ -132,9 +132,9 @@ def funding_report(spark: SparkSession, data_dir: str, report_date: date | None
     return report.funding_report(day, data.inputs.lines)
 
 
-def report_view_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_view_rows(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """The reporting view of all summary dates (computed, not written)."""
-    return FundingData(spark, data_dir).report_view
+    return FundingData(spark, data_dir, mart_dir=mart_dir).report_view
 
 
 def tag_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,88 +143,88 @@ def tag_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def as_of_caption(spark: SparkSession, data_dir: str, first: date | None = None,
-                  last: date | None = None) -> DataFrame:
+                  last: date | None = None, mart_dir: str | None = None) -> DataFrame:
     """As-of date and subtitle of a selection of summary dates."""
-    return report.as_of_caption(FundingData(spark, data_dir).published_summary, first, last)
+    return report.as_of_caption(FundingData(spark, data_dir, mart_dir=mart_dir).published_summary, first, last)
 
 
-def data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def data_freshness(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Rows per published date and the newest date."""
-    return report.data_freshness(FundingData(spark, data_dir).published_summary)
+    return report.data_freshness(FundingData(spark, data_dir, mart_dir=mart_dir).published_summary)
 
 
-def month_end_funding_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_end_funding_pack(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Summary rows of the last published date of each month."""
-    return report.month_end_funding_pack(FundingData(spark, data_dir).published_summary)
+    return report.month_end_funding_pack(FundingData(spark, data_dir, mart_dir=mart_dir).published_summary)
 
 
-def _kpis(spark, data_dir, *names):
-    return kpis.kpis(FundingData(spark, data_dir).report_view, *names)
+def _kpis(spark, data_dir, mart_dir, *names):
+    return kpis.kpis(FundingData(spark, data_dir, mart_dir=mart_dir).report_view, *names)
 
 
-def book_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_size(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Deposit and loan book sizes in billions per date."""
-    return _kpis(spark, data_dir, "deposits_bn", "loans_bn")
+    return _kpis(spark, data_dir, mart_dir, "deposits_bn", "loans_bn")
 
 
-def loan_to_deposit(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_to_deposit(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Loan-to-deposit ratio per date."""
-    return _kpis(spark, data_dir, "ldr")
+    return _kpis(spark, data_dir, mart_dir, "ldr")
 
 
-def ldr_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def ldr_band(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Traffic-light band of the loan-to-deposit ratio per date."""
-    return _kpis(spark, data_dir, "ldr", "band")
+    return _kpis(spark, data_dir, mart_dir, "ldr", "band")
 
 
-def book_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_rates(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Average customer rate of each book per date."""
-    return _kpis(spark, data_dir, "deposit_rate", "loan_rate")
+    return _kpis(spark, data_dir, mart_dir, "deposit_rate", "loan_rate")
 
 
-def net_interest_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_interest_spread(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Loan rate minus deposit rate per date."""
-    return _kpis(spark, data_dir, "spread")
+    return _kpis(spark, data_dir, mart_dir, "spread")
 
 
-def ftp_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+def ftp_margins(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Transfer-pricing margin of each book per date."""
-    return _kpis(spark, data_dir, "deposit_margin", "loan_margin")
+    return _kpis(spark, data_dir, mart_dir, "deposit_margin", "loan_margin")
 
 
-def casa_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def casa_ratio(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Share of demand deposits in the deposit book per date."""
-    return _kpis(spark, data_dir, "casa_share")
+    return _kpis(spark, data_dir, mart_dir, "casa_share")
 
 
-def short_tenor_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def short_tenor_share(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Share of deposits with original tenor up to six months per date."""
-    return _kpis(spark, data_dir, "short_share")
+    return _kpis(spark, data_dir, mart_dir, "short_share")
 
 
-def treasury_kpis_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def treasury_kpis_daily(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """All headline treasury KPIs per date."""
-    return kpis.treasury_kpis_daily(FundingData(spark, data_dir).report_view)
+    return kpis.treasury_kpis_daily(FundingData(spark, data_dir, mart_dir=mart_dir).report_view)
 
 
-def tenor_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def tenor_mix(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Tenor mix of each book per date."""
-    return kpis.tenor_mix(FundingData(spark, data_dir).report_view)
+    return kpis.tenor_mix(FundingData(spark, data_dir, mart_dir=mart_dir).report_view)
 
 
-def segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_mix(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Business versus Individual share of each book per date."""
-    return kpis.segment_mix(FundingData(spark, data_dir).report_view)
+    return kpis.segment_mix(FundingData(spark, data_dir, mart_dir=mart_dir).report_view)
 
 
-def funding_trend(spark: SparkSession, data_dir: str, sundays_only: bool = False) -> DataFrame:
+def funding_trend(spark: SparkSession, data_dir: str, sundays_only: bool = False, mart_dir: str | None = None) -> DataFrame:
     """Daily book sizes and spread over the whole history."""
-    return kpis.funding_trend(FundingData(spark, data_dir).report_view, sundays_only)
+    return kpis.funding_trend(FundingData(spark, data_dir, mart_dir=mart_dir).report_view, sundays_only)
 
 
-def ldr_breach_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def ldr_breach_streaks(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Runs of consecutive red-band loan-to-deposit days."""
-    return kpis.ldr_breach_streaks(FundingData(spark, data_dir).report_view)
+    return kpis.ldr_breach_streaks(FundingData(spark, data_dir, mart_dir=mart_dir).report_view)
 
 
 # -- positions -----------------------------------------------------------------
@@ -323,16 +323,12 @@ def run_daily_funding(spark: SparkSession, data_dir: str, report_date: date | No
                       publish_dir: str | None = None, now: datetime | None = None) -> DataFrame:
     """Daily run over a data folder; returns the published rows of the run's date.
 
-    Replaying a folder, the run's clock defaults to the morning after the
-    folder's latest business date, so the run processes that date the way
-    the scheduled job would have.
+    Without a date the run takes the day before its start (``now``, by default
+    the present).  A refused date raises ``jobs.RunFailed``.
     """
     data = FundingData(spark, data_dir)
-    if report_date is None and now is None:
-        latest = data.latest_business_date()
-        now = datetime.combine(latest + timedelta(days=1), datetime.min.time()).replace(hour=6)
-    store = _store(spark, publish_dir, "daily")
-    outcome = jobs.run_daily_funding(store, data.clean, data.catalog, report_date, now)
+    now = now or datetime.now()
+    outcome = jobs.run_daily_funding(_store(spark, publish_dir, "daily"), data.clean, data.catalog, report_date, now)
     d = report_date or (now.date() - timedelta(days=1))
     return _range_rows(outcome.published, d, d)
 
@@ -378,6 +374,80 @@ def publish_report_view(spark: SparkSession, data_dir: str, path: str | None = N
     return jobs.publish_report_view(FundingData(spark, data_dir).report_view, target)
 
 
+def refresh_reporting_mart(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
+    """Load both feeds, publish every date and build the stored reports; one row per stored table.
+
+    Pass the folder as ``mart_dir`` to the reports and KPIs to read the stored figures.
+    """
+    inputs = FundingData(spark, data_dir).inputs
+    built = mart.ReportingMart(spark, mart_dir or work_dir(spark, "mart"))
+    built.refresh(inputs.deposits, inputs.loans, inputs.lines)
+    return built.overview()
+
+
+def published_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far late and corrected rows have moved each published figure since its last run."""
+    data = FundingData(spark, data_dir)
+    return restatements.published_restatements(data.raw, data.inputs.run_log, data.catalog)
+
+
+def republish_stale_days(spark: SparkSession, data_dir: str, publish_dir: str | None = None) -> DataFrame:
+    """Re-run every date that late rows made stale; lists the dates with their outcome.
+
+    Without ``publish_dir`` the published table is first restored as the logged runs left it.
+    """
+    data = FundingData(spark, data_dir)
+    store = _store(spark, publish_dir, "republish")
+    if publish_dir is None:
+        jobs.restore_published(store, data.raw, data.inputs.run_log, data.catalog)
+    return jobs.republish_stale_days(store, data.raw, data.clean, data.catalog,
+                                     data.inputs.run_log.unionByName(store.read_log()))
+
+
+def published_run_lineage(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
+    """The run that wrote each published date."""
+    data = FundingData(spark, data_dir, mart_dir=mart_dir)
+    return runlog.published_run_lineage(data.published_summary, data.inputs.run_log)
+
+
+# -- comparison with the general ledger ------------------------------------------------
+
+def ledger_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose snapshot and ledger balances disagree on a closing date."""
+    data = FundingData(spark, data_dir)
+    return ledger.ledger_breaks(data.clean, data.ledger)
+
+
+def reconcile_report_to_ledger(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
+    """Every line of the published report beside the ledger on its closing dates."""
+    data = FundingData(spark, data_dir, mart_dir=mart_dir)
+    return ledger.reconcile_report_to_ledger(data.published_summary, data.clean, data.ledger, data.catalog)
+
+
+# -- balances over time -------------------------------------------------------------------
+
+def accrued_interest_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interest and transfer income accrued daily, per month, book and line."""
+    data = FundingData(spark, data_dir)
+    return intervals.accrued_interest_by_month(data.clean, data.catalog)
+
+
+def skipped_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balance of the accounts that the feed skipped on each date."""
+    return intervals.skipped_account_balances(FundingData(spark, data_dir).clean)
+
+
+def month_end_balance_bridge(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
+    """Causes of each line's change between month-end reports."""
+    data = FundingData(spark, data_dir, mart_dir=mart_dir)
+    return intervals.month_end_balance_bridge(data.clean, data.catalog, data.published_summary)
+
+
+def maturing_deposit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of the deposits maturing in each month."""
+    return intervals.maturing_deposit_outcomes(FundingData(spark, data_dir).clean)
+
+
 # -- customer, liquidity and approximate analytics -----------------------------------
 
 def depositor_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -192,6 +192,13 @@ def run_business_date() -> Column:
     return F.coalesce(F.col("process_dt"), F.date_sub(F.to_date("start_time"), 1))
 
 
+def last_good_runs(run_log: DataFrame) -> DataFrame:
+    """Start of the latest successful summary run of each business date, as (process_dt, last_ok)."""
+    return (run_log.where(F.col("procedure_name").isin(SUMMARY_PROCEDURES) & F.col("is_successful"))
+                   .groupBy(run_business_date().alias("process_dt"))
+                   .agg(F.max("start_time").alias("last_ok")))
+
+
 def days_needing_rerun(raw: DataFrame, run_log: DataFrame) -> DataFrame:
     """Dates whose published figures are missing or stale after late rows arrived.
 
@@ -204,10 +211,7 @@ def days_needing_rerun(raw: DataFrame, run_log: DataFrame) -> DataFrame:
     both = (raw.groupBy("process_dt")
                .agg(F.count_distinct("book").alias("books"))
                .where(F.col("books") == 2).select("process_dt"))
-    ok_runs = (run_log.where(F.col("procedure_name").isin(SUMMARY_PROCEDURES) & F.col("is_successful"))
-                      .groupBy(run_business_date().alias("process_dt"))
-                      .agg(F.max("start_time").alias("last_ok")))
-    dates = both.join(ok_runs, "process_dt", "left")
+    dates = both.join(last_good_runs(run_log), "process_dt", "left")
     thresholds = F.broadcast(dates.where(F.col("last_ok").isNotNull())
                                   .select(F.col("process_dt").alias("report_dt"), "last_ok",
                                           month_start("process_dt").alias("month")))

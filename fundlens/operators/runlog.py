@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions.numeric import whole_seconds_between
+from fundlens.operators.quality import SUMMARY_PROCEDURES, run_business_date
 
 
 def _ok() -> F.Column:
@@ -82,3 +83,13 @@ def run_failure_streaks(log: DataFrame) -> DataFrame:
     return (streaks.join(recoveries, ["procedure_name", "_grp"], "left")
                    .select("procedure_name", "first_log_id", "last_log_id", "runs", "first_start",
                            "last_start", "recovered_at"))
+
+
+def published_run_lineage(summary: DataFrame, run_log: DataFrame) -> DataFrame:
+    """The run that wrote each published date: its latest successful summary run, NULLs if none is logged."""
+    runs = run_log.where(F.col("procedure_name").isin(SUMMARY_PROCEDURES) & F.col("is_successful"))
+    writer = runs.groupBy(run_business_date().alias("process_dt")).agg(
+        F.max(F.struct("start_time", "log_id", "procedure_name", "end_time")).alias("w"))
+    return summary.select("process_dt").distinct().join(writer, "process_dt", "left").select(
+        "process_dt", F.col("w.log_id").alias("log_id"), F.col("w.procedure_name").alias("procedure_name"),
+        F.col("w.start_time").alias("started_at"), F.col("w.end_time").alias("written_at"))

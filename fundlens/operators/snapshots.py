@@ -90,14 +90,15 @@ def merge_snapshot_corrections(raw: DataFrame, catalog: LineCatalog) -> MergedSn
     return check_versions(latest_versions(raw), catalog)
 
 
-def check_versions(versions: DataFrame, catalog: LineCatalog) -> MergedSnapshots:
-    """Split latest rows with their ``conflict`` mark into clean rows and quarantined ones."""
+def check_versions(versions: DataFrame, catalog: LineCatalog, keep: list[str] | None = None) -> MergedSnapshots:
+    """Split latest rows with their ``conflict`` mark into clean rows and quarantined ones; ``keep`` adds columns."""
+    columns = [*SNAPSHOT_COLUMNS, *(keep or [])]
     failures = [F.when(F.col("conflict"), F.lit("conflicting_versions"))]
     failures += [F.when(cond, F.lit(name)) for name, cond in row_rule_failures(catalog)]
     checked = versions.withColumn("reasons", F.filter(F.array(*failures), lambda r: r.isNotNull()))
-    clean = checked.where(F.size("reasons") == 0).select(*SNAPSHOT_COLUMNS)
+    clean = checked.where(F.size("reasons") == 0).select(*columns)
     rejected = (checked.where(F.size("reasons") > 0)
-                       .select(*SNAPSHOT_COLUMNS, F.array_join("reasons", ",").alias("reason")))
+                       .select(*columns, F.array_join("reasons", ",").alias("reason")))
     return MergedSnapshots(clean=clean, rejected=rejected)
 
 

@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.operators.positions import position_partials
+from fundlens.operators.quality import days_needing_rerun
+from fundlens.operators.restatements import FIGURES, as_of_last_run, differs
 from fundlens.operators.summary import summary_from_partials, window_rows
-from fundlens.plans.store import RunRecord, SummaryStore, error_text, new_run_id
+from fundlens.plans.store import PUBLISHED, RunRecord, SummaryStore, error_text, new_run_id
 from fundlens.session import cut_lineage
 from fundlens.sources.lines import LineCatalog
 from fundlens.sources.versioned import VersionedStore
@@ -163,3 +165,36 @@ def publish_report_view(view: DataFrame, path: str) -> DataFrame:
     tables = VersionedStore(view.sparkSession, path)
     tables.commit(tables.stage("report_view", view, dated=False))
     return tables.read("report_view", view.schema)
+
+
+def restore_published(store: SummaryStore, raw: DataFrame, run_log: DataFrame, catalog: LineCatalog,
+                      now: datetime | None = None) -> None:
+    """Fill a store with the figures that the logged runs published, from the rows extracted by then."""
+    sides = as_of_last_run(raw, run_log, catalog).where(F.col("published").isNotNull())
+    rows = sides.select("process_dt", "funding_id", catalog.code_column(F.col("funding_id")).alias("funding_code"), "published.*")
+    store.replace_dates(rows, new_run_id(), now or datetime.now())
+
+
+def republish_stale_days(store: SummaryStore, raw: DataFrame, clean: DataFrame, catalog: LineCatalog, run_log: DataFrame,
+                         now: datetime | None = None) -> DataFrame:
+    """Re-run every date whose published figures are missing or stale, and count the lines that changed.
+
+    Late rows make their own date and the later ones of its month stale.  Each
+    date is replaced whole or, if it fails its checks, keeps its rows; all of
+    it becomes visible in one step.
+    """
+    listed = {r["process_dt"]: r["reason"] for r in days_needing_rerun(raw, run_log).collect()}  # at most one row a date
+    before, written = store.tables.version(), set()
+    if listed:
+        outcome = publish_range(store, clean, catalog, min(listed), max(listed), BACKDATE, only_dates=set(listed), now=now)
+        written = set(outcome.written_dates)
+    old = store.tables.read("summary", PUBLISHED, version=before)
+    row = F.struct(*[F.col(c) for c in FIGURES])
+    changed = (store.read().select("process_dt", "funding_id", row.alias("new"))
+                    .join(old.select("process_dt", "funding_id", row.alias("old")), ["process_dt", "funding_id"], "left")
+                    .where(F.col("old").isNull() | differs(F.col("new"), F.col("old")))
+                    .groupBy("process_dt").agg(F.count(F.lit(1)).alias("changed")))
+    days = store.spark.createDataFrame([(d, reason, "published" if d in written else "refused") for d, reason in sorted(listed.items())],
+                                       "process_dt date, reason string, outcome string")
+    lines = F.when(F.col("outcome") == "published", F.coalesce("changed", F.lit(0))).otherwise(0)
+    return days.join(changed, "process_dt", "left").select("process_dt", "reason", "outcome", lines.cast("bigint").alias("changed_lines"))

@@ -112,6 +112,13 @@ RUN_LOG = _fields(
     ("rec_created_dt", T.TimestampNTZType()),
 )
 
+LEDGER = _fields(
+    ("posting_id", T.LongType()),
+    ("ledger_dt", T.DateType()),
+    ("account_id", T.LongType()),
+    ("amount", T.LongType()),
+)
+
 # The published daily summary: one row per business date and report line.
 SUMMARY = _fields(
     ("process_dt", T.DateType()),
@@ -144,4 +151,6 @@ TABLE_SCHEMAS = {
     "funding_lines": FUNDING_LINES,
     "funding_line_changes": FUNDING_LINE_CHANGES,
     "run_log": RUN_LOG,
+    "deposit_ledger": LEDGER,
+    "loan_ledger": LEDGER,
 }

@@ -10,7 +10,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["deposit_snapshots", "loan_snapshots", "funding_lines", "funding_line_changes", "run_log"]
+TABLES = ["deposit_snapshots", "loan_snapshots", "funding_lines", "funding_line_changes", "run_log", "deposit_ledger",
+          "loan_ledger"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
