@@ -62,8 +62,8 @@ class ReportingMart:
         """Build the reporting view and the KPIs again from the stored summary and lines."""
         tables = self.store.tables
         view = report.report_view(self.summary, self.lines)
-        tables.commit(tables.stage("report_view", view), tables.stage("kpis", kpis.treasury_kpis_daily(view)),
-                      drop={name: list(tables.current().get(name, {})) for name in ("report_view", "kpis")})
+        tables.commit(tables.stage("report_view", view, dated=False),
+                      tables.stage("kpis", kpis.treasury_kpis_daily(view), dated=False))
 
     def refresh(self, deposits: DataFrame, loans: DataFrame, lines: DataFrame, now: datetime | None = None) -> dict[date, str]:
         """Take in both feeds (or their next batches), publish every date and rebuild the reports.

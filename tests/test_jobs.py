@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from fundlens import entrypoints as E
 from fundlens.context import FundingData
+from fundlens.functions import rules
+from fundlens.operators import summary
 from fundlens.plans import jobs
 from fundlens.plans.store import SummaryStore
+from fundlens.sources.lines import LineCatalog
 from tests.oracle import spark_rows
 
 
@@ -50,13 +53,22 @@ def test_failed_day_keeps_published_rows_and_logs(spark, data, scratch_dir):
     jobs.run_daily_funding(store, data.clean, data.catalog, good)
     before = sorted(spark_rows(store.read()))
     # a date far outside the feeds has no input at all
-    outcome = jobs.run_daily_funding(store, data.clean, data.catalog, date(2030, 1, 1))
-    assert date(2030, 1, 1) in outcome.failed_dates
+    with pytest.raises(jobs.RunFailed, match="no input for 2030-01-01"):
+        jobs.run_daily_funding(store, data.clean, data.catalog, date(2030, 1, 1), now=datetime(2030, 1, 2))
     assert sorted(spark_rows(store.read())) == before
     last = store.read_log().orderBy(F.desc("log_id")).first()
     assert last["is_successful"] is False and last["error_log"].startswith("ERROR: no input")
-    with pytest.raises(jobs.RunFailed):
-        jobs.run_daily_funding(store, data.clean, data.catalog, date(2030, 1, 1), raise_on_failure=True)
+    # one clock for start and end
+    assert datetime(2030, 1, 2) <= last["end_time"] < datetime(2030, 1, 2, 1)
+
+
+def test_unclassified_rows_stop_the_day(spark, data, scratch_dir):
+    day = date(2023, 12, 15)
+    code = data.clean.where((F.col("process_dt") == day) & (F.col("funding_id") == -1)).select(rules.rule_code()).first()[0]
+    fewer = LineCatalog([line for line in data.catalog.lines if line.funding_code != code])
+    assert summary.daily_funding_summary(data.clean, fewer, day).count() == 0
+    with pytest.raises(jobs.RunFailed, match="no report line"):
+        jobs.run_daily_funding(SummaryStore(spark, scratch_dir), data.clean, fewer, day)
 
 
 def test_default_date_is_the_day_before_the_run(spark, data, scratch_dir):
@@ -93,5 +105,7 @@ def test_resume_rewrites_only_incomplete_dates(spark, data, scratch_dir):
     assert sorted(spark_rows(store.read())) == expected
     after = dict(store.read_published().select("process_dt", "run_id").distinct().collect())
     assert all(after[d] == runs[d] for d in runs if d != date(2023, 12, 4))
+    log = store.read_log().count()
     jobs.resume_backfill(store, data.clean, data.catalog, start, end)
+    assert store.read_log().count() == log
     assert dict(store.read_published().select("process_dt", "run_id").distinct().collect()) == after
