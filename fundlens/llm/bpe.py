@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -14,7 +15,9 @@ from pyspark.sql import functions as F
 
 # The split pattern published with the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHE_SIZE = 500_000
+CACHE_BYTES = 64 << 20  # for the encodings of frequent words, per Python process
+WORD_BYTES = 200  # what a cached word takes at most, its text and the dictionary's own share included
+PAIRS = 200_000  # cached answers on neighbouring tokens
 
 
 class PrefixEncoder:
@@ -32,7 +35,7 @@ class PrefixEncoder:
         self.longest = max(map(len, ranks), default=0)
         self.pairs: dict[tuple[int, int], bool] = {}
         self.halves: dict[int, tuple[int, ...]] = {}
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}
         self.split = regex.compile(PATTERN)
 
     def merge(self, data: bytes, until: int = 1) -> list[int]:
@@ -76,7 +79,7 @@ class PrefixEncoder:
             return True
         known = self.pairs.get((left, right))
         if known is None:
-            if len(self.pairs) >= CACHE_SIZE:
+            if len(self.pairs) >= PAIRS:
                 self.pairs.clear()
             known = self.pairs[left, right] = self._stays_apart(left, right)
         return known
@@ -106,20 +109,21 @@ class PrefixEncoder:
 
     def encode(self, text: str) -> list[int]:
         """Encoding of a text, each match of the split pattern separately."""
-        ids: list[int] = []
+        parts: list[bytes] = []
         words = self.words
         for word in self.split.findall(text):
             found = words.get(word)
             if found is None:
-                if len(words) >= CACHE_SIZE:
-                    words.clear()
                 data = word.encode()
                 whole = self.ranks.get(data)
-                found = [whole] if whole is not None else self.read(self.extend(data, [], 0))
-                if len(word) <= 64:
+                ids = [whole] if whole is not None else self.read(self.extend(data, [], 0))
+                found = np.array(ids, np.uint32).tobytes()
+                if len(data) <= 16:
+                    if len(words) * WORD_BYTES >= CACHE_BYTES:
+                        words.clear()
                     words[word] = found
-            ids += found
-        return ids
+            parts.append(found)
+        return np.frombuffer(b"".join(parts), np.uint32).tolist()
 
     def decode(self, ids) -> bytes:
         return b"".join([self.tokens[i] for i in ids])
@@ -155,13 +159,28 @@ def decode_ids(ids: Column, rank_file: str) -> Column:
     return data(ids)
 
 
+def token_digests(text: Column, rank_file: str) -> Column:
+    """Token count of each text and the digests of its ids (decimal, joined by spaces) and of its decoded bytes.
+
+    One function encodes, decodes and hashes, so the ids never leave the Python process.
+    """
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(texts: pd.Series) -> pd.DataFrame:
+        coder, rows = encoder(rank_file), []
+        for text in texts:
+            ids = coder.encode(text or "")
+            rows.append((len(ids), sha256(" ".join(map(str, ids)).encode()).hexdigest(), sha256(coder.decode(ids)).hexdigest()))
+        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digests(text)
+
+
 def document_tokens(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
-    """Token count and digests of the encoded and decoded text of every document."""
+    """Token count and digests of the encoded and decoded text of every document.
+
+    A null text is empty, repeated rows and null ids each give their own row, other columns are ignored.
+    """
     rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    encoded = documents.select("doc_id", encode_text(F.col("text"), rank_file).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(decode_ids(F.col("ids"), rank_file), 256).alias("decoded_sha256"))
+    return documents.select("doc_id", token_digests(F.col("text"), rank_file).alias("t")).select("doc_id", "t.*")
