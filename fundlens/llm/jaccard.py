@@ -15,9 +15,12 @@ from ..operators.skew import spread_join
 from ..session import cut_lineage
 from .hashing import span_hashes
 
-COUNTERS = 1 << 18
+COUNTERS = 1 << 20
 SLICES = 64
+CAP = (1 << 31) - 1  # counts only rank the n-grams, so the most common ones may tie
 BLOCK = 512
+PAIRS_PER_PART = 500
+MAX_BROADCAST_PAIRS = 1_000_000  # about 50 MB; more pairs are joined by a shuffle
 
 
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
@@ -51,16 +54,16 @@ def _gram_counts(documents: DataFrame, size: int) -> np.ndarray:
         for batch in batches:
             grams = np.concatenate([np.empty(0, np.uint64), *(ngrams(t, size) for t in batch["text"])])
             total += np.bincount((grams % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-        yield pd.DataFrame({"slice": range(SLICES), "counts": [x.astype("<i8").tobytes() for x in np.split(total, SLICES)]})
+        yield pd.DataFrame({"slice": range(SLICES), "counts": [np.minimum(x, CAP).astype("<i4").tobytes() for x in np.split(total, SLICES)]})
 
     def add(group: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(x, "<i8") for x in group["counts"])
-        return pd.DataFrame({"slice": group["slice"].iloc[:1], "counts": [total.tobytes()]})
+        total = sum(np.frombuffer(x, "<i4").astype(np.int64) for x in group["counts"])
+        return pd.DataFrame({"slice": group["slice"].iloc[:1], "counts": [np.minimum(total, CAP).astype("<i4").tobytes()]})
 
     schema = "slice int, counts binary"
     rows = documents.select("text").mapInPandas(count, schema).groupBy("slice").applyInPandas(add, schema).collect()
-    found = {r["slice"]: np.frombuffer(r["counts"], "<i8") for r in rows}
-    return np.concatenate([found.get(i, np.zeros(COUNTERS // SLICES, np.int64)) for i in range(SLICES)])
+    found = {r["slice"]: np.frombuffer(r["counts"], "<i4") for r in rows}
+    return np.concatenate([found.get(i, np.zeros(COUNTERS // SLICES, np.int32)) for i in range(SLICES)])
 
 
 def overlap_reaches(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
@@ -81,30 +84,37 @@ def overlap_reaches(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
 
 
 def _links(pairs: DataFrame, documents: DataFrame, examples: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of set ids that are similar enough; `examples` names a text of each set by its hash."""
-    pairs = cut_lineage(pairs.distinct())
-    wanted = examples.join(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "set_id", "left_semi")
+    """The pairs (a, b) of set ids that are similar enough; `examples` names a document of each set.
 
-    def grams_of(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"set_id": batch["set_id"], "grams": [ngrams(t, size).tobytes() for t in batch["text"]]})
+    Texts take half the room of their n-grams, so texts are sent and the n-grams made where a pair is checked.
+    Few pairs share their `a`, but very many may share their `b`: those are dealt out, each part with its own copy.
+    """
+    pairs = pairs.distinct()
+    parts = pairs.groupBy("b").agg(F.ceil(F.count("*") / PAIRS_PER_PART).alias("parts"))
+    pairs = cut_lineage(pairs.join(parts, "b").select("a", "b", F.pmod(F.hash("a"), "parts").alias("part")))
+    texts = documents.select(F.coalesce("doc_id", F.lit(0)).alias("of"), F.xxhash64("text").alias("version"), "text")
+    small = pairs.count() <= MAX_BROADCAST_PAIRS
+
+    def text_of(wanted: DataFrame, key: str, name: str) -> DataFrame:
+        known = examples.withColumnRenamed("set_id", key).join(wanted, key)
+        return texts.join(F.broadcast(known) if small else known, ["version", "of"]).select(
+            *wanted.columns, F.col("text").alias(name))
 
-    texts = documents.select("text", F.xxhash64("text").alias("version")).join(wanted, "version")
-    sets = cut_lineage(texts.dropDuplicates(["set_id"]).select("set_id", "text").mapInPandas(
-        grams_of, "set_id long, grams binary"))
-    # Not materialised: the second join's look at its keys leaves the n-grams out, and writing them per pair is dear.
-    with_left = spread_join(pairs, sets.select(F.col("set_id").alias("a"), F.col("grams").alias("left")),
-                            "a", F.hash("b"))
-    both = spread_join(with_left, sets.select(F.col("set_id").alias("b"), F.col("grams").alias("right")),
-                       "b", F.hash("a"))
+    left = text_of(pairs, "a", "left")
+    right = text_of(pairs.select("b", "part").distinct(), "b", "right")
+    both = left.join(right.hint("merge"), ["b", "part"])
 
     def verify(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last, grams = None, None
         for batch in batches:
-            keep = [overlap_reaches(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent)
-                    for x, y in zip(batch["left"], batch["right"])]
+            keep = []
+            for b, x, y in zip(batch["b"], batch["left"], batch["right"]):
+                if b != last:  # the join leaves the pairs of one `b` together
+                    last, grams = b, ngrams(y, size)
+                keep.append(overlap_reaches(ngrams(x, size), grams, percent))
             yield batch.loc[np.array(keep, bool), ["a", "b"]]
 
-    return cut_lineage(both.select("a", "b", "left", "right").mapInPandas(verify, "a long, b long"))
+    return cut_lineage(both.select("a", "b", "left", "right").mapInPandas(verify, "a long, b long").distinct())
 
 
 def jaccard_components(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -136,11 +146,12 @@ def jaccard_components(documents: DataFrame, size: int = 5, percent: int = 80) -
     described = cut_lineage(documents.withColumn("version", F.xxhash64("text")).mapInPandas(
         describe, "doc_id long, version long, n_shingles long, set_id long, rarest array<long>"))
     distinct = described.filter("set_id IS NOT NULL").dropDuplicates(["set_id"])
-    examples = cut_lineage(distinct.select("set_id", "version"))
-    blocks = cut_lineage(distinct.select(F.explode("rarest").alias("gram"), "set_id", F.col("n_shingles").alias("n")))
+    examples = cut_lineage(distinct.select("set_id", "version", F.coalesce("doc_id", F.lit(0)).alias("of")))
+    blocks = distinct.select(F.explode("rarest").alias("gram"), "set_id", F.col("n_shingles").alias("n"))
     pivots = blocks.groupBy("gram").agg(F.min(F.struct("set_id", "n")).alias("p"), F.max("set_id").alias("last")).filter(
         "p.set_id < last")
-    blocks = cut_lineage(spread_join(blocks, pivots, "gram", F.hash("set_id")).select("gram", "set_id", "n", "p"))
+    # Most n-grams occur in one set only and leave here. The pivots are unique, so Spark can split a hot n-gram's sets.
+    blocks = cut_lineage(blocks.join(pivots.select("gram", "p"), "gram"))
     similar_size = "100 * least({0}, {1}) >= " + str(percent) + " * greatest({0}, {1})"
     pairs = blocks.filter("set_id > p.set_id AND " + similar_size.format("n", "p.n")).select(
         F.col("set_id").alias("a"), F.col("p.set_id").alias("b"))
