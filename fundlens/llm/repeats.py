@@ -1,9 +1,10 @@
 """Removal of long byte strings that occur more than once in a corpus.
 
-Suffixes are compared on their first `length` bytes only: a suffix has a
-previous factor of that length exactly when an equal prefix starts earlier.
-Equal prefixes are brought together by content, not by one global suffix
-order, so no task ever holds more than a share of the suffixes.
+Suffixes are ordered by (a 64-bit code of) their first `length` bytes, then by
+position: a suffix has a previous factor of that length exactly when a smaller
+position with an equal beginning stands before it. The order is split into
+ranges, so no task ever holds more than a share of the suffixes. Stretches
+whose sampled grams occur nowhere else are left out before.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from .hashing import span_hashes
 
 LENGTH = 400
 GRAM = 64
+SUFFIXES = 500_000  # per block of documents and per range of the suffix order
 
 
 def substring_hashes(data: bytes, sizes: tuple[int, ...]) -> list[np.ndarray]:
@@ -67,24 +69,72 @@ def _occurrences(documents: DataFrame, length: int) -> DataFrame:
     return documents.mapInPandas(find, "gram long, seg long, doc_id long, version long, start int, suffixes int")
 
 
-def _suffixes(documents: DataFrame, classes: DataFrame, length: int) -> DataFrame:
-    """One row per suffix of one example of each given segment."""
-    wanted = classes.groupBy(F.col("first.doc_id").alias("of"), F.col("first.version").alias("version")).agg(
-        F.collect_list(F.struct("gram", "seg", F.col("first.start").alias("start"), "suffixes")).alias("parts"))
-    texts = documents.join(wanted, F.col("doc_id").eqNullSafe(F.col("of")) & (documents["version"] == wanted["version"]))
+def _repeated_places(documents: DataFrame, classes: DataFrame, length: int, keep_first: bool) -> DataFrame:
+    """The suffixes, as (gram, seg, places), whose first `length` bytes also start another suffix of the given segments.
 
-    def list_suffixes(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for text, parts in zip(batch["text"], batch["parts"]):
-                hashes = substring_hashes(text.encode(), (length,))[0].view(np.int64)
-                counts = [p["suffixes"] for p in parts]
-                places = np.concatenate([np.arange(n) for n in counts])
-                yield pd.DataFrame({
-                    "gram": np.repeat([p["gram"] for p in parts], counts), "seg": np.repeat([p["seg"] for p in parts], counts),
-                    "place": places, "suffix": hashes[np.repeat([p["start"] for p in parts], counts) + places]})
-
-    return texts.dropDuplicates(["doc_id", "version"]).select("text", "parts").mapInPandas(
-        list_suffixes, "gram long, seg long, place int, suffix long")
+    Blocks of documents deal their suffixes out over ranges of the suffix order. A range sorts its suffixes by
+    their first bytes, then by position, so the previous smaller position of a suffix with an equal beginning
+    stands right before it: its longest previous factor has at least `length` bytes. Suffixes travel as packed
+    arrays and each block sends a beginning once, so a passage of very many documents fills no range.
+    """
+    count = max(1, -(-(classes.agg(F.sum("suffixes")).first()[0] or 0) // SUFFIXES))
+    owner = lambda doc_id: F.coalesce(doc_id, F.lit(-1 << 63)).alias("owner")
+    wanted = classes.groupBy(owner(F.col("first.doc_id")), F.col("first.version").alias("version")).agg(
+        F.sort_array(F.collect_list(F.struct(F.col("first.start").alias("start"), "suffixes", "gram", "seg"))).alias("parts"))
+    wanted = cut_lineage(wanted.withColumn("block", F.pmod(F.xxhash64("owner", "version"), F.lit(count))))
+    texts = documents.select(owner(F.col("doc_id")), "version", "text").join(wanted, ["owner", "version"]).dropDuplicates(
+        ["owner", "version"])
+
+    def send(docs: pd.DataFrame) -> pd.DataFrame:
+        docs = docs.sort_values(["owner", "version"])
+        suffixes, owners = [], []
+        for owner, text, parts in zip(docs["owner"], docs["text"], docs["parts"]):
+            every, = substring_hashes(text.encode(), (length,))
+            suffixes += [every[p["start"]:p["start"] + p["suffixes"]] for p in parts]
+            owners.append(np.full(sum(p["suffixes"] for p in parts), owner, np.int64))
+        suffixes, owners = np.concatenate(suffixes), np.concatenate(owners)
+        sent, first, which, times = np.unique(suffixes, return_index=True, return_inverse=True, return_counts=True)
+        known = times[which] > 1
+        if keep_first:
+            known[first] = False
+        target = (sent % np.uint64(count)).astype(np.int64)
+        order = np.lexsort((first, target))
+        edges = np.flatnonzero(np.diff(target[order], prepend=-1, append=-1))
+        block = docs["block"].iloc[0]
+        rows = [(int(target[order[low]]), block, sent[order[low:high]].tobytes(), owners[first[order[low:high]]].tobytes(),
+                 first[order[low:high]].astype(np.uint32).tobytes(), b"") for low, high in zip(edges, edges[1:])]
+        rows.append((block, block, b"", b"", b"", np.flatnonzero(known).astype(np.uint32).tobytes()))
+        return pd.DataFrame(rows, columns=["range", "block", "suffixes", "owners", "places", "known"])
+
+    def match(sent: pd.DataFrame) -> pd.DataFrame:
+        suffixes, owners, places = (np.frombuffer(b"".join(sent[name]), kind) for name, kind in (
+            ("suffixes", np.uint64), ("owners", np.int64), ("places", np.uint32)))
+        sizes = sent["places"].map(len).to_numpy() // 4
+        order = np.lexsort((np.repeat(sent["block"].to_numpy(), sizes), owners, suffixes))
+        equal = suffixes[order[1:]] == suffixes[order[:-1]]
+        again = np.zeros(len(order), bool)
+        again[order[1:][equal]] = True
+        if not keep_first:
+            again[order[:-1][equal]] = True
+        edges = np.cumsum(sizes)[:-1]
+        found = [known + part[hit].tobytes() for known, part, hit in zip(
+            sent["known"], np.split(places, edges), np.split(again, edges))]
+        out = pd.DataFrame({"block": sent["block"], "hits": found})
+        return out[out["hits"].map(len) > 0]
+
+    def name(docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        parts = [p for row in docs.sort_values(["owner", "version"])["parts"] for p in row]
+        hits = np.unique(np.frombuffer(b"".join(answers["hits"]), np.uint32)).astype(np.int64)
+        edges = np.cumsum([0, *(p["suffixes"] for p in parts)])
+        bounds = np.searchsorted(hits, edges)
+        return pd.DataFrame([(p["gram"], p["seg"], hits[low:high] - edge) for p, edge, low, high in zip(
+            parts, edges, bounds, bounds[1:]) if low < high], columns=["gram", "seg", "places"])
+
+    sent = texts.groupBy("block").applyInPandas(
+        send, "range long, block long, suffixes binary, owners binary, places binary, known binary")
+    answers = sent.groupBy("range").applyInPandas(match, "block long, hits binary")
+    return wanted.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
+        name, "gram long, seg long, places array<int>")
 
 
 def remove_repeats(documents: DataFrame, length: int = LENGTH, keep_first: bool = True,
@@ -105,14 +155,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, keep_first: bool
         F.count("*").alias("n"), F.min(F.struct("doc_id", "version", "start")).alias("first"),
         F.first("suffixes").alias("suffixes")))
     mixed = classes.groupBy("gram").agg(F.min("seg").alias("low"), F.max("seg").alias("high")).filter("low < high")
-    suffixes = cut_lineage(_suffixes(documents, spread_join(classes, mixed.select("gram"), "gram", F.hash("seg")), length)
-                           .join(classes.select("gram", "seg", "first"), ["gram", "seg"]))
-    shared = suffixes.groupBy("gram", "suffix").agg(F.count("*").alias("n"), F.min("first").alias("earliest")).filter("n > 1")
-    hits = spread_join(suffixes.withColumn("key", F.struct("gram", "suffix")),
-                       shared.select(F.struct("gram", "suffix").alias("key"), "earliest"), "key", F.hash("seg"))
-    if keep_first:
-        hits = hits.filter("earliest < first")
-    partial = hits.groupBy("gram", "seg").agg(F.collect_set("place").alias("places"))
+    partial = _repeated_places(documents, spread_join(classes, mixed.select("gram"), "gram", F.hash("seg")), length, keep_first)
     decided = classes.join(partial, ["gram", "seg"], "left").filter("n > 1 OR places IS NOT NULL").select(
         F.struct("gram", "seg").alias("key"), "n", "first", "places")
     cuts = spread_join(found.withColumn("key", F.struct("gram", "seg")), decided, "key", F.hash("doc_id", "start"))

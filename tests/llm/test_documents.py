@@ -58,7 +58,9 @@ def test_jaccard_components_match_all_pairs(make_documents, percent):
 
 
 @pytest.mark.parametrize("keep_first", [False, True])
-def test_repeats_match_a_count_of_all_substrings(make_documents, keep_first):
+@pytest.mark.parametrize("per_range", [300, 500_000])
+def test_repeats_match_a_count_of_all_substrings(make_documents, monkeypatch, keep_first, per_range):
+    monkeypatch.setattr(repeats, "SUFFIXES", per_range)
     rows, size = odd_texts(2), 400
     texts = {i: (t or "").encode() for i, t in rows}
     seen = Counter(t[j:j + size] for t in texts.values() for j in range(len(t) - size + 1))
