@@ -17,7 +17,6 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.skew import spread_join
 from ..session import cut_lineage
 from .hashing import span_hashes
 
@@ -60,11 +59,11 @@ def segments(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, ...]:
 def _occurrences(documents: DataFrame, length: int) -> DataFrame:
     def find(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, version, text in zip(batch["doc_id"].astype("Int64"), batch["version"], batch["text"]):
-                gram, seg, start, count = segments((text or "").encode(), length)
-                if len(gram):
-                    yield pd.DataFrame({"gram": gram, "seg": seg, "doc_id": pd.array([doc_id] * len(gram), "Int64"),
-                                        "version": version, "start": start, "suffixes": count})
+            parts = [segments((text or "").encode(), length) for text in batch["text"]]
+            rows = np.repeat(np.arange(len(parts)), [len(gram) for gram, *_ in parts])
+            gram, seg, start, count = (np.concatenate([np.empty(0, np.int64), *column]) for column in (zip(*parts) if parts else [()] * 4))
+            yield pd.DataFrame({"gram": gram, "seg": seg, "doc_id": batch["doc_id"].astype("Int64").array[rows],
+                                "version": batch["version"].to_numpy()[rows], "start": start, "suffixes": count})
 
     return documents.mapInPandas(find, "gram long, seg long, doc_id long, version long, start int, suffixes int")
 
@@ -155,10 +154,10 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, keep_first: bool
         F.count("*").alias("n"), F.min(F.struct("doc_id", "version", "start")).alias("first"),
         F.first("suffixes").alias("suffixes")))
     mixed = classes.groupBy("gram").agg(F.min("seg").alias("low"), F.max("seg").alias("high")).filter("low < high")
-    partial = _repeated_places(documents, spread_join(classes, mixed.select("gram"), "gram", F.hash("seg")), length, keep_first)
+    partial = _repeated_places(documents, classes.join(mixed.select("gram"), "gram"), length, keep_first)
     decided = classes.join(partial, ["gram", "seg"], "left").filter("n > 1 OR places IS NOT NULL").select(
-        F.struct("gram", "seg").alias("key"), "n", "first", "places")
-    cuts = spread_join(found.withColumn("key", F.struct("gram", "seg")), decided, "key", F.hash("doc_id", "start"))
+        "gram", "seg", "n", "first", "places")
+    cuts = found.join(decided, ["gram", "seg"])  # unique on the right, so Spark can split a frequent segment's rows
     whole = F.col("n") > 1
     if keep_first:
         whole &= F.struct("doc_id", "version", "start") != F.col("first")
