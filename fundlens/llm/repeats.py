@@ -155,8 +155,8 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, keep_first: bool
         F.first("suffixes").alias("suffixes")))
     mixed = classes.groupBy("gram").agg(F.min("seg").alias("low"), F.max("seg").alias("high")).filter("low < high")
     partial = _repeated_places(documents, classes.join(mixed.select("gram"), "gram"), length, keep_first)
-    decided = classes.join(partial, ["gram", "seg"], "left").filter("n > 1 OR places IS NOT NULL").select(
-        "gram", "seg", "n", "first", "places")
+    decided = cut_lineage(classes.join(partial, ["gram", "seg"], "left").filter("n > 1 OR places IS NOT NULL").select(
+        "gram", "seg", "n", "first", "places"))
     cuts = found.join(decided, ["gram", "seg"])  # unique on the right, so Spark can split a frequent segment's rows
     whole = F.col("n") > 1
     if keep_first:
