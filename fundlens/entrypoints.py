@@ -9,18 +9,21 @@ publish tables write them first and return what they published.
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.context import FundingData
 from fundlens import schemas
-from fundlens.operators import (classify, customers, dimension, intervals, kpis, ledger, models, positions, quality,
-                                report, restatements, runlog, sketches, summary)
+from fundlens.operators import (classify, customers, dimension, intervals, kpis, ledger, models, positions, pricing,
+                                quality, report, restatements, runlog, sketches, summary, terms, vintages)
 from fundlens.plans import jobs, mart
 from fundlens.plans.store import SummaryStore
 from fundlens.session import work_dir
-from fundlens.sources import feeds
+from fundlens.operators.snapshots import merge_snapshot_corrections as merge_corrections
+from fundlens.operators.snapshots import unify_books
+from fundlens.sources import csv_feeds, feeds
 from fundlens.streaming import monitors
 from fundlens.streaming import snapshots as streaming_snapshots
 from fundlens.sources.tables import table_path
@@ -492,6 +495,23 @@ def approx_top_depositors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- the report-line dimension --------------------------------------------------------
 
+def import_csv_feeds(spark: SparkSession, data_dir: str, deposits_csv: str, loans_csv: str,
+                     report_dir: str | None = None) -> DataFrame:
+    """Merge both books from exported CSV files into clean rows.
+
+    Damaged lines load nothing: they go to the table ``damaged`` under ``report_dir``, and ``files``
+    counts loaded and damaged lines per file.
+    """
+    report_dir = report_dir or work_dir(spark, "csv-import")
+    books = {schemas.DEPOSIT_BOOK: csv_feeds.read_csv_feed(spark, deposits_csv, schemas.DEPOSIT_BOOK),
+             schemas.LOAN_BOOK: csv_feeds.read_csv_feed(spark, loans_csv, schemas.LOAN_BOOK)}
+    for name in ("damaged", "files"):
+        deposits, loans = (getattr(feed, name).withColumn("book", F.lit(book)) for book, feed in books.items())
+        deposits.unionByName(loans).write.parquet(f"{report_dir}/{name}")
+    raw = unify_books(*(feed.rows for feed in books.values()))
+    return merge_corrections(raw, FundingData(spark, data_dir).catalog).clean
+
+
 def load_report_lines(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Validate and publish the line dimension with the unknown member; returns the table."""
     target = path or work_dir(spark, "lines")
@@ -584,3 +604,35 @@ def quarantined_snapshot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def liquidity_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deposits minus loans per remaining-maturity band and date, and cumulated in maturity order."""
     return customers.liquidity_gap(customers.maturity_ladder(FundingData(spark, data_dir).clean))
+
+
+# -- terms and pricing -----------------------------------------------------------------
+
+def account_terms_history(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
+    """Write the periods of equal terms of every account to the history table; returns them."""
+    stored = terms.TermsHistory(spark, history_dir or work_dir(spark, "terms"))
+    stored.update(FundingData(spark, data_dir).clean)
+    return stored.read()
+
+
+def new_business_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rates of newly opened accounts per month and line, beside the rate of the stock."""
+    data = FundingData(spark, data_dir)
+    return pricing.new_business_rates(data.clean, data.catalog)
+
+
+def month_end_rate_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repricing and mix effects behind each month's change of a book's average rate."""
+    data = FundingData(spark, data_dir)
+    return pricing.month_end_rate_bridge(data.clean, data.catalog, data.published_summary)
+
+
+def interest_outlook(spark: SparkSession, data_dir: str, shock: Decimal = Decimal("1.00")) -> DataFrame:
+    """Interest of the next twelve months: rates unchanged, renewed at today's rates, and with a rise of `shock` points."""
+    data = FundingData(spark, data_dir)
+    return pricing.interest_outlook(data.clean, data.catalog, shock)
+
+
+def loan_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans ever overdue by opening month and age."""
+    return vintages.loan_vintages(FundingData(spark, data_dir).clean)

@@ -32,13 +32,14 @@ def _wide(name: str) -> Column:
     return F.coalesce(F.col(name).cast(WIDE_AMOUNT), F.lit(0).cast(WIDE_AMOUNT))
 
 
-def _yearly_to_money(total: Column) -> Column:
+def yearly_to_money(total: Column, places: int = 2) -> Column:
     """Balance times percent times days, as money: divided by 100 and the days of a year, half-up to 2 places.
 
-    Works on whole numbers, because a rounded decimal quotient could tip a tie.
+    Works on whole numbers, because a rounded decimal quotient could tip a tie; `places` are those of the rates.
     """
-    divisor = F.lit(2 * 100 * DAYS_A_YEAR).cast("decimal(6,0)")
-    doubled = (F.abs(total) * 100).cast(WIDE_AMOUNT) * 2 + 100 * DAYS_A_YEAR
+    unit = 10 ** places
+    divisor = F.lit(2 * DAYS_A_YEAR * unit).cast("decimal(12,0)")
+    doubled = (F.abs(total) * unit).cast(WIDE_AMOUNT) * 2 + DAYS_A_YEAR * unit
     cents = ((doubled - doubled % divisor) / divisor).cast("decimal(36,0)")
     return (F.when(total < 0, -cents).otherwise(cents) * F.lit("0.01").cast("decimal(2,2)")).cast(MONEY)
 
@@ -64,7 +65,7 @@ def accrued_interest_by_month(clean: DataFrame, catalog: LineCatalog) -> DataFra
     sums = parts.groupBy("month", "book", F.col("line_id").cast("int").alias("funding_id")).agg(
         F.sum("days").cast("bigint").alias("account_days"),
         accrued("interest_rate").alias("ir"), accrued("transfer_rate").alias("tr"))
-    interest, transfer = _yearly_to_money(F.col("ir")), _yearly_to_money(F.col("tr"))
+    interest, transfer = yearly_to_money(F.col("ir")), yearly_to_money(F.col("tr"))
     return sums.select("month", "book", "funding_id", "account_days", interest.alias("interest"),
                        transfer.alias("transfer"), (transfer - interest).cast(MONEY).alias("margin"))
 
