@@ -120,8 +120,10 @@ def _links(pairs: DataFrame, documents: DataFrame, examples: DataFrame, size: in
 def jaccard_components(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that links of at least `percent` % n-gram similarity connect.
 
-    Returns doc_id, n_shingles, set_id (equal for equal n-gram sets) and
-    component_id, the smallest doc_id of the group. Equal sets are compared
+    Returns doc_id, n_shingles, set_id (equal for equal n-gram sets),
+    component_id (the smallest doc_id of the group), group_id (names the group
+    also where ids are null or repeated; null without words) and version, the
+    xxhash64 of the text. Other columns are ignored. Equal sets are compared
     once. Two sets can only be similar if their rarest n-grams meet, so those
     form the blocks. In each block all sets are first compared with one pivot;
     then only pairs that aren't connected yet. Documents without words stand
@@ -174,11 +176,11 @@ def jaccard_components(documents: DataFrame, size: int = 5, percent: int = 80) -
     members = members.join(roots, members["set_id"] == roots["node"], "left").select(
         "set_id", "first", F.coalesce("root", "set_id").alias("root"))
     smallest = members.groupBy("root").agg(F.min("first").alias("component"))
-    members = members.join(smallest, "root").select("set_id", "component")
+    members = members.join(smallest, "root").select("set_id", "component", "root")
     grouped = spread_join(described.filter("set_id IS NOT NULL"), members, "set_id", F.hash("doc_id")).select(
-        "doc_id", "n_shingles", F.col("component").alias("component_id"), "set_id")
+        "doc_id", "n_shingles", F.col("component").alias("component_id"), "set_id", F.col("root").alias("group_id"), "version")
     return grouped.unionByName(described.filter("set_id IS NULL").select(
-        "doc_id", "n_shingles", F.col("doc_id").alias("component_id"), "set_id"))
+        "doc_id", "n_shingles", F.col("doc_id").alias("component_id"), "set_id", F.col("set_id").alias("group_id"), "version"))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,12 +20,19 @@ PHRASES = {
 NOTICES = {
     "mozilla public license": "mpl",
     "gnu lesser general public license": "lgpl",
+    "gnu affero general public license": "agpl",
     "bsd license": "bsd",
+    "bsd 2 clause": "bsd-2-clause",
+    "bsd 3 clause": "bsd-3-clause",
+    "isc license": "isc",
+    "eclipse public license": "epl",
+    "boost software license": "bsl",
+    "creative commons attribution": "cc-by",
     "all rights reserved": "proprietary",
 }
 TAG_WORDS = "spdx license identifier"
 TAG = re.compile(rb"spdx-license-identifier:[ \t]*([^\r\n]*)")
-OPERAND = re.compile(r"[a-z0-9.+-]+|[()]")
+TOKEN = re.compile(r"[ \t]*([a-z0-9](?:[a-z0-9.+:-]*[a-z0-9+])?|[()])")
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 PERMISSIVE = frozenset({"mit", "apache-2.0", "bsd-2-clause", "bsd-3-clause", "isc", "cc0-1.0", "cc-by-4.0", "0bsd"})
 
@@ -46,9 +53,14 @@ def _automaton():
 
 
 def parse_expression(text: str) -> list[str] | None:
-    """Postfix form of a licence expression by the shunting-yard method; None when it is malformed."""
+    """Postfix form of the licence expression a text begins with, by the shunting-yard method; None when it is malformed.
+
+    The expression ends where the text can't go on as one: at a comment's end, a dash or the next plain word.
+    """
     output, stack, expect_operand = [], [], True
-    for token in OPERAND.findall(text.lower()):
+    text, position = text.lower(), 0
+    while match := TOKEN.match(text, position):
+        token, position = match.group(1), match.end()
         if token == "(" and expect_operand:
             stack.append(token)
         elif token in PRECEDENCE and not expect_operand:
@@ -56,17 +68,17 @@ def parse_expression(text: str) -> list[str] | None:
                 output.append(stack.pop())
             stack.append(token)
             expect_operand = True
-        elif token == ")" and not expect_operand:
-            while stack and stack[-1] != "(":
+        elif token == ")" and not expect_operand and "(" in stack:
+            while stack[-1] != "(":
                 output.append(stack.pop())
-            if not stack:
-                return None
             stack.pop()
         elif token not in PRECEDENCE and token not in "()" and expect_operand:
             output.append(token)
             expect_operand = False
-        else:
+        elif expect_operand:
             return None
+        else:
+            break
     if expect_operand or "(" in stack:
         return None
     return output + stack[::-1]

@@ -169,6 +169,31 @@ def test_license_places_labels_and_expressions():
     assert licenses.parse_expression("MIT OR (") is None and licenses.scan_text(None)[:4] == (0, 0, None, None)
 
 
+@pytest.mark.parametrize("line, labels", [
+    ("<!-- SPDX-License-Identifier: MIT -->", "mit"), ("SPDX-License-Identifier: MIT - see LICENSE", "mit"),
+    ("(SPDX-License-Identifier: Apache-2.0 OR MIT).", "apache-2.0,mit"), ("/* SPDX-License-Identifier: GPL-2.0+ */", "gpl-2.0+"),
+    ("SPDX-License-Identifier: MIT.", "mit"), ("SPDX-License-Identifier: (MIT", ""), ("BSD 3-Clause License", "bsd-3-clause")])
+def test_declared_licenses_in_comments_and_sentences(line, labels):
+    assert licenses.scan_text(line)[5] == labels
+
+
+def test_license_scan_matches_a_plain_search(make_documents):
+    rnd = random.Random(6)
+    parts = ["GNU", "general", "public", "license", "apache", "cc", "by", "mit", "MIT license", "é", "x1", "0"]
+    rows = [(i, rnd.choice([" ", "-", ", ", "\n"]).join(rnd.choices(parts, k=rnd.randint(0, 60)))) for i in range(300)] + [(None, None)]
+    expected = []
+    for i, text in rows:
+        words = re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
+        hits = [(at, label) for phrase, label in licenses.PHRASES.items() for at in range(len(words))
+                if words[at:at + phrase.count(" ") + 1] == phrase.encode().split()]
+        places = [at for at, _ in hits]
+        expected.append((i, len(words), len(hits), min(places, default=None), max(places, default=None),
+                         ",".join(sorted({label for _, label in hits}))))
+    found = licenses.scan_licenses(make_documents(rows)).select(
+        "doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels").collect()
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+
+
 def test_empty_tables(make_documents):
     none = make_documents([])
     for operator in (jaccard.jaccard_components, repeats.remove_repeats, lines.dedup_lines, packing.pack_documents,
