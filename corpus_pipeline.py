@@ -37,10 +37,16 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, that of the smallest doc_id, of each group of near copies."""
-    groups = jaccard_components(docs).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = groups.select(F.col("doc_id").alias("_id")).distinct()
-    return docs.select(COLUMNS).join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    """Keep one document, that of the smallest doc_id, of each group of near copies.
+
+    Rows that repeat both doc_id and text are one document. Texts without words are no copies of each other.
+    """
+    no_id = F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("_id")  # a row without an id stays only if its group has none
+    groups = jaccard_components(docs).select("group_id", F.struct(no_id, F.col("version").alias("_version")).alias("row"))
+    kept = groups.filter("group_id IS NOT NULL").groupBy("group_id").agg(F.min("row").alias("row")).select("row.*").unionByName(
+        groups.filter("group_id IS NULL").select("row.*"))
+    rows = docs.select(*COLUMNS, no_id, F.xxhash64("text").alias("_version"))
+    return rows.join(kept, ["_id", "_version"], "left_semi").dropDuplicates(["_id", "_version"]).select(COLUMNS)
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
