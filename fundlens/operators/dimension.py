@@ -1,25 +1,23 @@
 """Maintenance of the report-line dimension: validated loads and the edits feed.
 
-The dimension is a few dozen report lines and its edits feed a handful of
-rows a year; both are bounded by design and checked on read.  Validation
-is expressed as DataFrame checks; the edits are applied as an ordered fold
-because each edit sees the state the earlier ones left (new ids follow the
-current maximum, and code uniqueness is judged against the current lines).
+Validation is expressed as DataFrame checks.  The edits feed may be of any
+length: its edits are judged together, by the periods in which each line
+holds a code, and never pass through one process.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens import schemas
-from fundlens.sources.lines import MAX_LINES, UNKNOWN_CODE, UNKNOWN_ID, UNKNOWN_NAME
+from fundlens.session import cut_lineage
+from fundlens.sources.lines import UNKNOWN_CODE, UNKNOWN_ID, UNKNOWN_NAME
 
 REQUIRED = ["funding_id", "funding_code", "funding_name", "funding_level", "sort_order",
             "rec_created_dt", "rec_updated_dt"]
-MAX_CHANGES = 1_000_000
 
 
 class DimensionRejected(ValueError):
@@ -68,7 +66,41 @@ class LineChangeResult:
     skipped: DataFrame
 
 
-SKIPPED = "change_id bigint, funding_id int, funding_code string, reason string"
+ATTRIBUTES = ["funding_code", "funding_name", "funding_parent_id", "funding_level", "sort_order"]
+
+
+def _code_periods(lines: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Which line holds which code between which places in the order of edits, given the accepted edits."""
+    at_start = F.lit(None).cast(accepted.schema["place"].dataType).alias("place")
+    held = lines.select("funding_id", "funding_code", at_start, F.lit(True).alias("adds")) \
+                .unionByName(accepted.select("funding_id", "funding_code", "place", "adds"))
+    following = Window.partitionBy("funding_id").orderBy(F.asc_nulls_first("place"))
+    return held.select(F.col("funding_id").alias("holder"), F.col("funding_code").alias("held_code"),
+                       F.col("place").alias("since"), F.lead("place").over(following).alias("until"), "adds")
+
+
+def _judge(lines: DataFrame, edits: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Every edit with the reason to skip it, if any, supposing that the edits in `accepted` took effect."""
+    periods = _code_periods(lines, accepted)
+    known = periods.where("adds").select(F.col("holder").alias("funding_id"), F.col("since").alias("created"),
+                                         F.lit(True).alias("known")).dropDuplicates(["funding_id"])
+    before = F.col("since").isNull() | (F.col("since") < F.col("place"))
+    clashing = edits.join(periods, (F.col("funding_code") == F.col("held_code")) & before
+                          & (F.col("until").isNull() | (F.col("until") >= F.col("place")))
+                          & (F.col("funding_id").isNull() | (F.col("funding_id") != F.col("holder")))) \
+                    .select("place", F.lit(True).alias("clash")).distinct()
+    unknown = F.col("funding_id").isNotNull() & (F.col("known").isNull() | (F.col("created") >= F.col("place")))
+    return edits.join(known, "funding_id", "left").join(clashing, "place", "left").select(
+        *edits.columns, F.when(unknown, "unknown_funding_id").when(F.col("clash"), "duplicate_code").alias("reason"))
+
+
+def _with_new_ids(lines: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Give accepted edits without an id the ids after the largest one, in order; a report has few lines, so they fit one task."""
+    last = lines.select(F.coalesce(F.max("funding_id"), F.lit(0))).scalar()
+    added = accepted.where("funding_id IS NULL").withColumn(
+        "funding_id", (last + F.row_number().over(Window.orderBy("place"))).cast("int"))
+    return accepted.where("funding_id IS NOT NULL").withColumn("adds", F.lit(False)).unionByName(
+        added.withColumn("adds", F.lit(True)))
 
 
 def apply_line_changes(lines: DataFrame, changes: DataFrame) -> LineChangeResult:
@@ -79,30 +111,32 @@ def apply_line_changes(lines: DataFrame, changes: DataFrame) -> LineChangeResult
     nothing differs; an edit without an id adds a line with the next id.
     Edits naming an unknown id, or giving a code another line already has,
     are skipped and reported.
+
+    Whether an edit counts depends on the edits before it.  All edits are
+    judged at once, supposing that the ones accepted in the previous pass took
+    effect, until a pass changes nothing.  Each pass settles at least the
+    first edit still open, and usually all: only chains of edits that clash
+    because of each other need more.
     """
-    spark = lines.sparkSession
-    current = {r["funding_id"]: r.asDict() for r in lines.limit(MAX_LINES + 1).collect()}
-    if len(current) > MAX_LINES:
-        raise ValueError(f"report-line dimension holds more than {MAX_LINES} lines")
-    edits = changes.orderBy("changed_at", "change_id").limit(MAX_CHANGES + 1).collect()
-    if len(edits) > MAX_CHANGES:
-        raise ValueError(f"line edits feed holds more than {MAX_CHANGES} rows")
-    skipped = []
-    attrs = ["funding_code", "funding_name", "funding_parent_id", "funding_level", "sort_order"]
-    for e in edits:
-        target = e["funding_id"]
-        clash = any(l["funding_code"] == e["funding_code"] and fid != target for fid, l in current.items())
-        if target is not None and target not in current:
-            skipped.append((e["change_id"], target, e["funding_code"], "unknown_funding_id"))
-        elif clash:
-            skipped.append((e["change_id"], target, e["funding_code"], "duplicate_code"))
-        elif target is None:
-            new_id = max(current) + 1 if current else 1
-            current[new_id] = {"funding_id": new_id, **{a: e[a] for a in attrs},
-                               "rec_created_dt": e["changed_at"], "rec_updated_dt": e["changed_at"]}
-        else:
-            current[target].update({a: e[a] for a in attrs})
-            current[target]["rec_updated_dt"] = e["changed_at"]
     names = schemas.FUNDING_LINES.fieldNames()
-    out = spark.createDataFrame([tuple(l[n] for n in names) for l in current.values()], schemas.FUNDING_LINES)
-    return LineChangeResult(lines=out, skipped=spark.createDataFrame(skipped, SKIPPED))
+    lines = lines.select(*names)
+    repeats = Window.partitionBy("changed_at", "change_id").orderBy("funding_id", *ATTRIBUTES)
+    edits = cut_lineage(changes.select("change_id", "funding_id", *ATTRIBUTES, "changed_at", F.struct(
+        "changed_at", "change_id", F.row_number().over(repeats).alias("n")).alias("place")))
+    judged, state = edits.withColumn("reason", F.lit(None).cast("string")), None
+    while True:
+        accepted = _with_new_ids(lines, judged.where("reason IS NULL").drop("reason"))
+        judged = cut_lineage(_judge(lines, edits, accepted))
+        seen, state = state, judged.where("reason IS NOT NULL").agg(
+            F.count("*"), F.sum(F.xxhash64("place", "reason").cast("decimal(38,0)"))).first()
+        if state == seen:
+            break
+
+    latest = accepted.groupBy("funding_id").agg(
+        F.max_by(F.struct(*ATTRIBUTES, "changed_at"), "place").alias("edit"), F.min("changed_at").alias("first_edit"))
+    result = lines.withColumn("known", F.lit(True)).join(latest, "funding_id", "full").select(
+        "funding_id", *(F.when(F.col("edit").isNull(), F.col(c)).otherwise(F.col("edit")[c]).alias(c) for c in ATTRIBUTES),
+        F.when(F.col("known"), F.col("rec_created_dt")).otherwise(F.col("first_edit")).alias("rec_created_dt"),
+        F.coalesce("edit.changed_at", "rec_updated_dt").alias("rec_updated_dt")).select(*names)
+    return LineChangeResult(lines=result, skipped=judged.where("reason IS NOT NULL").select(
+        "change_id", "funding_id", "funding_code", "reason"))

@@ -1,6 +1,7 @@
 """Report-line dimension: validated load and the ordered edits feed."""
 
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -52,3 +53,31 @@ def test_edits_apply_in_order(spark):
     assert got[5]["funding_code"] == "DP03"
     assert {(r["change_id"], r["reason"]) for r in result.skipped.collect()} == {
         (12, "duplicate_code"), (13, "unknown_funding_id")}
+
+
+def one_by_one(lines, changes):
+    """The same edits applied in a plain loop: (id -> (code, name, created, updated), skipped)."""
+    start = datetime(2023, 1, 1)
+    current, skipped = {i: (c, n, start, start) for i, c, n, *_ in lines}, []
+    for change_id, target, code, name, *_, at in sorted(changes, key=lambda e: (e[-1], e[0])):
+        if target is not None and target not in current:
+            skipped.append((change_id, "unknown_funding_id"))
+        elif any(held[0] == code and i != target for i, held in current.items()):
+            skipped.append((change_id, "duplicate_code"))
+        else:
+            target = max(current) + 1 if target is None else target
+            current[target] = (code, name, current[target][2] if target in current else at, at)
+    return current, sorted(skipped)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_edits_that_depend_on_each_other_match_a_plain_loop(spark, seed):
+    rng = random.Random(seed)
+    lines = [(i, f"C{i}", f"line {i}", None, 0, i) for i in range(1, 5)]
+    changes = [(n, rng.choice([None, 1, 2, 3, 4, 5, 6, 7, 99]), f"C{rng.randint(1, 9)}", f"edit {n}", None, 0, n,
+                datetime(2023, 2, 1) + timedelta(days=rng.randint(0, 20))) for n in range(40)]
+    result = dimension.apply_line_changes(lines_frame(spark, lines), spark.createDataFrame(changes, schemas.FUNDING_LINE_CHANGES))
+    current, skipped = one_by_one(lines, changes)
+    assert {r.funding_id: (r.funding_code, r.funding_name, r.rec_created_dt, r.rec_updated_dt)
+            for r in result.lines.collect()} == current
+    assert sorted((r.change_id, r.reason) for r in result.skipped.collect()) == skipped
