@@ -18,7 +18,8 @@ from .hashing import span_hashes
 COUNTERS = 1 << 20
 SLICES = 64
 CAP = (1 << 31) - 1  # counts only rank the n-grams, so the most common ones may tie
-BLOCK = 512
+SLICE_BITS = 3
+BLOCK_GRAMS = 1 << 20
 PAIRS_PER_PART = 500
 MAX_BROADCAST_PAIRS = 1_000_000  # about 50 MB; more pairs are joined by a shuffle
 
@@ -66,21 +67,25 @@ def _gram_counts(documents: DataFrame, size: int) -> np.ndarray:
     return np.concatenate([found.get(i, np.zeros(COUNTERS // SLICES, np.int32)) for i in range(SLICES)])
 
 
-def overlap_reaches(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
-    """Whether two sorted sets are similar enough, adding up their product block by block.
+def similar_rows(block: list[np.ndarray], right: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets of a block are similar enough to one more set: a sparse product of incidence rows.
 
-    The pair is discarded as soon as the overlap so far and all n-grams still to come can't reach the bound.
+    The n-grams are the columns. Overlaps add up over one slice of columns after
+    the other, and a set leaves as soon as its overlap so far and all its
+    n-grams still to come can't reach the bound that the two sizes give.
     """
-    total = len(left) + len(right)
-    need = -(-percent * total // (100 + percent))
-    overlap = 0
-    for at in range(0, len(left), BLOCK):
-        if overlap + len(left) - at < need:
-            return False
-        block = left[at:at + BLOCK]
-        places = np.minimum(np.searchsorted(right, block), len(right) - 1)
-        overlap += int((right[places] == block).sum())
-    return overlap >= need
+    rest = np.array([len(grams) for grams in block])
+    need = -(-percent * (rest + len(right)) // (100 + percent))
+    overlap, alive = np.zeros(len(block), np.int64), np.minimum(rest, len(right)) >= need
+    row, column = np.repeat(np.arange(len(block)), rest), np.concatenate(block)
+    part = column >> np.uint64(64 - SLICE_BITS)
+    for number in range(1 << SLICE_BITS):
+        cells = np.flatnonzero((part == number) & alive[row])
+        rest -= np.bincount(row[cells], minlength=len(block))
+        places = np.minimum(np.searchsorted(right, column[cells]), len(right) - 1)
+        overlap += np.bincount(row[cells][right[places] == column[cells]], minlength=len(block))
+        alive &= overlap + rest >= need
+    return alive
 
 
 def _links(pairs: DataFrame, documents: DataFrame, examples: DataFrame, size: int, percent: int) -> DataFrame:
@@ -105,14 +110,19 @@ def _links(pairs: DataFrame, documents: DataFrame, examples: DataFrame, size: in
     both = left.join(right.hint("merge"), ["b", "part"])
 
     def verify(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last, grams = None, None
-        for batch in batches:
-            keep = []
-            for b, x, y in zip(batch["b"], batch["left"], batch["right"]):
-                if b != last:  # the join leaves the pairs of one `b` together
-                    last, grams = b, ngrams(y, size)
-                keep.append(overlap_reaches(ngrams(x, size), grams, percent))
-            yield batch.loc[np.array(keep, bool), ["a", "b"]]
+        for batch in batches:  # the join leaves the pairs of one `b` together
+            for _, pairs in batch.groupby("b", sort=False):
+                right, block = ngrams(pairs["right"].iloc[0], size), []
+                keep, held = [], 0
+                for text in pairs["left"]:
+                    block.append(ngrams(text, size))
+                    held += len(block[-1])
+                    if held > BLOCK_GRAMS:
+                        keep.append(similar_rows(block, right, percent))
+                        block, held = [], 0
+                if block:
+                    keep.append(similar_rows(block, right, percent))
+                yield pairs.loc[np.concatenate(keep), ["a", "b"]]
 
     return cut_lineage(both.select("a", "b", "left", "right").mapInPandas(verify, "a long, b long").distinct())
 

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 import tokenizers
@@ -57,6 +58,18 @@ def test_jaccard_components_match_all_pairs(make_documents, percent):
     assert len(set(root.values())) < len(root)
 
 
+def test_block_product_matches_plain_sets():
+    rng = np.random.default_rng(1)
+    spread = np.uint64(0x9E3779B97F4A7C15)
+    right = np.unique(rng.integers(1, 400, 300).astype(np.uint64) * spread)
+    block = [np.unique(np.append(rng.choice(right, size), rng.integers(400, 900, size // 20 + 1).astype(np.uint64) * spread))
+             for size in (1, 5, 300, 500, 900, 2000)] + [right, right[:1], right[1:]]
+    sets, other = [set(grams.tolist()) for grams in block], set(right.tolist())
+    for percent in (50, 80, 90, 100):
+        expected = [100 * len(grams & other) >= percent * len(grams | other) for grams in sets]
+        assert jaccard.similar_rows(block, right, percent).tolist() == expected
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 @pytest.mark.parametrize("per_range", [300, 500_000])
 def test_repeats_match_a_count_of_all_substrings(make_documents, monkeypatch, keep_first, per_range):
@@ -103,8 +116,6 @@ def test_line_references_are_reversible(make_documents):
 
 
 def test_cuckoo_filter_forgets_only_deleted_keys():
-    import numpy as np
-
     keys = np.frombuffer(b"".join(hashlib.md5(bytes([i % 256, i // 256])).digest() for i in range(3000)), np.uint8).reshape(-1, 16)
     made = lines.CuckooFilter.build(keys)
     assert made.contains(keys).all()
@@ -113,8 +124,6 @@ def test_cuckoo_filter_forgets_only_deleted_keys():
 
 
 def test_small_cuckoo_filters_grow_until_all_keys_fit():
-    import numpy as np
-
     rng = np.random.default_rng(1)
     for count in list(range(1, 16)) * 100:
         keys = rng.integers(0, 256, (count, 16), dtype=np.uint8)
@@ -148,6 +157,14 @@ def test_packing_keeps_every_token_and_fills_sequences(make_documents):
     assert found["sequence_id"].nunique() <= -(-found["length"].sum() // 2048) + 1
 
 
+def test_packing_merges_the_emptiest_bins_of_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr(packing, "ITEMS_PER_TASK", 40)
+    lengths = [1100] * 300 + [940] * 30 + [600] * 3
+    pieces = spark.createDataFrame([(i, 0, 0, n, 0) for i, n in enumerate(lengths)], packing.PIECE)
+    filled = packing.pack_pieces(pieces).groupBy("sequence_id").sum("length").toPandas()["sum(length)"]
+    assert filled.sum() == sum(lengths) and filled.max() <= 2048 and len(filled) == 300
+
+
 def test_packing_cuts_by_the_ids_of_the_public_tokenizer():
     public = tokenizers.Tokenizer.from_file(RANKS.replace(".tiktoken", ".json"))
     public.encode_special_tokens = True
