@@ -99,13 +99,25 @@ def _pack_partition(capacity: int):
     return pack
 
 
+def _emptiest(bins: DataFrame, count: int, capacity: int) -> int:
+    """The largest fill up to which there are at most `count` bins, and at least half the capacity."""
+    total, limit = 0, capacity // 2
+    for row in bins.groupBy("filled").count().orderBy("filled").collect():  # at most one row per length
+        total += row["count"]
+        if total > count:
+            break
+        limit = max(limit, row["filled"])
+    return limit
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Pack pieces into sequences: adds sequence_id and the offset of each piece.
 
     Partitions pack on their own. Nearly full bins are final; the others are
     merged, as items, into fewer partitions for another round. A task never
-    takes more than about ITEMS_PER_TASK items; rounds end when one task holds
-    all that is left or when a round saves less than one bin in a hundred.
+    takes more than about ITEMS_PER_TASK items. Once a round saves less than one
+    bin in a hundred, one last task takes the emptiest bins: each task leaves at
+    most one bin that is no more than half full, and two fuller ones never fit together.
     """
     pieces = cut_lineage(pieces)
     items = pieces.filter(F.col("length") < capacity).select(
@@ -119,9 +131,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             _pack_partition(capacity), f"filled long, members array<{MEMBER}>"))
         items = bins.filter(F.col("filled") < NEARLY_FULL * capacity)
         before, left = left, items.count()
-        if tasks == 1 or left > 0.99 * before:
+        if tasks == 1:
             done.append(bins)
             break
+        if left > 0.99 * before:
+            limit = _emptiest(items, ITEMS_PER_TASK, capacity)
+            done += [bins.filter(F.col("filled") > limit), cut_lineage(bins.filter(F.col("filled") <= limit).repartition(
+                1).mapInPandas(_pack_partition(capacity), bins.schema))]
+            break
         done.append(bins.filter(F.col("filled") >= NEARLY_FULL * capacity))
     sequences = done[0]
     for more in done[1:]:
