@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 from ..session import cut_lineage
 
 SCALE = 64
+MAX_PARTS = 100_000
 QUERIES_PER_BLOCK = 4096
 ROWS_PER_SLAB = 4096
 DIMENSIONS = 16
+BLOCKS_PER_PASS = 16  # query blocks sent to all rows at a time: 32 to 64 MB at 128 dimensions
 
 
 def quantise(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
@@ -79,11 +82,14 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = SCALE)
     Vectors that are null, empty or hold null or non-finite components take no
     part, nor do rows without vec_id; a row is never compared with its own
     vec_id or with vectors of another size. Other columns are ignored.
+
+    Blocks of rows stay where they are. Groups of query blocks, of a fixed
+    size, are sent to them one after the other, and only results are shuffled.
     """
     vectors = cut_lineage(quantise(vectors, scale))
     queries, query_blocks = _blocks(vectors.filter(is_query), QUERIES_PER_BLOCK, "q")
-    slabs, _ = _blocks(vectors, ROWS_PER_SLAB, "r")
-    pairs = slabs.withColumn("q", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))).join(queries, "q")
+    slabs, slab_count = _blocks(vectors, ROWS_PER_SLAB, "r")
+    queries, slabs = cut_lineage(queries), cut_lineage(slabs.repartition(min(slab_count, MAX_PARTS)))
 
     def search(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -98,10 +104,15 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = SCALE)
                                     "vec_id": np.concatenate([f[0] for f in found]),
                                     "score": np.concatenate([f[1] for f in found]).astype(np.int64)})
 
-    best = pairs.repartition("q", "r").mapInPandas(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score")
+    passes = []
+    for first in range(0, query_blocks, BLOCKS_PER_PASS):
+        last = min(first + BLOCKS_PER_PASS, query_blocks) - 1
+        sent = F.broadcast(queries.filter(F.col("q").between(first, last)))
+        pairs = slabs.withColumn("q", F.explode(F.sequence(F.lit(first), F.lit(last)))).join(sent, "q")
+        best = pairs.mapInPandas(search, "query_id long, vec_id long, score long")
+        passes.append(cut_lineage(best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)))
+    return reduce(DataFrame.unionByName, passes).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from fundlens.llm import embeddings
+from fundlens.llm import embeddings, topk
 from fundlens.llm.embeddings import near_copies
 from fundlens.llm.topk import top_k
 
@@ -26,6 +26,15 @@ def test_top_k_matches_a_full_sort(spark):
     assert top_k(vectors.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_top_k_is_the_same_in_many_small_passes(spark, monkeypatch):
+    rnd = random.Random(6)
+    vectors = spark.createDataFrame([(i, [rnd.gauss(0, 1) for _ in range(20)]) for i in range(120)], "vec_id long, embedding array<double>")
+    whole = sorted(top_k(vectors, F.col("vec_id") % 20 == 0).collect())
+    for name, value in (("QUERIES_PER_BLOCK", 2), ("BLOCKS_PER_PASS", 2), ("ROWS_PER_SLAB", 50)):
+        monkeypatch.setattr(topk, name, value)
+    assert sorted(top_k(vectors, F.col("vec_id") % 20 == 0).collect()) == whole and len(whole) == 120
+
+
 def test_near_copies_find_the_links_of_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(40, 32))
