@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
@@ -20,6 +20,7 @@ SLICES = 64
 CAP = (1 << 31) - 1  # counts only rank the n-grams, so the most common ones may tie
 SLICE_BITS = 3
 BLOCK_GRAMS = 1 << 20
+SKETCH_BITS = 512
 PAIRS_PER_PART = 500
 MAX_BROADCAST_PAIRS = 1_000_000  # about 50 MB; more pairs are joined by a shuffle
 
@@ -47,6 +48,22 @@ def _set_id(grams: np.ndarray) -> int:
     return int.from_bytes(hashlib.md5(grams.tobytes()).digest()[:8], "little", signed=True)
 
 
+def parity_sketch(grams: np.ndarray) -> np.ndarray:
+    """Whether each of SKETCH_BITS hash buckets holds an odd number of n-grams, packed into 64-bit integers.
+
+    An n-gram that only one of two sets has flips one bit, so two sketches never differ in more bits than the sets
+    differ in n-grams.
+    """
+    buckets = (grams >> np.uint64(65 - SKETCH_BITS.bit_length())).astype(np.int64)
+    return np.packbits((np.bincount(buckets, minlength=SKETCH_BITS) & 1).astype(np.uint8)).view(np.int64)
+
+
+def _may_be_similar(x: str, y: str, percent: int) -> Column:
+    """False only for two sets (columns n and sketch under `x` and `y`) that differ in too many n-grams."""
+    differing = " + ".join(f"bit_count({x}.sketch[{i}] ^ {y}.sketch[{i}])" for i in range(SKETCH_BITS // 64))
+    return F.expr(f"{100 + percent} * ({differing}) <= {100 - percent} * ({x}.n + {y}.n)")
+
+
 def _gram_counts(documents: DataFrame, size: int) -> np.ndarray:
     """How often n-grams occur, by COUNTERS hash buckets: a table of fixed size for any corpus."""
 
@@ -135,7 +152,8 @@ def jaccard_components(documents: DataFrame, size: int = 5, percent: int = 80) -
     also where ids are null or repeated; null without words) and version, the
     xxhash64 of the text. Other columns are ignored. Equal sets are compared
     once. Two sets can only be similar if their rarest n-grams meet, so those
-    form the blocks. In each block all sets are first compared with one pivot;
+    form the blocks, and only if their parity sketches are close, so texts are
+    fetched for such pairs alone. In each block all sets are first compared with one pivot;
     then only pairs that aren't connected yet. Documents without words stand
     alone, and so do rows whose doc_id is null where no group holds an id.
     """
@@ -149,16 +167,18 @@ def jaccard_components(documents: DataFrame, size: int = 5, percent: int = 80) -
                 grams = ngrams(text, size)
                 order = np.lexsort((grams, counts.value[(grams % np.uint64(COUNTERS)).astype(np.int64)]))
                 rarest = grams[order[:len(grams) - -(-percent * len(grams) // 100) + 1]]
-                rows.append((len(grams), _set_id(grams) if len(grams) else None, rarest.view(np.int64)))
-            out = pd.DataFrame(rows, columns=["n_shingles", "set_id", "rarest"], dtype=object)
+                rows.append((len(grams), _set_id(grams) if len(grams) else None, rarest.view(np.int64), parity_sketch(grams)))
+            out = pd.DataFrame(rows, columns=["n_shingles", "set_id", "rarest", "sketch"], dtype=object)
             out.insert(0, "doc_id", batch["doc_id"].astype("Int64").array)
             out.insert(1, "version", batch["version"])
             yield out.astype({"n_shingles": "int64", "set_id": "Int64"})
 
     described = cut_lineage(documents.withColumn("version", F.xxhash64("text")).mapInPandas(
-        describe, "doc_id long, version long, n_shingles long, set_id long, rarest array<long>"))
+        describe, "doc_id long, version long, n_shingles long, set_id long, rarest array<long>, sketch array<long>"))
     distinct = described.filter("set_id IS NOT NULL").dropDuplicates(["set_id"])
-    examples = cut_lineage(distinct.select("set_id", "version", F.coalesce("doc_id", F.lit(0)).alias("of")))
+    sets = cut_lineage(distinct.select("set_id", "version", F.coalesce("doc_id", F.lit(0)).alias("of"),
+                                       F.struct(F.col("n_shingles").alias("n"), "sketch").alias("s")))
+    examples, sketches = sets.select("set_id", "version", "of"), sets.select("set_id", "s")
     blocks = distinct.select(F.explode("rarest").alias("gram"), "set_id", F.col("n_shingles").alias("n"))
     pivots = blocks.groupBy("gram").agg(F.min(F.struct("set_id", "n")).alias("p"), F.max("set_id").alias("last")).filter(
         "p.set_id < last")
@@ -166,19 +186,23 @@ def jaccard_components(documents: DataFrame, size: int = 5, percent: int = 80) -
     blocks = cut_lineage(blocks.join(pivots.select("gram", "p"), "gram"))
     similar_size = "100 * least({0}, {1}) >= " + str(percent) + " * greatest({0}, {1})"
     pairs = blocks.filter("set_id > p.set_id AND " + similar_size.format("n", "p.n")).select(
-        F.col("set_id").alias("a"), F.col("p.set_id").alias("b"))
+        F.col("set_id").alias("a"), F.col("p.set_id").alias("b")).distinct()
+    for end in ("a", "b"):  # unique on the right, so Spark can split the pairs of a frequent pivot
+        pairs = pairs.join(sketches.select(F.col("set_id").alias(end), F.col("s").alias(f"s_{end}")), end)
+    pairs = pairs.filter(_may_be_similar("s_a", "s_b", percent)).select("a", "b")
 
-    links = _links(pairs, documents, examples, size, percent)
+    links = _links(cut_lineage(pairs), documents, examples, size, percent)
     roots = connected_components(links)
 
     placed = spread_join(blocks, examples.join(roots, examples["set_id"] == roots["node"], "left").select(
         "set_id", F.coalesce("root", "set_id").alias("root")), "set_id", F.hash("gram"))
     placed = cut_lineage(placed.select("gram", "set_id", "n", "root"))
     mixed = placed.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-    open_blocks = cut_lineage(placed.join(mixed.select("gram"), "gram", "left_semi"))
+    open_blocks = cut_lineage(placed.join(mixed.select("gram"), "gram", "left_semi").join(sketches, "set_id"))
     x, y = open_blocks.alias("x"), open_blocks.alias("y")
     rest = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.set_id") > F.col("y.set_id"))
-                  & (F.col("x.root") != F.col("y.root")) & F.expr(similar_size.format("x.n", "y.n")))
+                  & (F.col("x.root") != F.col("y.root")) & F.expr(similar_size.format("x.n", "y.n"))
+                  & _may_be_similar("x.s", "y.s", percent))
     rest = rest.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
     roots = connected_components(links.unionByName(_links(rest, documents, examples, size, percent)))
 

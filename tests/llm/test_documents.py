@@ -1,6 +1,7 @@
 """Document operators against brute-force versions on small made-up texts."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -70,6 +71,27 @@ def test_block_product_matches_plain_sets():
         assert jaccard.similar_rows(block, right, percent).tolist() == expected
 
 
+def test_parity_sketches_never_overstate_a_difference():
+    rnd = np.random.default_rng(3)
+    for size in (1, 40, 3000):
+        x, y = (np.unique(rnd.integers(0, 1 << 63, size, np.uint64) << np.uint64(1)) for _ in range(2))
+        y = np.unique(np.concatenate([x[:size * 9 // 10], y[:size // 5]]))
+        bits = np.bitwise_count(jaccard.parity_sketch(x) ^ jaccard.parity_sketch(y)).sum()
+        assert bits <= len(np.setxor1d(x, y))
+    assert not jaccard.parity_sketch(np.empty(0, np.uint64)).any()
+
+
+def test_texts_are_only_fetched_for_pairs_that_may_be_similar(make_documents, monkeypatch):
+    """Texts that share whole passages meet in many blocks, but too few of their words agree."""
+    passages = [" ".join(f"p{i}w{k}" for k in range(20)) for i in range(7)]
+    rows = list(enumerate(" ".join(parts) for parts in itertools.combinations(passages, 4)))
+    compared, links = [], jaccard._links
+    monkeypatch.setattr(jaccard, "_links", lambda pairs, *rest: compared.append(pairs.count()) or links(pairs, *rest))
+    found = jaccard.jaccard_components(make_documents(rows), 3, 90).collect()
+    assert compared == [0, 0] and all(r["component_id"] == r["doc_id"] for r in found)
+
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 @pytest.mark.parametrize("per_range", [300, 500_000])
 def test_repeats_match_a_count_of_all_substrings(make_documents, monkeypatch, keep_first, per_range):
