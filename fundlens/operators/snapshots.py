@@ -21,6 +21,9 @@ from fundlens.schemas import (DEPOSIT_BOOK, LOAN_BOOK, MAX_TEXT, SNAPSHOT, SNAPS
 from fundlens.sources.lines import LineCatalog
 
 
+VALUES = [c for c in SNAPSHOT_COLUMNS if c not in (*SNAPSHOT_KEY, "extract_ts")]
+
+
 def unify_books(deposits: DataFrame, loans: DataFrame) -> DataFrame:
     """Stack both raw feeds into one frame with ``book`` and ``transfer_rate``."""
     dp = deposits.select(
@@ -66,14 +69,14 @@ def latest_versions(raw: DataFrame) -> DataFrame:
     copies, reaches the shuffle as one partial row per task, so no task
     ever receives a hot key whole.
     """
-    others = [c for c in SNAPSHOT_COLUMNS if c not in SNAPSHOT_KEY]
-    row = F.struct(*others)
+    row = F.struct(*VALUES)
     reduced = (raw.where(F.col("account_id").isNotNull())
                   .groupBy(*SNAPSHOT_KEY)
                   .agg(F.max(F.struct(F.col("extract_ts").alias("t"), row.alias("r"))).alias("_hi"),
                        F.min(F.struct(time_to(F.col("extract_ts")).alias("t"), row.alias("r"))).alias("_lo")))
     return reduced.select(
-        *[F.col(c) if c in SNAPSHOT_KEY else F.col(f"_hi.r.{c}").alias(c) for c in SNAPSHOT_COLUMNS],
+        *[F.col(f"_hi.r.{c}").alias(c) if c in VALUES else F.col("_hi.t" if c == "extract_ts" else c).alias(c)
+          for c in SNAPSHOT_COLUMNS],
         (~F.col("_hi.r").eqNullSafe(F.col("_lo.r"))).alias("conflict"))
 
 
@@ -103,9 +106,13 @@ def check_versions(versions: DataFrame, catalog: LineCatalog, keep: list[str] |
 
 
 def version_schema() -> T.StructType:
-    """Columns of the version state: per key the latest extract time and the least and greatest row at that time."""
+    """Columns of the version state: per key the latest extract time and the values at that time.
+
+    ``hi`` is the greatest row; ``lo`` is the least one, NULL where all rows are alike.
+    """
+    row = T.StructType([SNAPSHOT[c] for c in VALUES])
     return T.StructType([SNAPSHOT[c] for c in SNAPSHOT_KEY] + [
-        SNAPSHOT["extract_ts"], T.StructField("lo", SNAPSHOT), T.StructField("hi", SNAPSHOT)])
+        SNAPSHOT["extract_ts"], T.StructField("lo", row), T.StructField("hi", row)])
 
 
 def fold_versions(versions: DataFrame) -> DataFrame:
@@ -117,14 +124,14 @@ def fold_versions(versions: DataFrame) -> DataFrame:
     """
     folded = versions.groupBy(*SNAPSHOT_KEY).agg(
         F.max(F.struct(F.col("extract_ts").alias("t"), F.col("hi").alias("r"))).alias("_hi"),
-        F.min(F.struct(time_to(F.col("extract_ts")).alias("t"), F.col("lo").alias("r"))).alias("_lo"))
-    return folded.select(*SNAPSHOT_KEY, F.col("_hi.t").alias("extract_ts"), F.col("_lo.r").alias("lo"),
-                         F.col("_hi.r").alias("hi"))
+        F.min(F.struct(time_to(F.col("extract_ts")).alias("t"), F.coalesce("lo", "hi").alias("r"))).alias("_lo"))
+    return folded.select(*SNAPSHOT_KEY, F.col("_hi.t").alias("extract_ts"),
+                         F.when(F.col("_lo.r") != F.col("_hi.r"), F.col("_lo.r")).alias("lo"), F.col("_hi.r").alias("hi"))
 
 
 def raw_versions(raw: DataFrame) -> DataFrame:
     """Version-state rows of a raw batch; rows without an account have no key and are left out."""
-    row = F.struct(*SNAPSHOT_COLUMNS)
+    row = F.struct(*VALUES)
     return fold_versions(raw.where(F.col("account_id").isNotNull())
                             .select(*SNAPSHOT_KEY, "extract_ts", row.alias("lo"), row.alias("hi")))
 
@@ -132,8 +139,8 @@ def raw_versions(raw: DataFrame) -> DataFrame:
 def merged_from_versions(state: DataFrame, catalog: LineCatalog) -> MergedSnapshots:
     """Clean and rejected rows of a version state, by the rules of the batch merge."""
     return check_versions(state.select(
-        *[F.col(c) if c in SNAPSHOT_KEY else F.col(f"hi.{c}").alias(c) for c in SNAPSHOT_COLUMNS],
-        (~F.col("lo").eqNullSafe(F.col("hi"))).alias("conflict")), catalog)
+        *[F.col(f"hi.{c}").alias(c) if c in VALUES else F.col(c) for c in SNAPSHOT_COLUMNS],
+        (~F.coalesce("lo", "hi").eqNullSafe(F.col("hi"))).alias("conflict")), catalog)
 
 
 def clean_rows(deposits: DataFrame, loans: DataFrame, catalog: LineCatalog) -> DataFrame:

@@ -31,14 +31,16 @@ class SnapshotTable:
     """Versions, quarantine and derived tables of one or both books.
 
     ``derive`` names further tables and how to get their rows from the merged
-    rows of the touched dates.
+    rows of the touched dates, one by one; those of ``totals`` add rows up.
     """
 
     def __init__(self, spark: SparkSession, path: str, catalog: LineCatalog,
-                 derive: dict[str, Callable[[MergedSnapshots], DataFrame]] | None = None):
+                 derive: dict[str, Callable[[MergedSnapshots], DataFrame]] | None = None,
+                 totals: dict[str, Callable[[MergedSnapshots], DataFrame]] | None = None):
         self.tables = VersionedStore(spark, path)
         self.catalog = catalog
-        self.derive = {"quarantine": lambda merged: merged.rejected} | (derive or {})
+        self.totals = totals or {}
+        self.derive = {"quarantine": lambda merged: merged.rejected} | (derive or {}) | self.totals
 
     def apply(self, batch: DataFrame) -> None:
         """Take in a batch of unified raw rows."""
@@ -49,13 +51,14 @@ class SnapshotTable:
         dates, layers = incoming.partitions, tables.layers("versions")
         if dates:
             state = tables.read("versions", schema, staged=incoming)
-            if any(d in layers for d in dates):
+            known = any(d in layers for d in dates)
+            if known:
                 state = cut_lineage(fold_versions(tables.read("versions", schema, dates).unionByName(state)))
             if any(layers.get(d, 0) >= MAX_LAYERS for d in dates):
                 incoming = tables.stage("versions", state)
             merged = merged_from_versions(state, self.catalog)
             for name, rows in self.derive.items():
-                part = tables.stage(name, rows(merged))
+                part = tables.stage(name, rows(merged), in_place=not known and name not in self.totals)
                 # a touched date that has no rows left must lose its old ones
                 staged.append(part)
         gone = {name: [d for d in dates if d not in next(s.partitions for s in staged if s.table == name)]
@@ -64,7 +67,13 @@ class SnapshotTable:
 
     def merged(self) -> MergedSnapshots:
         """Clean and rejected rows of everything taken in so far."""
-        return merged_from_versions(fold_versions(self.tables.read("versions", version_schema())), self.catalog)
+        tables, schema, layers = self.tables, version_schema(), self.tables.layers("versions")
+        several = [d for d, n in layers.items() if n > 1]
+        # one batch holds each key once, so only dates of several batches need a merge
+        state = tables.read("versions", schema, [d for d in layers if d not in set(several)])
+        if several:
+            state = state.unionByName(fold_versions(tables.read("versions", schema, several)))
+        return merged_from_versions(state, self.catalog)
 
     def quarantine(self) -> DataFrame:
         """Every rejected key and every row without an account, with the reasons."""

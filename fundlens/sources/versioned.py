@@ -65,15 +65,19 @@ class VersionedStore:
         """For each table and partition, the folders that hold its rows."""
         return self._record(version).get("tables", {})
 
-    def stage(self, table: str, rows: DataFrame, append: bool = False, dated: bool = True) -> Staged:
+    def stage(self, table: str, rows: DataFrame, append: bool = False, dated: bool = True,
+              in_place: bool = False) -> Staged:
         """Write rows beside the current ones.  Once committed they replace the partitions they touch, or join them.
 
         Tables are split by ``process_dt`` unless ``dated`` is off.  The rebalance hint splits a date with very
-        many rows over several tasks and files, and merges small ones.
+        many rows over several tasks and files, and merges small ones. Rows that were read from a dated table and
+        only filtered or mapped already lie together by date: ``in_place`` writes them without moving them.
         """
         load = f"v{uuid.uuid4().hex}"
         folder = f"{self.path}/{table}/load={load}"
-        if dated:
+        if dated and in_place:
+            rows.write.partitionBy("process_dt").parquet(folder)
+        elif dated:
             # every date costs a file, so even a small table is worth several tasks
             conf, key = rows.sparkSession.conf, "spark.sql.adaptive.coalescePartitions.minPartitionSize"
             before = conf.get(key)
@@ -82,10 +86,9 @@ class VersionedStore:
                 rows.hint("rebalance", F.col("process_dt")).write.partitionBy("process_dt").parquet(folder)
             finally:
                 conf.set(key, before)
-            found = tuple(n for n in self._names(folder) if n.startswith("process_dt="))
         else:
             rows.write.parquet(folder)
-            found = (WHOLE,)
+        found = tuple(n for n in self._names(folder) if n.startswith("process_dt=")) if dated else (WHOLE,)
         return Staged(table, load, found, append)
 
     def commit(self, *staged: Staged, drop: dict[str, Iterable[date | str]] | None = None) -> int:

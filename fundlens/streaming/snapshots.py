@@ -26,7 +26,7 @@ def snapshot_table(spark: SparkSession, path: str, catalog: LineCatalog, with_po
     """The snapshot table that a stream keeps under ``path``."""
     def positions(merged):
         return all_positions(reused(position_partials(merged.clean, catalog)), catalog)
-    return SnapshotTable(spark, path, catalog, {"positions": positions} if with_positions else None)
+    return SnapshotTable(spark, path, catalog, totals={"positions": positions} if with_positions else None)
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:

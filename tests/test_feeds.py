@@ -90,3 +90,15 @@ def test_reports_see_reloaded_tables_in_the_same_session(spark, sf_small, odd_di
         assert sorted(spark_rows(cached)) == sorted(spark_rows(uncached))
         totals.append(cached.groupBy().sum("acct_cnt").first()[0])
     assert totals[0] != totals[1]
+
+
+def test_dates_of_one_batch_are_read_without_a_merge(spark, odd_dir, scratch_dir):
+    """Each batch holds a key once, so only dates that came in several batches are merged again."""
+    data = FundingData(spark, odd_dir)
+    table = feeds.SnapshotTable(spark, scratch_dir, data.catalog)
+    late = F.col("extract_ts") >= "2023-07-01"
+    for batch, merges in ((data.raw.where(~late), False), (data.raw.where(late), True)):
+        table.apply(batch)
+        plan = table.merged().clean._jdf.queryExecution().sparkPlan().toString()
+        assert ("Aggregate" in plan) == merges
+    assert sorted(spark_rows(table.merged().clean), key=str) == sorted(spark_rows(data.clean), key=str)
