@@ -76,18 +76,18 @@ class VersionedStore:
         load = f"v{uuid.uuid4().hex}"
         folder = f"{self.path}/{table}/load={load}"
         if dated and in_place:
-            rows.write.partitionBy("process_dt").parquet(folder)
+            rows.write.partitionBy("process_dt").parquet(folder, compression="zstd")
         elif dated:
             # every date costs a file, so even a small table is worth several tasks
             conf, key = rows.sparkSession.conf, "spark.sql.adaptive.coalescePartitions.minPartitionSize"
             before = conf.get(key)
             conf.set(key, "1KB")
             try:
-                rows.hint("rebalance", F.col("process_dt")).write.partitionBy("process_dt").parquet(folder)
+                rows.hint("rebalance", F.col("process_dt")).write.partitionBy("process_dt").parquet(folder, compression="zstd")
             finally:
                 conf.set(key, before)
         else:
-            rows.write.parquet(folder)
+            rows.write.parquet(folder, compression="zstd")
         found = tuple(n for n in self._names(folder) if n.startswith("process_dt=")) if dated else (WHOLE,)
         return Staged(table, load, found, append)
 
