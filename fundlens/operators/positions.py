@@ -100,8 +100,9 @@ def balance_weighted_rates(clean: DataFrame, catalog: LineCatalog) -> DataFrame:
         return [F.sum(F.when(both, F.col(rate) * bal)).alias(f"{rate}_num"),
                 F.sum(F.when(both, bal)).alias(f"{rate}_den")]
 
-    parts = rows.groupBy("process_dt", "book", "line_id", "segment_id").agg(
-        *weighted("interest_rate"), *weighted("transfer_rate"))
+    from fundlens.operators.summary import reused
+    parts = reused(rows.groupBy("process_dt", "book", "line_id", "segment_id").agg(
+        *weighted("interest_rate"), *weighted("transfer_rate")))
     sums = [F.sum(c).alias(c) for c in ("interest_rate_num", "interest_rate_den",
                                         "transfer_rate_num", "transfer_rate_den")]
     tenor = parts.groupBy("process_dt", "book", F.col("line_id").alias("funding_id")).agg(*sums)

@@ -13,18 +13,22 @@ from fundlens.operators.classify import with_lines
 from fundlens.operators.intervals import yearly_to_money
 from fundlens.operators.positions import balance_weighted_rates
 from fundlens.operators.report import month_end_funding_pack
+from fundlens.operators.summary import reused
 from fundlens.schemas import WIDE_AMOUNT
 from fundlens.sources.lines import LineCatalog
 
 RATE = "decimal(12,6)"
 
 
-def new_business_rates(clean: DataFrame, catalog: LineCatalog) -> DataFrame:
+def new_business_rates(clean: DataFrame, catalog: LineCatalog, weighted: DataFrame | None = None) -> DataFrame:
     """Rates of the accounts opened in each month, per line, beside the rate of the stock at the month's end.
 
     An account is new in the month of its first row if it was opened in it, and
-    counts as that row describes it.
+    counts as that row describes it.  ``weighted`` takes the rates of the stock
+    (``balance_weighted_rates``) where they have been worked out already.
     """
+    if weighted is None:
+        weighted = reused(balance_weighted_rates(clean, catalog))
     rows = with_lines(clean, catalog)
     first = rows.groupBy("book", "account_id").agg(
         F.min(F.struct("process_dt", "open_date", "line_id", "balance", "interest_rate")).alias("r")).select("book", "r.*")
@@ -34,10 +38,10 @@ def new_business_rates(clean: DataFrame, catalog: LineCatalog) -> DataFrame:
         month_start("process_dt").alias("month"), "book", F.col("line_id").cast("int").alias("funding_id")).agg(
         F.count(F.lit(1)).alias("accounts"), F.coalesce(wide_sum("balance"), F.lit(0)).cast(WIDE_AMOUNT).alias("balance"),
         F.round(F.try_divide(F.sum(F.col("interest_rate") * amount), F.sum(F.when(rated, amount))), 6).cast(RATE).alias("new_rate"))
-    ends = clean.groupBy("book", month_start("process_dt").alias("month")).agg(F.max("process_dt").alias("process_dt"))
-    at_ends = clean.join(F.broadcast(ends.select("book", "process_dt")), ["book", "process_dt"], "left_semi")  # a row a month
-    stock = balance_weighted_rates(at_ends, catalog).select(
-        month_start("process_dt").alias("month"), "book", "funding_id", F.col("weighted_rate").alias("stock_rate"))
+    # Every date with rows has some in `weighted`, a few dozen, so the ends of the months need no pass over the accounts.
+    ends = weighted.groupBy("book", month_start("process_dt").alias("month")).agg(F.max("process_dt").alias("process_dt"))
+    stock = weighted.join(F.broadcast(ends), ["book", "process_dt"]).select(
+        "month", "book", "funding_id", F.col("weighted_rate").alias("stock_rate"))
     return new.join(stock, ["month", "book", "funding_id"], "left")
 
 
@@ -87,18 +91,20 @@ def interest_outlook(clean: DataFrame, catalog: LineCatalog, shock: Decimal = De
     mature on the same day behave alike, so they are added up before the
     months are spread out.
     """
-    dates = clean.groupBy("process_dt").agg(F.count_distinct("book").alias("books")).where("books = 2")
+    weighted = reused(balance_weighted_rates(clean, catalog))
+    dates = weighted.groupBy("process_dt").agg(F.count_distinct("book").alias("books")).where("books = 2")
     today = dates.agg(F.max("process_dt").alias("process_dt"))
     rate, balance = F.col("interest_rate"), F.coalesce(F.col("balance").cast("decimal(20,0)"), F.lit(0))
     start = F.add_months(month_start("process_dt"), 1)
     # maturities before the first day or after the last one need no day of their own
     turn = F.least(F.greatest("maturity_date", start), F.add_months(start, months))
-    groups = with_lines(clean.join(F.broadcast(today), "process_dt"), catalog).groupBy(
+    # a filter by value, unlike a join, is applied before the feeds are merged
+    groups = with_lines(clean.where(F.col("process_dt") == today.scalar()), catalog).groupBy(
         "process_dt", "book", F.col("line_id").cast("int").alias("funding_id"),
         F.when(F.col("maturity_date").isNotNull(), turn).alias("turn")).agg(
         F.coalesce(F.sum(balance * rate), F.lit(0)).cast("decimal(38,6)").alias("own"),
         F.coalesce(F.sum(F.when(rate.isNotNull(), balance)), F.lit(0)).cast("decimal(30,0)").alias("held"))
-    offered = new_business_rates(clean, catalog).where("new_rate IS NOT NULL").join(
+    offered = new_business_rates(clean, catalog, weighted).where("new_rate IS NOT NULL").join(
         F.broadcast(today), F.col("month") <= F.col("process_dt")).groupBy("book", "funding_id").agg(
         F.max(F.struct("month", "new_rate"))["new_rate"].alias("offered"))
     first = F.add_months(month_start("process_dt"), 1)

@@ -60,3 +60,14 @@ def test_rate_bridge_adds_up_to_the_change_of_the_book(spark, sf_small):
     half = Fraction(1, 2_000_000)
     assert all(abs(Fraction(x) - y) <= half for r in found
                for x, y in zip((r.repricing, r.mix), expected[r.process_dt, r.book, r.funding_id]))
+
+
+def test_outlook_merges_only_the_rows_of_its_date(spark, sf_small):
+    """The filter on the latest date stands right above the feeds, below their merge."""
+    nodes, filtered = [E.interest_outlook(spark, sf_small)._jdf.queryExecution().optimizedPlan()], []
+    for node in nodes:
+        below = [node.children().apply(i) for i in range(node.children().size())]
+        nodes += below
+        if node.nodeName() == "Filter" and "scalar-subquery" in node.condition().toString():
+            filtered += [child.nodeName() for child in below]
+    assert filtered and all("Relation" in name for name in filtered)
