@@ -10,7 +10,9 @@ table constraint are quarantined with their reason.
 
 from __future__ import annotations
 
+import operator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,9 @@ from fundlens.sources.lines import LineCatalog
 
 
 VALUES = [c for c in SNAPSHOT_COLUMNS if c not in (*SNAPSHOT_KEY, "extract_ts")]
+# Merges sort by the key. Spark compares the first column as a number and looks at whole rows only where it is equal,
+# so the column with the most values comes first; rows of one account also compress well beside each other.
+MERGE_ORDER = ["account_id", "process_dt", "book"]
 
 
 def unify_books(deposits: DataFrame, loans: DataFrame) -> DataFrame:
@@ -71,7 +76,7 @@ def latest_versions(raw: DataFrame) -> DataFrame:
     """
     row = F.struct(*VALUES)
     reduced = (raw.where(F.col("account_id").isNotNull())
-                  .groupBy(*SNAPSHOT_KEY)
+                  .groupBy(*MERGE_ORDER)
                   .agg(F.max(F.struct(F.col("extract_ts").alias("t"), row.alias("r"))).alias("_hi"),
                        F.min(F.struct(time_to(F.col("extract_ts")).alias("t"), row.alias("r"))).alias("_lo")))
     return reduced.select(
@@ -96,12 +101,12 @@ def merge_snapshot_corrections(raw: DataFrame, catalog: LineCatalog) -> MergedSn
 def check_versions(versions: DataFrame, catalog: LineCatalog, keep: list[str] | None = None) -> MergedSnapshots:
     """Split latest rows with their ``conflict`` mark into clean rows and quarantined ones; ``keep`` adds columns."""
     columns = [*SNAPSHOT_COLUMNS, *(keep or [])]
-    failures = [F.when(F.col("conflict"), F.lit("conflicting_versions"))]
-    failures += [F.when(cond, F.lit(name)) for name, cond in row_rule_failures(catalog)]
-    checked = versions.withColumn("reasons", F.filter(F.array(*failures), lambda r: r.isNotNull()))
-    clean = checked.where(F.size("reasons") == 0).select(*columns)
-    rejected = (checked.where(F.size("reasons") > 0)
-                       .select(*columns, F.array_join("reasons", ",").alias("reason")))
+    rules = [("conflicting_versions", F.col("conflict")), *row_rule_failures(catalog)]
+    # Nearly every row is clean, so plain conditions decide that and only the others get a list of reasons.
+    failing = reduce(operator.or_, (F.coalesce(failed, F.lit(False)) for _, failed in rules))
+    clean = versions.where(~failing).select(*columns)
+    reasons = F.array_compact(F.array(*(F.when(failed, F.lit(name)) for name, failed in rules)))
+    rejected = versions.where(failing).select(*columns, F.array_join(reasons, ",").alias("reason"))
     return MergedSnapshots(clean=clean, rejected=rejected)
 
 
@@ -122,7 +127,7 @@ def fold_versions(versions: DataFrame) -> DataFrame:
     versions are batched and however often a batch is applied.  It combines
     on the map side, so a hot key or a flood of copies never reaches one task.
     """
-    folded = versions.groupBy(*SNAPSHOT_KEY).agg(
+    folded = versions.groupBy(*MERGE_ORDER).agg(
         F.max(F.struct(F.col("extract_ts").alias("t"), F.col("hi").alias("r"))).alias("_hi"),
         F.min(F.struct(time_to(F.col("extract_ts")).alias("t"), F.coalesce("lo", "hi").alias("r"))).alias("_lo"))
     return folded.select(*SNAPSHOT_KEY, F.col("_hi.t").alias("extract_ts"),
