@@ -18,9 +18,9 @@ from fundlens.functions.rules import month_start
 from fundlens.operators.classify import with_lines
 from fundlens.operators.positions import MEASURES, PARTIAL_KEYS
 from fundlens.operators.quality import last_good_runs
-from fundlens.operators.snapshots import check_versions, time_to
-from fundlens.schemas import (DEPOSIT_BOOK, LOAN_BOOK, MTD_AVERAGE, SNAPSHOT_COLUMNS, SNAPSHOT_KEY, SUMMARY_RATE,
-                              WIDE_AMOUNT)
+from fundlens.operators.snapshots import MERGE_ORDER, VALUES, check_versions
+from fundlens.operators.summary import reused
+from fundlens.schemas import (DEPOSIT_BOOK, LOAN_BOOK, MTD_AVERAGE, SNAPSHOT_COLUMNS, SUMMARY_RATE, WIDE_AMOUNT)
 from fundlens.sources.lines import UNKNOWN_ID, LineCatalog
 
 FIGURES = ["balance", "avg_balance_mtd", "acct_cnt", "interest_rate", "vof_cof_rate"]
@@ -28,12 +28,14 @@ FIGURES = ["balance", "avg_balance_mtd", "acct_cnt", "interest_rate", "vof_cof_r
 
 def version_intervals(raw: DataFrame) -> DataFrame:
     """Every version of every account and date, with the time until which it was the latest."""
-    row = F.struct(*[c for c in SNAPSHOT_COLUMNS if c not in (*SNAPSHOT_KEY, "extract_ts")])
-    keys = [*SNAPSHOT_KEY, "extract_ts"]
+    keys = [*MERGE_ORDER, "extract_ts"]
+    row = F.struct(*VALUES)
     versions = raw.where(F.col("account_id").isNotNull()).groupBy(*keys).agg(F.max(row).alias("hi"), F.min(row).alias("lo"))
-    following = F.lead("extract_ts").over(Window.partitionBy(*SNAPSHOT_KEY).orderBy("extract_ts"))
-    return versions.select(*[F.col(c) if c in keys else F.col(f"hi.{c}").alias(c) for c in SNAPSHOT_COLUMNS],
-                           (~F.col("hi").eqNullSafe(F.col("lo"))).alias("conflict"), following.alias("until"))
+    # The least row is only needed for the comparison, so it isn't moved on to the window.
+    versions = versions.select(*keys, "hi", (~F.col("hi").eqNullSafe(F.col("lo"))).alias("conflict"))
+    following = F.lead("extract_ts").over(Window.partitionBy(*MERGE_ORDER).orderBy("extract_ts"))
+    return versions.withColumn("until", following).select(
+        *[F.col(f"hi.{c}").alias(c) if c in VALUES else F.col(c) for c in SNAPSHOT_COLUMNS], "conflict", "until")
 
 
 def _dated_entries(raw: DataFrame, times: DataFrame, catalog: LineCatalog) -> DataFrame:
@@ -44,7 +46,8 @@ def _dated_entries(raw: DataFrame, times: DataFrame, catalog: LineCatalog) -> Da
     versions = version_intervals(raw).join(times, month_start("process_dt") == F.col("month"))
 
     def seen_from(ts: Column) -> Column:
-        return F.size(F.filter("times", lambda t: t < ts))
+        # most rows came before the month's first run, which needs no look at the others
+        return F.when(ts <= F.get("times", F.lit(0)), F.lit(0)).otherwise(F.size(F.filter("times", lambda t: t < ts)))
 
     placed = versions.withColumn("enters", seen_from(F.col("extract_ts"))).withColumn(
         "leaves", F.when(F.col("until").isNotNull(), seen_from(F.col("until"))))
@@ -111,13 +114,13 @@ def as_of_last_run(raw: DataFrame, run_log: DataFrame, catalog: LineCatalog) ->
     """
     runs = last_good_runs(run_log).withColumn("month", month_start("process_dt"))
     times = runs.groupBy("month").agg(F.sort_array(F.collect_set("last_ok")).alias("times"))
-    entries = _dated_entries(raw, times, catalog)
+    entries = reused(_dated_entries(raw, times, catalog))  # a few dozen rows a day; without it each check reads the feeds again
     place = F.array_position("times", F.col("last_ok")).cast("int") - 1
     views = runs.join(times, "month").select(
         F.col("process_dt").alias("report_dt"), "month", F.explode(F.array(
             F.struct(F.lit("published").alias("side"), place.alias("upto")),
             F.struct(F.lit("current").alias("side"), F.size("times").alias("upto")))).alias("v")).select("report_dt", "month", "v.*")
-    seen = (entries.withColumn("month", month_start("process_dt")).join(views, "month")
+    seen = reused(entries.withColumn("month", month_start("process_dt")).join(views, "month")
                    .where((F.col("process_dt") <= F.col("report_dt")) & (F.col("at") <= F.col("upto")))
                    .groupBy("report_dt", "side", *PARTIAL_KEYS).agg(*(F.sum(m).alias(m) for m in MEASURES))
                    .where(F.col("n_rows") > 0))

@@ -62,3 +62,15 @@ def assert_same_rows(spark_df, con, sql, ordered=False):
         f"rows: spark {len(got)} duckdb {len(want)}; missing {missing[:5]}; extra {extra[:5]}")
     if ordered:
         assert got == want
+
+
+def counting_rows(frame):
+    """The same frame, and an accumulator of the rows that were worked out for it, passes over them added up."""
+    passed = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            passed.add(batch.num_rows)
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema), passed

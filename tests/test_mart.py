@@ -9,12 +9,12 @@ from fundlens import entrypoints as E
 from fundlens.context import FundingData
 from fundlens.operators import summary
 from fundlens.operators.quality import days_needing_rerun
-from fundlens.operators.restatements import as_of_last_run
+from fundlens.operators.restatements import as_of_last_run, published_restatements
 from fundlens.operators.snapshots import merge_snapshot_corrections
 from fundlens.plans import jobs
 from fundlens.plans.mart import ReportingMart
 from fundlens.plans.store import SummaryStore
-from tests.oracle import spark_rows
+from tests.oracle import counting_rows, spark_rows
 
 
 @pytest.fixture(scope="module")
@@ -75,3 +75,9 @@ def test_stale_dates_are_run_again(spark, data, scratch_dir):
     assert same(store.read().where(~F.col("process_dt").isin(list(refused))), valid)
     again = days_needing_rerun(data.raw, data.inputs.run_log.unionByName(store.read_log()))
     assert {r.process_dt for r in again.collect()} == refused
+
+
+def test_restatements_read_the_feeds_once(data):
+    raw, passed = counting_rows(data.raw)
+    assert published_restatements(raw, data.inputs.run_log, data.catalog).count() > 0
+    assert passed.value == data.raw.count()
