@@ -28,6 +28,8 @@ def new_business_rates(clean: DataFrame, catalog: LineCatalog, weighted: DataFra
     (``balance_weighted_rates``) where they have been worked out already.
     """
     if weighted is None:
+        # both the stock and the first rows need every clean row: keep them, so that the feeds are merged once
+        clean = reused(clean.drop("customer_id", "close_date", "extract_ts"))
         weighted = reused(balance_weighted_rates(clean, catalog))
     rows = with_lines(clean, catalog)
     first = rows.groupBy("book", "account_id").agg(

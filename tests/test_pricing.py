@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from fundlens import entrypoints as E
 from fundlens.context import FundingData
 from fundlens.operators.classify import with_lines
-from fundlens.operators.pricing import month_end_rate_bridge
+from fundlens.operators.pricing import month_end_rate_bridge, new_business_rates
 from fundlens.operators.snapshots import merge_snapshot_corrections
 from fundlens.operators.terms import TermsHistory, account_terms_history, rows_not_restored
 from fundlens.reference_sql import reference_sql
-from tests.oracle import assert_same_rows, duck, spark_rows
+from tests.oracle import assert_same_rows, counting_rows, duck, spark_rows
 
 
 @pytest.mark.parametrize("name", ["account_terms_history", "new_business_rates", "interest_outlook", "loan_vintages"])
@@ -71,3 +71,10 @@ def test_outlook_merges_only_the_rows_of_its_date(spark, sf_small):
         if node.nodeName() == "Filter" and "scalar-subquery" in node.condition().toString():
             filtered += [child.nodeName() for child in below]
     assert filtered and all("Relation" in name for name in filtered)
+
+
+def test_new_business_merges_the_feeds_once(spark, odd_dir):
+    data = FundingData(spark, odd_dir)
+    clean, passed = counting_rows(data.clean)
+    assert new_business_rates(clean, data.catalog).count() > 0
+    assert passed.value == data.clean.count()
