@@ -41,10 +41,13 @@ class RunOutcome:
     failed_dates: dict[date, str] = field(default_factory=dict)
 
 
-def _compute(clean: DataFrame, catalog: LineCatalog, start: date | None, end: date | None):
+def _partials(clean: DataFrame, catalog: LineCatalog, start: date | None, end: date | None) -> DataFrame:
     # the partials are the only stage that reads the facts; once checkpointed, the checks and the
     # rows written are cheap recomputations from them
-    partials = cut_lineage(position_partials(window_rows(clean, start, end), catalog))
+    return cut_lineage(position_partials(window_rows(clean, start, end), catalog))
+
+
+def _compute(partials: DataFrame, catalog: LineCatalog, start: date | None, end: date | None):
     result = summary_from_partials(partials, catalog, start, end, require_classified=True)
     rows = result.rows
     status = {r["process_dt"]: (r["reason"], r["unclassified_rows"])
@@ -76,16 +79,19 @@ def publish_range(store: SummaryStore, clean: DataFrame, catalog: LineCatalog, s
                   end: date | None, procedure: str, requested: date | None = None,
                   only_dates: set[date] | None = None, now: datetime | None = None,
                   log_each_date: bool = True, logged_failures: dict[date, str] | None = None,
-                  clear_refused: set[date] | None = None) -> RunOutcome:
+                  clear_refused: set[date] | None = None, partials: DataFrame | None = None) -> RunOutcome:
     """Compute the summary of a range, replace its valid dates and log one run per date.
 
     Rows and log records become visible together.  Failures already in
     ``logged_failures`` aren't logged again.  A refused date keeps its published
-    rows unless it is in ``clear_refused``.
+    rows unless it is in ``clear_refused``.  ``partials`` takes the position
+    partials of the range's months where they have been worked out already.
     """
     clock = RunClock(now)
     try:
-        rows, status = _compute(clean, catalog, start, end)
+        if partials is None:
+            partials = _partials(clean, catalog, start, end)
+        rows, status = _compute(window_rows(partials, start, end), catalog, start, end)
         if only_dates is not None:
             status = {d: s for d, s in status.items() if d in only_dates}
         good = sorted(d for d, (reason, _) in status.items() if reason is None)
@@ -146,8 +152,11 @@ def resume_backfill(store: SummaryStore, clean: DataFrame, catalog: LineCatalog,
     """
     completeness = {r["process_dt"]: r["complete"] for r in store.date_completeness(catalog.report_ids).collect()}
     done = {d for d, complete in completeness.items() if complete}
+    partials = None
     if start is None or end is None:
-        bounds = window_rows(clean, start, end).agg(F.min("process_dt").alias("a"), F.max("process_dt").alias("b")).first()
+        # They name every date that has rows, and the dates to do are published from them: the feeds are merged once.
+        partials = _partials(clean, catalog, start, end)
+        bounds = partials.agg(F.min("process_dt").alias("a"), F.max("process_dt").alias("b")).first()
         if bounds["a"] is None:
             return RunOutcome(published=store.read())
         start, end = start or bounds["a"], end or bounds["b"]
@@ -157,7 +166,7 @@ def resume_backfill(store: SummaryStore, clean: DataFrame, catalog: LineCatalog,
     logged = store.read_log().where((F.col("procedure_name") == BACKFILL) & ~F.col("is_successful"))
     known = {r["process_dt"]: r["error_log"] for r in logged.orderBy("log_id").collect()}
     return publish_range(store, clean, catalog, min(todo), max(todo), BACKFILL, only_dates=todo, now=now,
-                         logged_failures=known, clear_refused=set(completeness) - done)
+                         logged_failures=known, clear_refused=set(completeness) - done, partials=partials)
 
 
 def publish_report_view(view: DataFrame, path: str) -> DataFrame:

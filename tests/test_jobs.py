@@ -12,7 +12,7 @@ from fundlens.operators import summary
 from fundlens.plans import jobs
 from fundlens.plans.store import SummaryStore
 from fundlens.sources.lines import LineCatalog
-from tests.oracle import spark_rows
+from tests.oracle import counting_rows, spark_rows
 
 
 @pytest.fixture(scope="module")
@@ -109,3 +109,11 @@ def test_resume_rewrites_only_incomplete_dates(spark, data, scratch_dir):
     jobs.resume_backfill(store, data.clean, data.catalog, start, end)
     assert store.read_log().count() == log
     assert dict(store.read_published().select("process_dt", "run_id").distinct().collect()) == after
+
+
+def test_resume_without_a_range_merges_the_feeds_once(spark, data, scratch_dir):
+    days = data.clean.where(F.col("process_dt").between(date(2023, 12, 1), date(2023, 12, 3)))
+    clean, passed = counting_rows(days)
+    outcome = jobs.resume_backfill(SummaryStore(spark, scratch_dir), clean, data.catalog)
+    assert len(outcome.written_dates) == 3
+    assert passed.value == days.count()
