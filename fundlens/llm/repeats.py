@@ -4,7 +4,8 @@ Suffixes are ordered by (a 64-bit code of) their first `length` bytes, then by
 position: a suffix has a previous factor of that length exactly when a smaller
 position with an equal beginning stands before it. The order is split into
 ranges, so no task ever holds more than a share of the suffixes. Stretches
-whose sampled grams occur nowhere else are left out before.
+whose sampled grams occur nowhere else are left out before, and texts are only
+moved where something in them may repeat.
 """
 
 from __future__ import annotations
@@ -14,11 +15,13 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 from .hashing import span_hashes
+from .membership import possible_members
 
 LENGTH = 400
 GRAM = 64
@@ -31,15 +34,17 @@ def substring_hashes(data: bytes, sizes: tuple[int, ...]) -> list[np.ndarray]:
 
 
 def segments(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, ...]:
-    """Runs of suffixes whose first `length` bytes share their smallest gram: (gram, seg, start, count).
+    """Runs of suffixes whose first `length` bytes share their smallest gram: (gram, seg, before, after, start, count).
 
     The place of the smallest gram depends on those bytes alone, so equal
     strings lie at the same distance from equal grams. `seg` identifies all
-    bytes of the run.
+    bytes of the run. A string around the gram holds at least half of the other
+    bytes before it or after it: `before` and `after` identify the gram with
+    these. Where the run is too short on one side, both are those of the other.
     """
     gram_size = min(GRAM, length)
     if len(data) < length:
-        return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int64, np.int64))
+        return tuple(np.empty(0, np.int64) for _ in range(6))
     grams, = substring_hashes(data, (gram_size,))
     width = length - gram_size + 1
     low = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
@@ -53,7 +58,23 @@ def segments(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     start, count, anchor = edges[:-1], np.diff(edges), anchor[edges[:-1]]
     seg = np.array([xxhash.xxh3_64_intdigest(data[s:s + n + length - 1], seed=int(a - s))
                     for s, n, a in zip(start.tolist(), count.tolist(), anchor.tolist())], np.uint64)
-    return grams[anchor].view(np.int64), seg.view(np.int64), start, count
+    half = (length - gram_size + 1) // 2
+    low, high = anchor - half, anchor + gram_size + half
+    before, after = span_hashes(np.frombuffer(data, np.uint8), [
+        (np.maximum(low, 0), anchor + gram_size), (anchor, np.minimum(high, len(data)))])
+    has_before, has_after = low >= start, high <= start + count + length - 1
+    before, after = np.where(has_before, before, after), np.where(has_after, after, before)
+    return grams[anchor].view(np.int64), seg.view(np.int64), before.view(np.int64), after.view(np.int64), start, count
+
+
+def pack_places(places: np.ndarray) -> bytes:
+    """Rising 32-bit numbers as their steps, all lowest bytes first: the other bytes are mostly zero and compress away."""
+    return np.diff(places, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack_places(packed: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+    return np.cumsum(steps, dtype=np.uint32)
 
 
 def _occurrences(documents: DataFrame, length: int) -> DataFrame:
@@ -61,11 +82,12 @@ def _occurrences(documents: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             parts = [segments((text or "").encode(), length) for text in batch["text"]]
             rows = np.repeat(np.arange(len(parts)), [len(gram) for gram, *_ in parts])
-            gram, seg, start, count = (np.concatenate([np.empty(0, np.int64), *column]) for column in (zip(*parts) if parts else [()] * 4))
-            yield pd.DataFrame({"gram": gram, "seg": seg, "doc_id": batch["doc_id"].astype("Int64").array[rows],
+            gram, seg, before, after, start, count = (
+                np.concatenate([np.empty(0, np.int64), *column]) for column in (zip(*parts) if parts else [()] * 6))
+            yield pd.DataFrame({"gram": gram, "seg": seg, "before": before, "after": after, "doc_id": batch["doc_id"].astype("Int64").array[rows],
                                 "version": batch["version"].to_numpy()[rows], "start": start, "suffixes": count})
 
-    return documents.mapInPandas(find, "gram long, seg long, doc_id long, version long, start int, suffixes int")
+    return documents.mapInPandas(find, "gram long, seg long, before long, after long, doc_id long, version long, start int, suffixes int")
 
 
 def _repeated_places(documents: DataFrame, classes: DataFrame, length: int, keep_first: bool) -> DataFrame:
@@ -81,8 +103,9 @@ def _repeated_places(documents: DataFrame, classes: DataFrame, length: int, keep
     wanted = classes.groupBy(owner(F.col("first.doc_id")), F.col("first.version").alias("version")).agg(
         F.sort_array(F.collect_list(F.struct(F.col("first.start").alias("start"), "suffixes", "gram", "seg"))).alias("parts"))
     wanted = cut_lineage(wanted.withColumn("block", F.pmod(F.xxhash64("owner", "version"), F.lit(count))))
-    texts = documents.select(owner(F.col("doc_id")), "version", "text").join(wanted, ["owner", "version"]).dropDuplicates(
-        ["owner", "version"])
+    may_hold = possible_members(wanted.select(F.xxhash64("owner", "version")))
+    texts = documents.select(owner(F.col("doc_id")), "version", "text").filter(may_hold(F.xxhash64("owner", "version")))
+    texts = texts.join(wanted, ["owner", "version"]).dropDuplicates(["owner", "version"])
 
     def send(docs: pd.DataFrame) -> pd.DataFrame:
         docs = docs.sort_values(["owner", "version"])
@@ -101,13 +124,13 @@ def _repeated_places(documents: DataFrame, classes: DataFrame, length: int, keep
         edges = np.flatnonzero(np.diff(target[order], prepend=-1, append=-1))
         block = docs["block"].iloc[0]
         rows = [(int(target[order[low]]), block, sent[order[low:high]].tobytes(), owners[first[order[low:high]]].tobytes(),
-                 first[order[low:high]].astype(np.uint32).tobytes(), b"") for low, high in zip(edges, edges[1:])]
+                 pack_places(first[order[low:high]]), b"") for low, high in zip(edges, edges[1:])]
         rows.append((block, block, b"", b"", b"", np.flatnonzero(known).astype(np.uint32).tobytes()))
         return pd.DataFrame(rows, columns=["range", "block", "suffixes", "owners", "places", "known"])
 
     def match(sent: pd.DataFrame) -> pd.DataFrame:
-        suffixes, owners, places = (np.frombuffer(b"".join(sent[name]), kind) for name, kind in (
-            ("suffixes", np.uint64), ("owners", np.int64), ("places", np.uint32)))
+        suffixes, owners = (np.frombuffer(b"".join(sent[name]), kind) for name, kind in (("suffixes", np.uint64), ("owners", np.int64)))
+        places = np.concatenate([unpack_places(packed) for packed in sent["places"]])
         sizes = sent["places"].map(len).to_numpy() // 4
         order = np.lexsort((np.repeat(sent["block"].to_numpy(), sizes), owners, suffixes))
         equal = suffixes[order[1:]] == suffixes[order[:-1]]
@@ -149,12 +172,18 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, keep_first: bool
     carried = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("version"),
                                F.struct(*carry).alias("carried"))
     documents = carried.drop("carried")
-    found = cut_lineage(_occurrences(documents, length))
+    every = _occurrences(documents, length).persist(StorageLevel.MEMORY_AND_DISK)
+    # Most grams occur only once; their segments hold nothing that repeats and go no further.
+    may_repeat = possible_members(every.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram"))
+    found = cut_lineage(every.filter(may_repeat(F.col("gram"))))
+    every.unpersist()
     classes = cut_lineage(found.groupBy("gram", "seg").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "version", "start")).alias("first"),
-        F.first("suffixes").alias("suffixes")))
-    mixed = classes.groupBy("gram").agg(F.min("seg").alias("low"), F.max("seg").alias("high")).filter("low < high")
-    partial = _repeated_places(documents, classes.join(mixed.select("gram"), "gram"), length, keep_first)
+        F.first("suffixes").alias("suffixes"), F.first("before").alias("before"), F.first("after").alias("after")))
+    halves = classes.select("gram", "seg", F.explode(F.array_distinct(F.array("before", "after"))).alias("half"))
+    shared = halves.groupBy("half").agg(F.min("seg").alias("low"), F.max("seg").alias("high")).filter("low < high")
+    alike = halves.join(shared.select("half"), "half").select("gram", "seg").distinct()
+    partial = _repeated_places(documents, classes.drop("before", "after").join(alike, ["gram", "seg"]), length, keep_first)
     decided = cut_lineage(classes.join(partial, ["gram", "seg"], "left").filter("n > 1 OR places IS NOT NULL").select(
         "gram", "seg", "n", "first", "places"))
     cuts = found.join(decided, ["gram", "seg"])  # unique on the right, so Spark can split a frequent segment's rows
@@ -165,7 +194,13 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, keep_first: bool
                        F.coalesce("places", F.array().cast("array<int>")).alias("places")).filter("suffixes > 0 OR size(places) > 0")
     cuts = cuts.groupBy(F.col("doc_id").alias("of"), F.col("version").alias("of_version")).agg(
         F.collect_list(F.struct("start", "suffixes", "places")).alias("cuts"))
-    joined = carried.join(cuts, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version")), "left")
+    cuts = cut_lineage(cuts)
+    may_change = possible_members(cuts.select(F.xxhash64("of", "of_version")))
+    carried = carried.withColumn("changes", may_change(F.xxhash64("doc_id", "version")))
+    joined = carried.filter("changes").join(
+        cuts, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version")), "left").select("doc_id", "text", "carried", "cuts")
+    joined = joined.unionByName(carried.filter("NOT changes").select(
+        "doc_id", "text", "carried", F.lit(None).cast(joined.schema["cuts"].dataType).alias("cuts")))
 
     @F.pandas_udf("kept binary, text string, n_bytes long, n_removed long, n_spans long")
     def cut(texts: pd.Series, cuts: pd.Series) -> pd.DataFrame:
