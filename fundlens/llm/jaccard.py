@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from ..operators.components import connected_components
 from ..operators.skew import spread_join
 from ..session import cut_lineage
 from .hashing import span_hashes
+from .membership import possible_members
 
 COUNTERS = 1 << 20
 SLICES = 64
@@ -21,6 +23,8 @@ CAP = (1 << 31) - 1  # counts only rank the n-grams, so the most common ones may
 SLICE_BITS = 3
 BLOCK_GRAMS = 1 << 20
 SKETCH_BITS = 512
+WIDE_BITS = 4096  # for sets of at least LONG_SET n-grams, which fill a small sketch
+LONG_SET = 1000
 PAIRS_PER_PART = 500
 MAX_BROADCAST_PAIRS = 1_000_000  # about 50 MB; more pairs are joined by a shuffle
 
@@ -48,19 +52,19 @@ def _set_id(grams: np.ndarray) -> int:
     return int.from_bytes(hashlib.md5(grams.tobytes()).digest()[:8], "little", signed=True)
 
 
-def parity_sketch(grams: np.ndarray) -> np.ndarray:
-    """Whether each of SKETCH_BITS hash buckets holds an odd number of n-grams, packed into 64-bit integers.
+def parity_sketch(grams: np.ndarray, bits: int = SKETCH_BITS) -> np.ndarray:
+    """Whether each of `bits` hash buckets holds an odd number of n-grams, packed into 64-bit integers.
 
     An n-gram that only one of two sets has flips one bit, so two sketches never differ in more bits than the sets
     differ in n-grams.
     """
-    buckets = (grams >> np.uint64(65 - SKETCH_BITS.bit_length())).astype(np.int64)
-    return np.packbits((np.bincount(buckets, minlength=SKETCH_BITS) & 1).astype(np.uint8)).view(np.int64)
+    buckets = (grams >> np.uint64(65 - bits.bit_length())).astype(np.int64)
+    return np.packbits((np.bincount(buckets, minlength=bits) & 1).astype(np.uint8)).view(np.int64)
 
 
-def _may_be_similar(x: str, y: str, percent: int) -> Column:
+def _may_be_similar(x: str, y: str, percent: int, bits: int = SKETCH_BITS) -> Column:
     """False only for two sets (columns n and sketch under `x` and `y`) that differ in too many n-grams."""
-    differing = " + ".join(f"bit_count({x}.sketch[{i}] ^ {y}.sketch[{i}])" for i in range(SKETCH_BITS // 64))
+    differing = " + ".join(f"bit_count({x}.sketch[{i}] ^ {y}.sketch[{i}])" for i in range(bits // 64))
     return F.expr(f"{100 + percent} * ({differing}) <= {100 - percent} * ({x}.n + {y}.n)")
 
 
@@ -105,6 +109,13 @@ def similar_rows(block: list[np.ndarray], right: np.ndarray, percent: int) -> np
     return alive
 
 
+def _without_unlike(pairs: DataFrame, wide: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) without those of long sets whose wide sketches (columns set_id and w) differ too much."""
+    for end in ("a", "b"):  # unique on the right, so Spark can split the pairs of a frequent set
+        pairs = pairs.join(wide.select(F.col("set_id").alias(end), F.col("w").alias(f"w_{end}")), end, "left")
+    return pairs.filter(F.coalesce(_may_be_similar("w_a", "w_b", percent, WIDE_BITS), F.lit(True))).select("a", "b")
+
+
 def _links(pairs: DataFrame, documents: DataFrame, examples: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set ids that are similar enough; `examples` names a document of each set.
 
@@ -167,23 +178,30 @@ def jaccard_components(documents: DataFrame, size: int = 5, percent: int = 80) -
                 grams = ngrams(text, size)
                 order = np.lexsort((grams, counts.value[(grams % np.uint64(COUNTERS)).astype(np.int64)]))
                 rarest = grams[order[:len(grams) - -(-percent * len(grams) // 100) + 1]]
-                rows.append((len(grams), _set_id(grams) if len(grams) else None, rarest.view(np.int64), parity_sketch(grams)))
-            out = pd.DataFrame(rows, columns=["n_shingles", "set_id", "rarest", "sketch"], dtype=object)
+                rows.append((len(grams), _set_id(grams) if len(grams) else None, rarest.view(np.int64), parity_sketch(grams),
+                             parity_sketch(grams, WIDE_BITS) if len(grams) >= LONG_SET else None))
+            out = pd.DataFrame(rows, columns=["n_shingles", "set_id", "rarest", "sketch", "wide"], dtype=object)
             out.insert(0, "doc_id", batch["doc_id"].astype("Int64").array)
             out.insert(1, "version", batch["version"])
             yield out.astype({"n_shingles": "int64", "set_id": "Int64"})
 
     described = cut_lineage(documents.withColumn("version", F.xxhash64("text")).mapInPandas(
-        describe, "doc_id long, version long, n_shingles long, set_id long, rarest array<long>, sketch array<long>"))
-    distinct = described.filter("set_id IS NOT NULL").dropDuplicates(["set_id"])
+        describe, "doc_id long, version long, n_shingles long, set_id long, rarest array<long>, sketch array<long>, wide array<long>"))
+    distinct = described.filter("set_id IS NOT NULL").dropDuplicates(["set_id"]).persist(StorageLevel.MEMORY_AND_DISK)
     sets = cut_lineage(distinct.select("set_id", "version", F.coalesce("doc_id", F.lit(0)).alias("of"),
-                                       F.struct(F.col("n_shingles").alias("n"), "sketch").alias("s")))
+                                       F.struct(F.col("n_shingles").alias("n"), "sketch").alias("s"), "wide"))
     examples, sketches = sets.select("set_id", "version", "of"), sets.select("set_id", "s")
+    wide = sets.filter("wide IS NOT NULL").select("set_id", F.struct("s.n", F.col("wide").alias("sketch")).alias("w"))
     blocks = distinct.select(F.explode("rarest").alias("gram"), "set_id", F.col("n_shingles").alias("n"))
-    pivots = blocks.groupBy("gram").agg(F.min(F.struct("set_id", "n")).alias("p"), F.max("set_id").alias("last")).filter(
-        "p.set_id < last")
-    # Most n-grams occur in one set only and leave here. The pivots are unique, so Spark can split a hot n-gram's sets.
-    blocks = cut_lineage(blocks.join(pivots.select("gram", "p"), "gram"))
+    # Most n-grams occur in one set only and leave here.
+    is_shared = possible_members(blocks.groupBy("gram").agg(F.count("*").alias("sets")).filter("sets > 1").select("gram"))
+    blocks = cut_lineage(blocks.filter(is_shared(F.col("gram"))))
+    distinct.unpersist()
+    pivots = blocks.groupBy("gram").agg(F.min(F.struct("set_id", "n")).alias("p"), F.max("set_id").alias("last"),
+                                        F.bit_xor("set_id").alias("members")).filter("p.set_id < last")
+    # Near copies share many rare n-grams, whose blocks hold the same sets: one of these blocks is enough.
+    pivots = pivots.groupBy("p", "last", "members").agg(F.min("gram").alias("gram")).select("gram", "p")
+    blocks = cut_lineage(blocks.join(pivots, "gram"))  # unique on the right, so Spark can split a hot n-gram's sets
     similar_size = "100 * least({0}, {1}) >= " + str(percent) + " * greatest({0}, {1})"
     pairs = blocks.filter("set_id > p.set_id AND " + similar_size.format("n", "p.n")).select(
         F.col("set_id").alias("a"), F.col("p.set_id").alias("b")).distinct()
@@ -191,7 +209,7 @@ def jaccard_components(documents: DataFrame, size: int = 5, percent: int = 80) -
         pairs = pairs.join(sketches.select(F.col("set_id").alias(end), F.col("s").alias(f"s_{end}")), end)
     pairs = pairs.filter(_may_be_similar("s_a", "s_b", percent)).select("a", "b")
 
-    links = _links(cut_lineage(pairs), documents, examples, size, percent)
+    links = _links(_without_unlike(cut_lineage(pairs), wide, percent), documents, examples, size, percent)
     roots = connected_components(links)
 
     placed = spread_join(blocks, examples.join(roots, examples["set_id"] == roots["node"], "left").select(
@@ -203,7 +221,8 @@ def jaccard_components(documents: DataFrame, size: int = 5, percent: int = 80) -
     rest = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.set_id") > F.col("y.set_id"))
                   & (F.col("x.root") != F.col("y.root")) & F.expr(similar_size.format("x.n", "y.n"))
                   & _may_be_similar("x.s", "y.s", percent))
-    rest = rest.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
+    rest = cut_lineage(rest.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
+    rest = _without_unlike(rest, wide, percent)
     roots = connected_components(links.unionByName(_links(rest, documents, examples, size, percent)))
 
     members = described.groupBy("set_id").agg(F.min("doc_id").alias("first")).filter("set_id IS NOT NULL")

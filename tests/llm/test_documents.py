@@ -11,8 +11,10 @@ import numpy as np
 import pytest
 import tiktoken
 import tokenizers
+from pyspark.sql import functions as F
 
 from fundlens.llm import bpe, jaccard, licenses, lines, packing, quality, repeats
+from fundlens.llm.membership import possible_members
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -92,6 +94,16 @@ def test_texts_are_only_fetched_for_pairs_that_may_be_similar(make_documents, mo
 
 
 
+def test_long_texts_that_differ_are_not_fetched(make_documents, monkeypatch):
+    """Long texts share many rare words; their wide sketches tell that too much differs."""
+    shared = [f"s{k}" for k in range(2400)]
+    rows = [(i, " ".join(shared + [f"d{i}w{k}" for k in range(240)])) for i in range(4)]
+    compared, links = [], jaccard._links
+    monkeypatch.setattr(jaccard, "_links", lambda pairs, *rest: compared.append(pairs.count()) or links(pairs, *rest))
+    found = jaccard.jaccard_components(make_documents(rows), 3, 90).collect()
+    assert compared == [0, 0] and all(r["component_id"] == r["doc_id"] for r in found)
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 @pytest.mark.parametrize("per_range", [300, 500_000])
 def test_repeats_match_a_count_of_all_substrings(make_documents, monkeypatch, keep_first, per_range):
@@ -112,6 +124,30 @@ def test_repeats_match_a_count_of_all_substrings(make_documents, monkeypatch, ke
     assert {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in found} == expected
 
 
+def test_only_texts_with_a_possible_repeat_are_searched(make_documents, monkeypatch):
+    """A passage shorter than the wanted length shares grams, but its texts needn't be looked at again."""
+    word = lambda i, k: f"{i * 7919 + k * 104729:x} "
+    shared = "".join(word(99, k) for k in range(20))  # more than a gram, less than half of the other bytes beside it
+    rows = [(i, "".join(word(i, k) for k in range(200)) + shared + "".join(word(i, k) for k in range(200, 400))) for i in range(6)]
+    searched, places = [], repeats._repeated_places
+    monkeypatch.setattr(repeats, "_repeated_places", lambda docs, classes, *rest: searched.append(classes.count()) or places(
+        docs, classes, *rest))
+    found = repeats.remove_repeats(make_documents(rows), 400, False).collect()
+    assert searched == [0] and [r.n_removed for r in found] == [0] * 6
+
+
+def test_places_survive_packing():
+    places = np.array([0, 3, 4, 70_000, 5_000_000], np.uint32)
+    assert repeats.unpack_places(repeats.pack_places(places)).tolist() == places.tolist()
+
+
+def test_possible_members_miss_no_key(spark):
+    keys = spark.range(-500, 500).select(F.xxhash64("id").alias("key"))
+    rows = spark.range(-500, 20_000).select("id", F.xxhash64("id").alias("key"))
+    found = {r.id for r in rows.filter(possible_members(keys)(F.col("key"))).collect()}
+    assert found >= set(range(-500, 500)) and len(found) < 3000
+
+
 def test_lines_match_a_plain_count(make_documents):
     shared = "A line of this text that many documents share, é"
     rows = [(i, f"own {i}\n {shared.upper() if i % 2 else shared}\t\nshort\n{shared}") for i in range(7)]
