@@ -172,7 +172,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, keep_first: bool
     carried = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("version"),
                                F.struct(*carry).alias("carried"))
     documents = carried.drop("carried")
-    every = _occurrences(documents, length).persist(StorageLevel.MEMORY_AND_DISK)
+    every = _occurrences(documents, length).persist(StorageLevel.DISK_ONLY)  # read twice, then dropped
     # Most grams occur only once; their segments hold nothing that repeats and go no further.
     may_repeat = possible_members(every.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram"))
     found = cut_lineage(every.filter(may_repeat(F.col("gram"))))
