@@ -14,12 +14,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
+from .batches import ROWS, map_in_small_frames
 from .hashing import span_hashes
 from .membership import possible_members
 
@@ -87,7 +89,8 @@ def _occurrences(documents: DataFrame, length: int) -> DataFrame:
             yield pd.DataFrame({"gram": gram, "seg": seg, "before": before, "after": after, "doc_id": batch["doc_id"].astype("Int64").array[rows],
                                 "version": batch["version"].to_numpy()[rows], "start": start, "suffixes": count})
 
-    return documents.mapInPandas(find, "gram long, seg long, before long, after long, doc_id long, version long, start int, suffixes int")
+    return map_in_small_frames(documents, find, pa.schema(
+        [(name, pa.int64()) for name in ("gram", "seg", "before", "after", "doc_id", "version")] + [("start", pa.int32()), ("suffixes", pa.int32())]))
 
 
 def _repeated_places(documents: DataFrame, classes: DataFrame, length: int, keep_first: bool) -> DataFrame:
@@ -202,13 +205,12 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, keep_first: bool
     joined = joined.unionByName(carried.filter("NOT changes").select(
         "doc_id", "text", "carried", F.lit(None).cast(joined.schema["cuts"].dataType).alias("cuts")))
 
-    @F.pandas_udf("kept binary, text string, n_bytes long, n_removed long, n_spans long")
-    def cut(texts: pd.Series, cuts: pd.Series) -> pd.DataFrame:
+    def cut_rows(texts: list[str | None], cuts: list[list[dict] | None]) -> pa.StructArray:
         rows = []
         for text, parts in zip(texts, cuts):
             data = np.frombuffer((text or "").encode(), np.uint8)
             change = np.zeros(len(data) + 1, np.int64)
-            for part in parts if parts is not None else ():
+            for part in parts or ():
                 if part["suffixes"]:
                     change[part["start"]] += 1
                     change[part["start"] + part["suffixes"] + length - 1] -= 1
@@ -220,7 +222,14 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, keep_first: bool
             kept = data[~gone].tobytes()
             rows.append((kept, kept.decode("utf-8", "ignore"), len(data), int(gone.sum()),
                          int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())))
-        return pd.DataFrame(rows, columns=["kept", "text", "n_bytes", "n_removed", "n_spans"])
+        kinds = {"kept": pa.binary(), "text": pa.string(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64()}
+        return pa.StructArray.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds.values())], names=list(kinds))
+
+    @F.arrow_udf("kept binary, text string, n_bytes long, n_removed long, n_spans long")
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, cuts in batches:  # a few rows at a time, as each text is held several times here
+            for start in range(0, len(texts), ROWS):
+                yield cut_rows(texts.slice(start, ROWS).to_pylist(), cuts.slice(start, ROWS).to_pylist())
 
     return joined.select("doc_id", "carried", cut("text", "cuts").alias("cut")).select(
         "doc_id", "cut.*", *(F.col("carried")[name].alias(name) for name in carry))

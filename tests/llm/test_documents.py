@@ -8,12 +8,15 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 import tiktoken
 import tokenizers
 from pyspark.sql import functions as F
 
 from fundlens.llm import bpe, jaccard, licenses, lines, packing, quality, repeats
+from fundlens.llm.batches import map_in_small_frames
 from fundlens.llm.membership import possible_members
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -274,3 +277,20 @@ def test_empty_tables(make_documents):
     for operator in (jaccard.jaccard_components, repeats.remove_repeats, lines.dedup_lines, packing.pack_documents,
                      licenses.scan_licenses):
         assert operator(none).count() == 0
+
+
+def test_texts_become_python_strings_a_few_at_a_time(spark):
+    def sizes(frames):
+        for frame in frames:
+            yield pd.DataFrame({"rows": [len(frame)], "first": frame["id"].iloc[:1]})
+
+    found = map_in_small_frames(spark.range(0, 1201, 1, 1), sizes, pa.schema([("rows", pa.int64()), ("first", pa.int64())])).collect()
+    assert [tuple(row) for row in found] == [(500, 0), (500, 500), (201, 1000)]
+
+
+def test_repeats_are_cut_in_the_right_rows_of_a_large_batch(spark):
+    passage = "".join(chr(97 + i * i % 23) + str(i) for i in range(30))
+    texts = {i: f"{i}" + passage * (i in (3, 1100)) if i % 7 else None for i in range(1200)}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(1)
+    kept = {row["doc_id"]: row["text"] for row in repeats.remove_repeats(rows, length=50).collect()}
+    assert kept == {i: f"{i}" + passage * (i == 3) if i % 7 else "" for i in texts}
