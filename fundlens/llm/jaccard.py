@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from ..operators.components import connected_components
 from ..operators.skew import spread_join
 from ..session import cut_lineage
+from .batches import map_in_small_frames
 from .hashing import span_hashes
 from .membership import possible_members
 
@@ -185,8 +187,9 @@ def jaccard_components(documents: DataFrame, size: int = 5, percent: int = 80) -
             out.insert(1, "version", batch["version"])
             yield out.astype({"n_shingles": "int64", "set_id": "Int64"})
 
-    described = cut_lineage(documents.withColumn("version", F.xxhash64("text")).mapInPandas(
-        describe, "doc_id long, version long, n_shingles long, set_id long, rarest array<long>, sketch array<long>, wide array<long>"))
+    described = cut_lineage(map_in_small_frames(documents.withColumn("version", F.xxhash64("text")), describe, pa.schema(
+        [(name, pa.int64()) for name in ("doc_id", "version", "n_shingles", "set_id")]
+        + [(name, pa.list_(pa.int64())) for name in ("rarest", "sketch", "wide")])))
     distinct = described.filter("set_id IS NOT NULL").dropDuplicates(["set_id"]).persist(StorageLevel.MEMORY_AND_DISK)
     sets = cut_lineage(distinct.select("set_id", "version", F.coalesce("doc_id", F.lit(0)).alias("of"),
                                        F.struct(F.col("n_shingles").alias("n"), "sketch").alias("s"), "wide"))

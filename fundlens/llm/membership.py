@@ -29,7 +29,8 @@ def possible_members(keys: DataFrame) -> Callable[[Column], Column]:
     bit = F.col("key").bitwiseAND(F.lit(size - 1))
     slices = keys.select(bit.alias("bit")).distinct().withColumn("slice", F.shiftright("bit", SLICE_BITS.bit_length() - 1))
     table = np.zeros((size // SLICE_BITS, SLICE_BITS // 8), np.uint8)
-    for row in slices.groupBy("slice").applyInPandas(fill, "slice long, bits binary").toLocalIterator():
+    # at most MAX_BITS in one job; an iterator would start a job for every partition
+    for row in slices.groupBy("slice").applyInPandas(fill, "slice long, bits binary").collect():
         table[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
     sent = keys.sparkSession.sparkContext.broadcast(table.ravel())
 

@@ -279,6 +279,23 @@ def test_empty_tables(make_documents):
         assert operator(none).count() == 0
 
 
+def test_possible_members_needs_no_job_for_each_partition(spark):
+    settings = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        spark.sparkContext.setJobGroup("members", "bit table of 100 keys")
+        held = possible_members(spark.range(100))
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("members")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert spark.range(100).filter(held(F.col("id"))).count() == 100
+    assert len(jobs) < 30
+
+
 def test_texts_become_python_strings_a_few_at_a_time(spark):
     def sizes(frames):
         for frame in frames:
